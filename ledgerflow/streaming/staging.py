@@ -1,0 +1,36 @@
+"""Stage a keyed-log table as a folder of arrival-ordered segments for a file stream.
+
+A file stream source reads a folder and takes files oldest first. Each
+record is assigned to a time segment by its partition's running clock (the
+greatest record_ts up to and including it, in offset order). The clock
+never decreases along a partition, so every segment is a contiguous offset
+range of each partition, and all partitions advance together in time, as a
+live consumer of the log would see them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.windows import with_partition_clock
+
+
+def stage_segments(log: DataFrame, dest: str, segments: int) -> list[str]:
+    """Write ``log`` under ``dest/segment=<i>`` one segment after another; returns the folders."""
+    if segments < 1:
+        raise ValueError("segments must be positive")
+    lo, hi = log.agg(F.min("record_ts"), F.max("record_ts")).first()
+    if lo is None:
+        return []
+    span = max((hi - lo).total_seconds(), 1e-6)
+    clocked = with_partition_clock(log).withColumn("_t", F.greatest("clock_ts", "record_ts"))
+    elapsed = F.unix_micros("_t") - F.unix_micros(F.lit(lo))
+    seg = F.least(F.floor(elapsed / F.lit(span * 1e6) * F.lit(segments)), F.lit(segments - 1)).cast("int")
+    tagged = clocked.withColumn("_segment", seg).drop("_t", "clock_ts")
+    folders = []
+    for i in range(segments):
+        folder = f"{dest}/segment={i:05d}"
+        tagged.where(F.col("_segment") == i).drop("_segment").coalesce(1).write.mode("errorifexists").parquet(folder)
+        folders.append(folder)
+    return folders
