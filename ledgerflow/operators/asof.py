@@ -7,14 +7,14 @@ sort-merge join; no fact is ever compared with another key's versions.
 
 Join strategy:
 
-* a dimension whose log is at most ``broadcast_max_rows`` records (the
-  catalogue logs do not grow with sales) is broadcast, after counting the
-  raw log, which bounds its version count;
+* a dimension whose raw log is within a size bound (the catalogue logs do
+  not grow with sales) is broadcast; the raw log bounds its versions;
 * a larger dimension is shuffled on the key. A hot key (the walk-in
-  account) then lands in one reduce partition; adaptive execution's
-  skew-join rule splits that partition of the fact side and replicates
-  the few matching versions, and ``hot_keys`` lets the caller salt known
-  hot keys explicitly instead.
+  account) would land in one reduce partition, so keys estimated hot from
+  a sample (:func:`hot_keys_from_sample`, a list bounded by construction)
+  are salted: their facts spread over ``salts`` sub-keys and their few
+  versions are replicated to each. Adaptive execution's skew-join split
+  remains on as a second line for keys the sample missed.
 """
 
 from __future__ import annotations
@@ -23,16 +23,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 DEFAULT_SALTS = 32
 
 
-def broadcast_allowed(raw_log: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
+def _input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files a DataFrame scans, from file-system metadata (no Spark job)."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def broadcast_allowed(
+    raw_log: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+) -> bool:
     """Whether a dimension log is small enough to broadcast its versions.
 
-    Counting a Parquet log reads only footers, and the record count bounds
-    the number of versions, so this is a proven size bound.
+    The raw log bounds its versions: there is at most one version per record
+    and a decoded version is smaller than its JSON text. A file-backed log
+    is measured by its file sizes; anything else by counting its records.
     """
-    return max_rows > 0 and raw_log.count() <= max_rows
+    if max_rows <= 0 or max_bytes <= 0:
+        return False
+    size = _input_bytes(raw_log)
+    if size is not None:
+        return size <= max_bytes
+    return raw_log.count() <= max_rows
+
+
+def hot_keys_from_sample(sample: DataFrame, key: str, fraction: float, min_rows: int) -> DataFrame:
+    """Keys whose estimated row count (sample count / fraction) reaches ``min_rows``.
+
+    At most ``sample rows / (min_rows * fraction)`` keys qualify, so the list
+    is small enough to broadcast by construction.
+    """
+    threshold = max(1, int(min_rows * fraction))
+    return (
+        sample.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("key"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= threshold)
+        .select("key")
+    )
 
 
 def as_of_lookup(

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the batch jobs return.
 
 Each constant is a self-contained query over the input tables registered as
-views under their table names, with the session time zone set to UTC. The
+views under their table names, independent of the session time zone. The
 tests compare every job with its statement here; they are written the plain
 way (whole-table windows, direct joins) because they only need to be right,
 not to scale.
@@ -37,7 +37,7 @@ def _field(doc: str, name: str, kind: str) -> tuple[str, str]:
         typed = (
             f"CASE WHEN {jtype} IN {_NUMERIC} THEN "
             f"make_timestamp(CAST(floor(CAST({number} AS DECIMAL(38,9)) * 1000000) AS BIGINT)) "
-            f"WHEN {jtype} = 'VARCHAR' THEN CAST(TRY_CAST({text} AS TIMESTAMPTZ) AS TIMESTAMP) END"
+            f"WHEN {jtype} = 'VARCHAR' THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMPTZ)) END"
         )
     else:
         raise ValueError(kind)
@@ -69,7 +69,7 @@ def decoded(doc: str, spec: RecordSpec) -> tuple[list[str], str]:
 def _log_records(table: str, spec: RecordSpec) -> str:
     items, valid = decoded("value", spec)
     return (
-        f'SELECT "partition", "offset", key, value, CAST(record_ts AS TIMESTAMP) AS record_ts, '
+        'SELECT "partition", "offset", key, value, timezone(\'UTC\', record_ts) AS record_ts, '
         f"value IS NULL AS is_tombstone, coalesce({valid}, FALSE) AS is_valid, {', '.join(items)} FROM {table}"
     )
 
@@ -431,7 +431,7 @@ SELECT count(*) AS salesperson_count, coalesce(min(salesperson_id), 'N/A') AS fi
 
 ENRICH_OUTBOX_SNAPSHOT = f"""
 SELECT s.sale_id, s.customer_id, s.product_id, s.salesperson_id, s.quantity, s.unit_price, s.total_amount,
-       CAST(s.sale_date AS TIMESTAMP) AS sale_date, s.channel, CAST(s.created_at AS TIMESTAMP) AS created_at,
+       timezone('UTC', s.sale_date) AS sale_date, s.channel, timezone('UTC', s.created_at) AS created_at,
        c.name AS customer_name, c.segment AS customer_segment, c.region AS customer_region,
        p.name AS product_name, p.category AS product_category,
        sp.name AS salesperson_name, sp.city AS salesperson_city, sp.country AS salesperson_country,
@@ -450,14 +450,14 @@ SELECT 'sales', count(*), count(*) FILTER (WHERE NOT processed) FROM sale_outbox
 """
 
 PUBLISH_PENDING_PRODUCTS = """
-SELECT product_id, name, category, price, manufacturer, CAST(created_at AS TIMESTAMP) AS created_at,
+SELECT product_id, name, category, price, manufacturer, timezone('UTC', created_at) AS created_at,
        'DATABASE' AS data_source
 FROM product_outbox WHERE NOT processed ORDER BY created_at, product_id LIMIT 100
 """
 
 PUBLISH_PENDING_SALES = """
 SELECT sale_id, customer_id, product_id, salesperson_id, quantity, unit_price, total_amount,
-       CAST(sale_date AS TIMESTAMP) AS sale_date, channel, 'DATABASE' AS data_source
+       timezone('UTC', sale_date) AS sale_date, channel, 'DATABASE' AS data_source
 FROM sale_outbox WHERE NOT processed ORDER BY created_at, sale_id LIMIT 100
 """
 
@@ -468,7 +468,7 @@ SELECT poll_number, count(*) AS rows, arg_min({id_col}, (created_at, {id_col}))
        arg_max({id_col}, (created_at, {id_col})) AS last_{prefix}_id,
        min(created_at) AS oldest_created_at, max(created_at) AS newest_created_at
 FROM (
-  SELECT {id_col}, CAST(created_at AS TIMESTAMP) AS created_at,
+  SELECT {id_col}, timezone('UTC', created_at) AS created_at,
          (row_number() OVER (ORDER BY created_at, {id_col}) - 1) // 100 + 1 AS poll_number
   FROM {table} WHERE NOT processed)
 GROUP BY poll_number
@@ -516,7 +516,7 @@ FROM elems WHERE file_name IN (SELECT file_name FROM good)
 CUSTOMER_FILE_OUTCOMES = (
     _FILES
     + """
-SELECT f.file_name, CAST(f.modified_at AS TIMESTAMP) AS modified_at,
+SELECT f.file_name, timezone('UTC', f.modified_at) AS modified_at,
        CASE WHEN g.file_name IS NULL THEN 'rejected' ELSE 'ingested' END AS status,
        CASE WHEN g.file_name IS NULL THEN 0 ELSE len(a.elems) END AS records
 FROM customer_files f JOIN arr a USING (file_name) LEFT JOIN good g USING (file_name)
@@ -530,7 +530,7 @@ _POLLS = _document_array(
 INGEST_SALESPERSON_POLLS = (
     _POLLS
     + """
-SELECT e.poll_id, CAST(p.polled_at AS TIMESTAMP) AS polled_at, CAST(e.position AS INTEGER) AS position,
+SELECT e.poll_id, timezone('UTC', p.polled_at) AS polled_at, CAST(e.position AS INTEGER) AS position,
        e.salesperson_id, e.name, e.email, e.city, e.country, e.created_at, 'WEB_SERVICE' AS data_source
 FROM elems e JOIN salesperson_polls p USING (poll_id) WHERE e.poll_id IN (SELECT poll_id FROM good)
 """
@@ -539,7 +539,7 @@ FROM elems e JOIN salesperson_polls p USING (poll_id) WHERE e.poll_id IN (SELECT
 SALESPERSON_POLL_OUTCOMES = (
     _POLLS
     + """
-SELECT p.poll_id, CAST(p.polled_at AS TIMESTAMP) AS polled_at,
+SELECT p.poll_id, timezone('UTC', p.polled_at) AS polled_at,
        CASE WHEN p.status_code IS NULL THEN 'timeout' WHEN p.status_code <> 200 THEN 'http_error'
             WHEN g.poll_id IS NULL THEN 'bad_body' ELSE 'ok' END AS outcome,
        CASE WHEN g.poll_id IS NULL THEN 0 ELSE len(a.elems) END AS records

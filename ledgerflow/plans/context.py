@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 
 from ledgerflow import tables
 from ledgerflow.operators import dimensions as dims
-from ledgerflow.operators.asof import DEFAULT_BROADCAST_MAX_ROWS, broadcast_allowed
+from ledgerflow.operators.asof import DEFAULT_BROADCAST_MAX_ROWS, broadcast_allowed, hot_keys_from_sample
 from ledgerflow.operators.enrich import ENRICHED_COLUMNS, JoinPlan, enrich_as_of
 from ledgerflow.operators.records import SALE_COLUMNS, with_decoded
 from ledgerflow.operators.windows import late_flag, with_partition_clock, with_window
 from ledgerflow.records import CUSTOMER, DIMENSIONS, PRODUCT, SALE, SALESPERSON
 
 
+# A key with this many sales is split over several tasks in shuffled joins;
+# hot keys are estimated from this fraction of the sale log.
+HOT_KEY_ROWS = 1_000_000
+HOT_KEY_SAMPLE = 0.01
+
+
 class SalesData:
     """Tables of one data folder (``<data_dir>/<table>.parquet``) and shared derivations."""
 
@@ -29,10 +35,16 @@ class SalesData:
         spark: SparkSession,
         data_dir: str,
         broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+        broadcast_max_bytes: int | None = None,
+        hot_key_rows: int = HOT_KEY_ROWS,
+        hot_key_sample: float = HOT_KEY_SAMPLE,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.broadcast_max_rows = broadcast_max_rows
+        self.broadcast_max_bytes = broadcast_max_bytes
+        self.hot_key_rows = hot_key_rows
+        self.hot_key_sample = hot_key_sample
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -67,13 +79,27 @@ class SalesData:
 
     # Enrichment
 
+    def _fits(self, dimension: str) -> bool:
+        limits = {"max_rows": self.broadcast_max_rows}
+        if self.broadcast_max_bytes is not None:
+            limits["max_bytes"] = self.broadcast_max_bytes
+        return broadcast_allowed(self.dimension_log(dimension), **limits)
+
     @cached_property
     def join_plan(self) -> JoinPlan:
-        """Broadcast each dimension only when its log is within the proven size bound."""
+        """Broadcast each dimension only within the size bound; salt hot customers otherwise."""
+        customers_fit = self._fits("customer")
+        hot = None
+        if not customers_fit:
+            sample = with_decoded(self.sale_log.sample(fraction=self.hot_key_sample, seed=17), SALE)
+            hot = hot_keys_from_sample(
+                sample.where("is_valid"), "customer_id", self.hot_key_sample, self.hot_key_rows
+            )
         return JoinPlan(
-            broadcast_customers=broadcast_allowed(self.dimension_log("customer"), self.broadcast_max_rows),
-            broadcast_products=broadcast_allowed(self.dimension_log("product"), self.broadcast_max_rows),
-            broadcast_salespeople=broadcast_allowed(self.dimension_log("salesperson"), self.broadcast_max_rows),
+            broadcast_customers=customers_fit,
+            broadcast_products=self._fits("product"),
+            broadcast_salespeople=self._fits("salesperson"),
+            hot_customers=hot,
         )
 
     def _enrich(self, sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
