@@ -58,11 +58,12 @@ def append_once(
     log_dir: str,
     batch_name: str,
     partitions: int = LOG_PARTITIONS,
+    order_cols: tuple[str, ...] = ("key", "value"),
 ) -> DataFrame:
     """Append ``key, value`` records to a log as batch ``batch_name``; returns the landed records.
 
     Offsets continue each partition's highest offset; records of one batch
-    are numbered in key order within their partition.
+    are numbered by ``order_cols`` (columns of ``keyed``) within their partition.
     """
     final = f"{log_dir}/batch={batch_name}"
     if not path_exists(spark, final):
@@ -72,7 +73,7 @@ def append_once(
             ends = spark.createDataFrame([], "partition int, _end bigint")
         part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
         numbered = keyed.withColumn("partition", part).withColumn(
-            "_n", F.row_number().over(Window.partitionBy("partition").orderBy("key", "value"))
+            "_n", F.row_number().over(Window.partitionBy("partition").orderBy(*order_cols))
         )
         records = (
             numbered.join(F.broadcast(ends), "partition", "left")

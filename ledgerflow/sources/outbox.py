@@ -88,7 +88,9 @@ def as_sales(rows: DataFrame) -> DataFrame:
     return rows.select(*SALE_COLUMNS, F.lit(DATABASE).alias("data_source"))
 
 
-def numbered_polls(outbox: DataFrame, id_col: str, batch_size: int = BATCH_SIZE, acknowledged: DataFrame | None = None) -> DataFrame:
+def numbered_polls(
+    outbox: DataFrame, id_col: str, batch_size: int = BATCH_SIZE, acknowledged: DataFrame | None = None
+) -> DataFrame:
     """Every pending row with the poll that takes it when polls repeat until empty.
 
     Repeated polls of ``batch_size`` oldest rows partition the pending rows
@@ -97,14 +99,21 @@ def numbered_polls(outbox: DataFrame, id_col: str, batch_size: int = BATCH_SIZE,
     """
     rows = pending(outbox, id_col, acknowledged)
     numbered = global_row_number(rows, ["created_at", id_col], second_slice("created_at"), "_pos")
-    return numbered.withColumn("poll_number", (F.floor((F.col("_pos") - 1) / F.lit(batch_size)) + 1).cast("bigint")).drop("_pos")
+    poll = (F.floor((F.col("_pos") - 1) / F.lit(batch_size)) + 1).cast("bigint")
+    return numbered.withColumn("poll_number", poll).drop("_pos")
 
 
-def drain_report(outbox: DataFrame, id_col: str, prefix: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def drain_report(
+    outbox: DataFrame,
+    id_col: str,
+    prefix: str,
+    batch_size: int = BATCH_SIZE,
+    acknowledged: DataFrame | None = None,
+) -> DataFrame:
     """One row per non-empty poll of a full drain: size, first and last id, time range."""
     order = F.struct("created_at", id_col)
     return (
-        numbered_polls(outbox, id_col, batch_size)
+        numbered_polls(outbox, id_col, batch_size, acknowledged)
         .groupBy("poll_number")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -146,21 +155,72 @@ def keyed_sales(sales: DataFrame) -> DataFrame:
 
 def publish_polls(
     spark: SparkSession,
-    records: DataFrame,
+    keyed: DataFrame,
     id_col: str,
     log_dir: str,
     ack_dir: str,
     batch_name: str,
-    encode,
 ) -> DataFrame:
-    """Land published records once under ``batch_name``, then acknowledge from the landed copy.
+    """Land keyed records once under ``batch_name``, then acknowledge from the landed copy.
 
-    ``records`` are the projected rows of one poll (or a numbered drain).
     A retried call finds the landed batch and only re-derives the
     acknowledgements from it, so a crash between publish and acknowledge
     never publishes a row twice.
     """
-    landed = logs.append_once(spark, encode(records), log_dir, batch_name)
-    acks = landed.select(F.col("key").alias(id_col), F.lit(batch_name).alias("batch"))
-    logs.write_once(acks, ack_dir, batch_name)
+    landed = logs.append_once(spark, keyed, log_dir, batch_name)
+    logs.write_once(landed.select(F.col("key").alias(id_col)), ack_dir, batch_name)
     return spark.read.parquet(f"{ack_dir}/batch={batch_name}")
+
+
+def poll_once(
+    spark: SparkSession,
+    outbox: DataFrame,
+    id_col: str,
+    log_dir: str,
+    ack_dir: str,
+    batch_size: int = BATCH_SIZE,
+) -> int:
+    """One database poll: publish the oldest pending rows, acknowledge them; returns the row count.
+
+    ``id_col`` is 'product_id' or 'sale_id'. Polls are numbered by the
+    acknowledgement batches already written; a poll retried after a failure
+    reuses its number, finds its landed records and only acknowledges them.
+    An empty poll writes nothing.
+    """
+    project, encode = (as_products, keyed_products) if id_col == "product_id" else (as_sales, keyed_sales)
+    acknowledged = spark.read.parquet(ack_dir) if logs.path_exists(spark, ack_dir) else None
+    done = acknowledged.select("batch").distinct().count() if acknowledged is not None else 0
+    batch_name = f"{done:08d}"
+    keyed = encode(project(next_poll(outbox, id_col, batch_size, acknowledged)))
+    if not logs.path_exists(spark, f"{log_dir}/batch={batch_name}") and keyed.isEmpty():
+        return 0
+    return publish_polls(spark, keyed, id_col, log_dir, ack_dir, batch_name).count()
+
+
+def drain_to_log(
+    spark: SparkSession,
+    outbox: DataFrame,
+    id_col: str,
+    log_dir: str,
+    ack_dir: str,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Publish every pending row in one job, as the sequence of polls would; returns the drain report.
+
+    Rows keep their poll order within each log partition. The drain lands
+    once as a single batch and is acknowledged from the landed copy.
+    """
+    project, encode = (as_products, keyed_products) if id_col == "product_id" else (as_sales, keyed_sales)
+    acknowledged = spark.read.parquet(ack_dir) if logs.path_exists(spark, ack_dir) else None
+    numbered = numbered_polls(outbox, id_col, batch_size, acknowledged)
+    keyed = encode(project(numbered)).join(
+        numbered.select(F.col(id_col).alias("key"), "poll_number", F.col("created_at").alias("_created")), "key"
+    )
+    done = acknowledged.select("batch").distinct().count() if acknowledged is not None else 0
+    batch_name = f"{done:08d}"
+    if logs.path_exists(spark, f"{log_dir}/batch={batch_name}") or not keyed.isEmpty():
+        landed = logs.append_once(
+            spark, keyed, log_dir, batch_name, order_cols=("poll_number", "_created", "key")
+        )
+        logs.write_once(landed.select(F.col("key").alias(id_col)), ack_dir, batch_name)
+    return drain_report(outbox, id_col, id_col.removesuffix("_id"), batch_size, acknowledged)

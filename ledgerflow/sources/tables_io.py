@@ -1,0 +1,70 @@
+"""Upserts into a key-bucketed Parquet table without rewriting the whole table.
+
+The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``. An
+upsert merges the incoming rows with the existing rows of the buckets they
+touch only, keeps the newest row per key (deletions remove the key), stages
+the merged buckets, and swaps them in with dynamic partition overwrite.
+Untouched buckets are never read or written.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.session import checkpoint_root
+from ledgerflow.sources.logs import path_exists
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def upsert_by_key(
+    updates: DataFrame,
+    table_dir: str,
+    key: str,
+    order_col: str,
+    buckets: int = DEFAULT_BUCKETS,
+    deleted_col: str | None = None,
+) -> None:
+    """Merge ``updates`` into the table at ``table_dir``; the greatest ``order_col`` per key wins.
+
+    A winning row with ``deleted_col`` true removes the key. Ties on
+    ``order_col`` keep the incoming row.
+    """
+    spark = updates.sparkSession
+    incoming = updates.withColumn("bucket", bucket_of(key, buckets)).withColumn("_incoming", F.lit(1))
+    value_cols = [c for c in updates.columns if c != deleted_col]
+    if path_exists(spark, table_dir):
+        touched = incoming.select("bucket").distinct()
+        existing = (
+            spark.read.parquet(table_dir)
+            .join(F.broadcast(touched), "bucket")
+            .withColumn("_incoming", F.lit(0))
+        )
+        if deleted_col is not None:
+            existing = existing.withColumn(deleted_col, F.lit(False))
+        candidates = incoming.unionByName(existing.select(*incoming.columns))
+    else:
+        candidates = incoming
+    order = F.struct(F.col(order_col), F.col("_incoming"))
+    winner = F.max_by(F.struct(*[c for c in candidates.columns if c not in (key, "bucket")]), order)
+    merged = candidates.groupBy("bucket", key).agg(winner.alias("_w")).select("bucket", key, "_w.*")
+    if deleted_col is not None:
+        merged = merged.where(~F.col(deleted_col))
+    merged = merged.select(*value_cols, "bucket")
+    # Stage the merged buckets so the table is not overwritten while it is read.
+    staging = f"{checkpoint_root(spark)}/ledgerflow-upserts/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_dir)
+    )
