@@ -6,6 +6,9 @@ built with aggregates over the whole sales log, so nothing is collected.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
@@ -64,15 +67,56 @@ def segment_pipeline(seed: int = 7) -> Pipeline:
     return Pipeline(stages=[label, region, onehot, assemble, forest])
 
 
-def fit_segments(features: DataFrame, seed: int = 7) -> PipelineModel:
-    return segment_pipeline(seed).fit(features.where(F.col("segment").isNotNull()))
+@dataclass(frozen=True)
+class SegmentModel:
+    """A fitted segment classifier, or the majority segment when the forest is no better.
+
+    ``validation_accuracy`` and ``baseline_accuracy`` are measured on a
+    held-out fifth of the labelled customers.
+    """
 
+    pipeline: PipelineModel | None
+    majority: str
+    prior: float
+    validation_accuracy: float
+    baseline_accuracy: float
 
-def predict_segments(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Predicted segment and its probability for each row of ``features``."""
-    labels = model.stages[0].labels
+
+def _accuracy(pipeline: PipelineModel, rows: DataFrame) -> float:
+    scored = predict_with(pipeline, rows).join(rows.select("customer_id", "segment"), "customer_id")
+    hit = scored.agg(F.avg((F.col("predicted_segment") == F.col("segment")).cast("double"))).first()[0]
+    return float(hit or 0.0)
+
+
+def fit_segments(features: DataFrame, seed: int = 7) -> SegmentModel:
+    """Fit on four fifths of the labelled customers, validate on the rest, keep the better model.
+
+    The fold is a hash of the customer id, so the split is reproducible and
+    needs no shuffle. When the forest beats the majority segment on the
+    held-out fold by more than two standard errors it is refitted on all
+    labelled customers; otherwise the majority segment is predicted.
+    """
+    labeled = features.where(F.col("segment").isNotNull())
+    held_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(5)) == 0
+    train, valid = labeled.where(~held_out), labeled.where(held_out)
+    # One row per segment value: a handful of rows.
+    counts = train.groupBy("segment").count().orderBy(F.desc("count"), "segment").collect()
+    majority = counts[0]["segment"]
+    prior = counts[0]["count"] / sum(r["count"] for r in counts)
+    trial = segment_pipeline(seed).fit(train)
+    accuracy = _accuracy(trial, valid)
+    n_valid, hits = valid.agg(F.count(F.lit(1)), F.sum((F.col("segment") == majority).cast("double"))).first()
+    baseline = float(hits or 0.0) / max(n_valid, 1)
+    # The forest must beat the baseline by two standard errors of a proportion.
+    margin = 2.0 * math.sqrt(max(baseline * (1.0 - baseline), 1e-9) / max(n_valid, 1))
+    pipeline = segment_pipeline(seed).fit(labeled) if accuracy > baseline + margin else None
+    return SegmentModel(pipeline, majority, prior, accuracy, baseline)
+
+
+def predict_with(pipeline: PipelineModel, features: DataFrame) -> DataFrame:
+    labels = pipeline.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=labels)
-    scored = to_name.transform(model.transform(features))
+    scored = to_name.transform(pipeline.transform(features))
     return scored.select(
         "customer_id",
         "region",
@@ -81,6 +125,18 @@ def predict_segments(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
+def predict_segments(model: SegmentModel, features: DataFrame) -> DataFrame:
+    """Predicted segment and its probability for each row of ``features``."""
+    if model.pipeline is not None:
+        return predict_with(model.pipeline, features)
+    return features.select(
+        "customer_id",
+        "region",
+        F.lit(model.majority).alias("predicted_segment"),
+        F.lit(model.prior).alias("confidence"),
+    )
+
+
 def daily_region_revenue(dimension_windows: DataFrame) -> DataFrame:
     """Accepted revenue per region and UTC day, summed from 5-minute region windows."""
     return (

@@ -546,3 +546,44 @@ SELECT p.poll_id, timezone('UTC', p.polled_at) AS polled_at,
 FROM salesperson_polls p LEFT JOIN arr a USING (poll_id) LEFT JOIN good g USING (poll_id)
 """
 )
+
+CUSTOMER_DIMENSION_UPSERT = (
+    _FILES
+    + f"""
+, versions AS (
+  SELECT key AS customer_id, name, email, segment, region, created_at, is_deleted, record_ts AS t, 0 AS src,
+         "partition" AS p, "offset" AS o, NULL::VARCHAR AS f, NULL::BIGINT AS i
+  FROM ({CUSTOMER_VERSIONS})
+  UNION ALL
+  SELECT e.customer_id, e.name, e.email, e.segment, e.region, e.created_at, FALSE,
+         timezone('UTC', cf.modified_at), 1, NULL, NULL, e.file_name, e.position
+  FROM elems e JOIN customer_files cf USING (file_name) WHERE e.file_name IN (SELECT file_name FROM good)
+)
+SELECT customer_id, name, email, segment, region, created_at, 'FILE_SYSTEM' AS data_source, t AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY t DESC, src DESC, p DESC, o DESC, f DESC, i DESC) AS rn
+  FROM versions WHERE customer_id IS NOT NULL)
+WHERE rn = 1 AND NOT is_deleted
+"""
+)
+
+SALESPERSON_SNAPSHOT_DIFF = f"""
+WITH recs AS ({INGEST_SALESPERSON_POLLS}),
+roster AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, salesperson_id ORDER BY position DESC) AS rn
+                 FROM recs) WHERE rn = 1
+),
+pairs AS (
+  SELECT poll_id, lag(poll_id) OVER (ORDER BY polled_at, poll_id) AS prev
+  FROM ({SALESPERSON_POLL_OUTCOMES}) WHERE outcome = 'ok'
+),
+cur AS (SELECT r.* FROM roster r JOIN pairs p USING (poll_id) WHERE p.prev IS NOT NULL),
+old AS (SELECT p.poll_id, r.salesperson_id, r.name, r.email, r.city, r.country, r.created_at
+        FROM pairs p JOIN roster r ON r.poll_id = p.prev)
+SELECT coalesce(c.poll_id, o.poll_id) AS poll_id, coalesce(c.salesperson_id, o.salesperson_id) AS salesperson_id,
+       CASE WHEN o.salesperson_id IS NULL THEN 'added' WHEN c.salesperson_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
+FROM cur c FULL JOIN old o ON c.poll_id = o.poll_id AND c.salesperson_id = o.salesperson_id
+WHERE o.salesperson_id IS NULL OR c.salesperson_id IS NULL
+   OR c.name IS DISTINCT FROM o.name OR c.email IS DISTINCT FROM o.email OR c.city IS DISTINCT FROM o.city
+   OR c.country IS DISTINCT FROM o.country OR c.created_at IS DISTINCT FROM o.created_at
+"""

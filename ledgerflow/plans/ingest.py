@@ -62,4 +62,6 @@ def salesperson_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salesperson_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs.roster_changes(ingest_salesperson_polls(spark, data_dir))
+    polls = SalesData(spark, data_dir).table("salesperson_polls")
+    ok = docs.poll_outcomes(polls).where("outcome = 'ok'")
+    return docs.roster_changes(docs.poll_records(polls), ok)

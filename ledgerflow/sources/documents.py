@@ -157,19 +157,18 @@ def poll_records(polls: DataFrame) -> DataFrame:
     return document_records(parsed, ["poll_id", "polled_at"], SALESPERSON_POLL, WEB_SERVICE)
 
 
-def roster_changes(records: DataFrame) -> DataFrame:
+def roster_changes(records: DataFrame, ok_polls: DataFrame) -> DataFrame:
     """Who was added, removed or changed between consecutive successful polls.
 
-    Each roster is keyed by (poll, id), keeping an id's last occurrence; the
-    older roster is relabelled with the next poll's id and full-outer joined,
-    so no roster is compared with anything but its neighbour.
+    ``ok_polls`` lists the successful polls (poll_id, polled_at), including
+    any with an empty roster. Each roster is keyed by (poll, id), keeping an
+    id's last occurrence; the older roster is relabelled with the next
+    poll's id and full-outer joined, so no roster meets any but its neighbour.
     """
     fields = ["name", "email", "city", "country", "created_at"]
-    roster = records.groupBy("poll_id", "polled_at", "salesperson_id").agg(
-        F.max_by(F.struct(*fields), "position").alias("_r")
-    )
+    roster = records.groupBy("poll_id", "salesperson_id").agg(F.max_by(F.struct(*fields), "position").alias("_r"))
     # One row per successful poll: a small table, ordered in one task.
-    polls = roster.select("poll_id", "polled_at").distinct()
+    polls = ok_polls.select("poll_id", "polled_at")
     nxt = polls.select(
         "poll_id", F.lead("poll_id").over(Window.orderBy("polled_at", "poll_id")).alias("next_poll_id")
     )
@@ -179,7 +178,7 @@ def roster_changes(records: DataFrame) -> DataFrame:
         .select(F.col("next_poll_id").alias("poll_id"), "salesperson_id", F.col("_r").alias("_old"))
     )
     first_poll = polls.orderBy("polled_at", "poll_id").limit(1).select(F.col("poll_id").alias("_first"))
-    newer = roster.join(first_poll, roster["poll_id"] == first_poll["_first"], "left_anti").select(
+    newer = roster.join(F.broadcast(first_poll), roster["poll_id"] == first_poll["_first"], "left_anti").select(
         "poll_id", "salesperson_id", F.col("_r").alias("_new")
     )
     change = (
