@@ -19,6 +19,7 @@ fraction; both are truncated to microseconds.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -104,6 +105,76 @@ def decode_fields(fields: Column, spec: RecordSpec) -> Column:
     return F.struct(*typed, F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
+# The decoders below are written as SQL expression text and turned into one
+# Column each: a record layout has dozens of conversions and checks, and
+# building them call by call from Python costs a round trip per call.
+
+_SQL_TYPE = {STRING: "STRING", INT: "INT", MONEY: "DECIMAL(19,4)", TIMESTAMP: "TIMESTAMP"}
+_SQL_NUMBER = "'^-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?$'"
+_SQL_INTEGER = "'^-?[0-9]+$'"
+
+
+def _typed_sql(raw: str, kind: str) -> str:
+    if kind == STRING:
+        return raw
+    if kind == INT:
+        return f"CASE WHEN {raw} RLIKE {_SQL_INTEGER} THEN try_cast({raw} AS INT) END"
+    if kind == MONEY:
+        return f"try_cast({raw} AS DECIMAL(19,4))"
+    if kind == TIMESTAMP:
+        micros = f"try_cast(floor(try_cast({raw} AS DECIMAL(38,9)) * 1000000) AS BIGINT)"
+        return f"CASE WHEN {raw} RLIKE {_SQL_NUMBER} THEN timestamp_micros({micros}) ELSE try_cast({raw} AS TIMESTAMP) END"
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
+def _known_keys_sql(fields: str, spec: RecordSpec) -> str:
+    allowed = ", ".join(f"'{n}'" for n in spec.json_names)
+    return f"size(array_except(map_keys({fields}), array({allowed}))) = 0"
+
+
+@lru_cache(maxsize=None)
+def typed_struct_sql(fields: str, spec: RecordSpec) -> str:
+    """``named_struct`` of typed values and validity flags from the field map ``fields``."""
+    parts = [f"'_is_object', {fields} IS NOT NULL", f"'_known_keys', {_known_keys_sql(fields, spec)}"]
+    for json_name, col_name, kind in spec.fields:
+        raw = f"{fields}['{json_name}']"
+        parts.append(f"'{col_name}', CAST({_typed_sql(raw, kind)} AS {_SQL_TYPE[kind]})")
+        parts.append(f"'_has_{col_name}', {raw} IS NOT NULL")
+    return "named_struct(" + ", ".join(parts) + ")"
+
+
+@lru_cache(maxsize=None)
+def validity_sql(spec: RecordSpec) -> str:
+    """Strict validity over the columns of :func:`typed_struct_sql`."""
+    checks = ["_is_object", "coalesce(_known_keys, false)"]
+    for json_name, col_name, _ in spec.fields:
+        checks.append(f"(NOT _has_{col_name} OR {col_name} IS NOT NULL)")
+        if json_name in spec.required:
+            checks.append(f"_has_{col_name}")
+    return "coalesce(" + " AND ".join(checks) + ", false)"
+
+
+@lru_cache(maxsize=None)
+def fields_ok_sql(fields: str, spec: RecordSpec) -> str:
+    """Strict validity of one field map, for use inside higher-order functions."""
+    checks = [f"{fields} IS NOT NULL", f"coalesce({_known_keys_sql(fields, spec)}, false)"]
+    for json_name, _, kind in spec.fields:
+        raw = f"{fields}['{json_name}']"
+        checks.append(f"({raw} IS NULL OR ({_typed_sql(raw, kind)}) IS NOT NULL)")
+        if json_name in spec.required:
+            checks.append(f"{raw} IS NOT NULL")
+    return "coalesce(" + " AND ".join(checks) + ", false)"
+
+
+def typed_columns(fields: str, spec: RecordSpec) -> Column:
+    """Struct column of typed values and flags from the map column named ``fields``."""
+    return F.expr(typed_struct_sql(fields, spec))
+
+
+def validity(spec: RecordSpec) -> Column:
+    return F.expr(validity_sql(spec))
+
+
 def decode_json_object(text: Column, spec: RecordSpec) -> Column:
     """Strictly decode one JSON object text; see :func:`decode_fields`."""
     return decode_fields(json_object_fields(text), spec)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import RecordSpec, decode_fields, json_object_fields
+from ledgerflow.functions.codec import RecordSpec, json_object_fields, typed_columns, validity
 from ledgerflow.records import SALE
 
 LOG_COLUMNS = ["partition", "offset", "key", "value", "record_ts"]
@@ -28,17 +28,17 @@ def with_decoded(log: DataFrame, spec: RecordSpec) -> DataFrame:
 
     Tombstones (null value) are neither valid nor invalid.
     """
-    # Each value is parsed once into a field map. The typed columns are then
-    # produced by a one-row generator: a later filter on them cannot be pushed
+    # Each value is parsed once into a field map. The typed columns then come
+    # out of a one-row generator: a later filter on them cannot be pushed
     # beneath it, which would otherwise inline the parse into every predicate.
     parsed = log.select(*LOG_COLUMNS, json_object_fields(F.col("value")).alias("_fields"))
-    d = decode_fields(F.col("_fields"), spec)
-    row = F.struct(
+    generated = parsed.select(*LOG_COLUMNS, F.inline(F.array(typed_columns("_fields", spec))))
+    return generated.select(
+        *LOG_COLUMNS,
         F.col("value").isNull().alias("is_tombstone"),
-        (F.col("value").isNotNull() & d["ok"]).alias("is_valid"),
-        *[d[c].alias(c) for c in spec.columns],
+        (F.col("value").isNotNull() & validity(spec)).alias("is_valid"),
+        *spec.columns,
     )
-    return parsed.select(*LOG_COLUMNS, F.inline(F.array(row)))
 
 
 SALE_COLUMNS = ["partition", "offset", "record_ts"] + SALE.columns

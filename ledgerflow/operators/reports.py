@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import encode_json_object
 from ledgerflow.functions.money import TOTAL_TYPE
 from ledgerflow.operators.records import arrival_order
+from ledgerflow.sources.logs import append_once
 
 
 def _ranked(df: DataFrame, order_cols: list, limit: int) -> DataFrame:
@@ -123,3 +124,9 @@ def encode_enriched(accepted: DataFrame) -> DataFrame:
     """Accepted enriched sales as keyed JSON records (key = sale_id)."""
     value = encode_json_object([(wire, F.col(col)) for wire, col in ENRICHED_WIRE_FIELDS])
     return accepted.select("partition", "offset", F.col("sale_id").alias("key"), value.alias("value"))
+
+
+def publish_enriched(spark: SparkSession, accepted: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
+    """Write accepted enriched sales to a keyed output log as one write-once batch."""
+    encoded = encode_enriched(accepted).select("key", "value", F.col("partition").alias("_p"), F.col("offset").alias("_o"))
+    return append_once(spark, encoded, log_dir, batch_name, order_cols=("_p", "_o"))

@@ -45,9 +45,13 @@ class SalesData:
         self.broadcast_max_bytes = broadcast_max_bytes
         self.hot_key_rows = hot_key_rows
         self.hot_key_sample = hot_key_sample
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.data_dir, name)
+        """A table of the folder, opened once per instance (listing and footers are read once)."""
+        if name not in self._tables:
+            self._tables[name] = tables.read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     # Logs and their decoded forms
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import RecordSpec, decode_fields, json_array_of_objects
-from ledgerflow.records import CUSTOMER_FILE, FILE_SYSTEM, SALESPERSON_POLL, WEB_SERVICE
+from ledgerflow.functions.codec import RecordSpec, encode_json_object, fields_ok_sql, json_array_of_objects, typed_columns
+from ledgerflow.records import CUSTOMER_FILE, FILE_SYSTEM, SALESPERSON, SALESPERSON_POLL, WEB_SERVICE
+from ledgerflow.sources import logs
 
 # Landing-folder file names that hold customers: customer*.json in any case.
 CUSTOMER_FILE_NAME = r"(?i)^customer.*\.json$"
@@ -26,7 +27,7 @@ def parsed_documents(docs: DataFrame, text_col: str, spec: RecordSpec) -> DataFr
     with_elements = docs.withColumn("_elements", json_array_of_objects(body))
     # A one-row generator keeps later filters on ``valid`` from being
     # pushed beneath it, where they would re-parse the document per use.
-    valid = F.coalesce(F.forall("_elements", lambda m: decode_fields(m, spec)["ok"]), F.lit(False))
+    valid = F.expr(f"coalesce(forall(_elements, m -> {fields_ok_sql('m', spec)}), false)")
     cols = [c for c in with_elements.columns if c != "_elements"]
     return with_elements.select(
         *cols, F.inline(F.array(F.struct(F.col("_elements").alias("_elements"), valid.alias("valid"))))
@@ -36,11 +37,11 @@ def parsed_documents(docs: DataFrame, text_col: str, spec: RecordSpec) -> DataFr
 def document_records(parsed: DataFrame, keep: list[str], spec: RecordSpec, source_tag: str) -> DataFrame:
     """One row per element of each valid document: ``keep`` columns, position and typed fields."""
     exploded = parsed.where("valid").select(*keep, F.posexplode("_elements").alias("position", "_m"))
-    d = decode_fields(F.col("_m"), spec)
-    return exploded.select(
+    typed = exploded.select(*keep, "position", typed_columns("_m", spec).alias("_t"))
+    return typed.select(
         *keep,
         F.col("position").cast("int").alias("position"),
-        *[d[c].alias(c) for c in spec.columns],
+        *[F.col("_t")[c].alias(c) for c in spec.columns],
         F.lit(source_tag).alias("data_source"),
     )
 
@@ -191,3 +192,18 @@ def roster_changes(records: DataFrame, ok_polls: DataFrame) -> DataFrame:
         .select("poll_id", "salesperson_id", change.alias("change"))
         .where(F.col("change").isNotNull())
     )
+
+
+def publish_roster(spark: SparkSession, polls: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
+    """Publish every record of the successful polls to the salesperson log, keyed by salesperson_id.
+
+    The full roster is republished on every poll. Polls should come from the
+    landed copy, so a retry publishes the same records; a landed batch is
+    never written twice.
+    """
+    records = poll_records(polls)
+    pairs = [(j, F.col(c)) for j, c, _ in SALESPERSON.fields]
+    keyed = records.select(
+        F.col("salesperson_id").alias("key"), encode_json_object(pairs).alias("value"), "polled_at", "poll_id", "position"
+    )
+    return logs.append_once(spark, keyed, log_dir, batch_name, order_cols=("polled_at", "poll_id", "position"))

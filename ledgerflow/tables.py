@@ -20,8 +20,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# The keyed logs share one layout; reading them with it skips schema inference.
+LOG_SCHEMA = "partition int, offset bigint, key string, value string, record_ts timestamp"
+LOGS = {SALE_LOG, CUSTOMER_LOG, PRODUCT_LOG, SALESPERSON_LOG}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(LOG_SCHEMA) if name in LOGS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
