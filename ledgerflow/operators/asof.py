@@ -22,43 +22,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 DEFAULT_SALTS = 32
 
 
-def _input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files a DataFrame scans, from file-system metadata (no Spark job)."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def broadcast_allowed(
-    raw_log: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
-) -> bool:
+def plan_size_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a DataFrame's optimized plan (file sizes for a file scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_allowed(raw_log: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> bool:
     """Whether a dimension log is small enough to broadcast its versions.
 
     The raw log bounds its versions: there is at most one version per record
-    and a decoded version is smaller than its JSON text. A file-backed log
-    is measured by its file sizes; anything else by counting its records.
+    and a decoded version is smaller than its JSON text. For a file scan
+    Spark's estimate is the sum of the file sizes, known without a job; a
+    source Spark cannot size reports an enormous estimate and is not
+    broadcast.
     """
-    if max_rows <= 0 or max_bytes <= 0:
-        return False
-    size = _input_bytes(raw_log)
-    if size is not None:
-        return size <= max_bytes
-    return raw_log.count() <= max_rows
+    return 0 < max_bytes and plan_size_bytes(raw_log) <= max_bytes
 
 
 def hot_keys_from_sample(sample: DataFrame, key: str, fraction: float, min_rows: int) -> DataFrame:

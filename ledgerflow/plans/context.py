@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import tables
 from ledgerflow.operators import dimensions as dims
-from ledgerflow.operators.asof import DEFAULT_BROADCAST_MAX_ROWS, broadcast_allowed, hot_keys_from_sample
+from ledgerflow.operators.asof import DEFAULT_BROADCAST_MAX_BYTES, broadcast_allowed, hot_keys_from_sample
 from ledgerflow.operators.enrich import ENRICHED_COLUMNS, JoinPlan, enrich_as_of
 from ledgerflow.operators.records import SALE_COLUMNS, with_decoded
 from ledgerflow.operators.windows import late_flag, with_partition_clock, with_window
@@ -34,14 +34,12 @@ class SalesData:
         self,
         spark: SparkSession,
         data_dir: str,
-        broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-        broadcast_max_bytes: int | None = None,
+        broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
         hot_key_rows: int = HOT_KEY_ROWS,
         hot_key_sample: float = HOT_KEY_SAMPLE,
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.broadcast_max_rows = broadcast_max_rows
         self.broadcast_max_bytes = broadcast_max_bytes
         self.hot_key_rows = hot_key_rows
         self.hot_key_sample = hot_key_sample
@@ -84,10 +82,7 @@ class SalesData:
     # Enrichment
 
     def _fits(self, dimension: str) -> bool:
-        limits = {"max_rows": self.broadcast_max_rows}
-        if self.broadcast_max_bytes is not None:
-            limits["max_bytes"] = self.broadcast_max_bytes
-        return broadcast_allowed(self.dimension_log(dimension), **limits)
+        return broadcast_allowed(self.dimension_log(dimension), self.broadcast_max_bytes)
 
     @cached_property
     def join_plan(self) -> JoinPlan:
