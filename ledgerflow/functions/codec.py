@@ -51,6 +51,10 @@ class RecordSpec:
         return [c for _, c, _ in self.fields]
 
 
+# SQL form of :func:`json_object_fields`; ``{}`` is the text column.
+JSON_OBJECT_FIELDS_SQL = "try_variant_get(try_parse_json({}), '$', 'map<string,string>')"
+
+
 def json_object_fields(text: Column) -> Column:
     """``map<string,string>`` of a JSON object's fields, or null if ``text`` is not one object."""
     return F.try_variant_get(F.try_parse_json(text), "$", "map<string,string>")

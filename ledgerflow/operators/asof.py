@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.frames import quoted
+
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 DEFAULT_SALTS = 32
 
@@ -82,12 +84,12 @@ def as_of_lookup(
     caller) switches on explicit salting: facts of those keys are spread over
     ``salts`` sub-keys and their versions are replicated to each.
     """
-    live = dim_versions.where(~F.col("is_deleted")).select(
-        F.col("key").alias("_vk"),
-        F.col("valid_from").alias("_vfrom"),
-        F.col("valid_to").alias("_vto"),
-        *[F.col(a).alias(out) for a, out in attributes.items()],
-        F.lit(True).alias(matched_col),
+    live = dim_versions.where("NOT is_deleted").selectExpr(
+        "key AS _vk",
+        "valid_from AS _vfrom",
+        "valid_to AS _vto",
+        *[f"{quoted(a)} AS {quoted(out)}" for a, out in attributes.items()],
+        f"true AS {quoted(matched_col)}",
     )
     f = facts
     cond: Column

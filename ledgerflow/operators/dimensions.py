@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.frames import quoted, select_sql
 from ledgerflow.functions.codec import RecordSpec
 from ledgerflow.functions.text import equals_ignore_case
 from ledgerflow.operators.records import arrival_order, with_decoded
@@ -26,17 +27,12 @@ def attribute_columns(spec: RecordSpec) -> list[str]:
 
 def versions(log: DataFrame, spec: RecordSpec) -> DataFrame:
     """Every version of every key: deletions and valid records, with typed attributes."""
-    return (
-        with_decoded(log, spec)
-        .where(F.col("is_tombstone") | F.col("is_valid"))
-        .select(
-            "key",
-            "partition",
-            "offset",
-            "record_ts",
-            F.col("is_tombstone").alias("is_deleted"),
-            *attribute_columns(spec),
-        )
+    records = with_decoded(log, spec).where("is_tombstone OR is_valid")
+    return select_sql(
+        records,
+        ["key", "partition", "offset", "record_ts"],
+        "is_tombstone AS is_deleted",
+        *[quoted(c) for c in attribute_columns(spec)],
     )
 
 

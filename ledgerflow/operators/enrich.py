@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.frames import select_columns
 from ledgerflow.operators.asof import as_of_lookup, snapshot_lookup
 from ledgerflow.operators.dimensions import with_validity
 
@@ -121,7 +122,7 @@ def enrich_as_of(
         broadcast=plan.broadcast_customers,
         hot_keys=plan.hot_customers,
     )
-    return s.withColumn("accepted", accepted_flag()).select(*ENRICHED_COLUMNS, *MATCH_COLUMNS, *keep)
+    return select_columns(s.withColumn("accepted", accepted_flag()), *ENRICHED_COLUMNS, *MATCH_COLUMNS, *keep)
 
 
 OUTBOX_ENRICHED_COLUMNS = [

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import RecordSpec, json_object_fields, typed_columns, validity
+from ledgerflow.frames import quoted, select_columns, select_sql
+from ledgerflow.functions.codec import JSON_OBJECT_FIELDS_SQL, RecordSpec, typed_struct_sql, validity_sql
 from ledgerflow.records import SALE
 
 LOG_COLUMNS = ["partition", "offset", "key", "value", "record_ts"]
@@ -31,13 +32,14 @@ def with_decoded(log: DataFrame, spec: RecordSpec) -> DataFrame:
     # Each value is parsed once into a field map. The typed columns then come
     # out of a one-row generator: a later filter on them cannot be pushed
     # beneath it, which would otherwise inline the parse into every predicate.
-    parsed = log.select(*LOG_COLUMNS, json_object_fields(F.col("value")).alias("_fields"))
-    generated = parsed.select(*LOG_COLUMNS, F.inline(F.array(typed_columns("_fields", spec))))
-    return generated.select(
-        *LOG_COLUMNS,
-        F.col("value").isNull().alias("is_tombstone"),
-        (F.col("value").isNotNull() & validity(spec)).alias("is_valid"),
-        *spec.columns,
+    parsed = select_sql(log, LOG_COLUMNS, f"{JSON_OBJECT_FIELDS_SQL.format('value')} AS _fields")
+    generated = select_sql(parsed, LOG_COLUMNS, f"inline(array({typed_struct_sql('_fields', spec)}))")
+    return select_sql(
+        generated,
+        LOG_COLUMNS,
+        "value IS NULL AS is_tombstone",
+        f"value IS NOT NULL AND {validity_sql(spec)} AS is_valid",
+        *[quoted(c) for c in spec.columns],
     )
 
 
@@ -46,7 +48,7 @@ SALE_COLUMNS = ["partition", "offset", "record_ts"] + SALE.columns
 
 def decode_sales(sale_log: DataFrame) -> DataFrame:
     """One typed row per strictly valid sale record, resent copies included."""
-    return with_decoded(sale_log, SALE).where("is_valid").select(*SALE_COLUMNS)
+    return select_columns(with_decoded(sale_log, SALE).where("is_valid"), *SALE_COLUMNS)
 
 
 def quarantined_records(log: DataFrame, spec: RecordSpec) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import tables
+from ledgerflow.frames import select_columns
 from ledgerflow.operators import dimensions as dims
 from ledgerflow.operators.asof import DEFAULT_BROADCAST_MAX_BYTES, broadcast_allowed, hot_keys_from_sample
 from ledgerflow.operators.enrich import ENRICHED_COLUMNS, JoinPlan, enrich_as_of
@@ -66,12 +67,12 @@ class SalesData:
 
     def sales(self) -> DataFrame:
         """Decoded sales: one row per strictly valid sale record."""
-        return self.sale_records().where("is_valid").select(*SALE_COLUMNS)
+        return select_columns(self.sale_records().where("is_valid"), *SALE_COLUMNS)
 
     def sales_with_clock(self) -> DataFrame:
         """Decoded sales with their log partition's clock and 5-minute window."""
         clocked = with_partition_clock(self.sale_records())
-        return with_window(clocked.where("is_valid").select(*SALE_COLUMNS, "clock_ts"))
+        return with_window(select_columns(clocked.where("is_valid"), *SALE_COLUMNS, "clock_ts"))
 
     def versions(self, dimension: str) -> DataFrame:
         return dims.versions(self.dimension_log(dimension), DIMENSIONS[dimension])
@@ -117,7 +118,7 @@ class SalesData:
 
     def enriched(self) -> DataFrame:
         """Enriched sales in the published layout, accepted and rejected."""
-        return self.enriched_full().select(*ENRICHED_COLUMNS)
+        return select_columns(self.enriched_full(), *ENRICHED_COLUMNS)
 
     def accepted(self) -> DataFrame:
         return self.enriched().where("accepted")
