@@ -87,3 +87,27 @@ def append_once(
         )
         write_once(records, log_dir, batch_name)
     return spark.read.parquet(final)
+
+
+def kafka_log_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
+) -> DataFrame:
+    """A Kafka topic as a streaming keyed log, from the earliest offset by default.
+
+    Needs Spark's Kafka connector on the classpath. The broker's record
+    timestamp becomes ``record_ts``.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.selectExpr(
+        "CAST(partition AS INT) AS partition",
+        "offset",
+        "CAST(key AS STRING) AS key",
+        "CAST(value AS STRING) AS value",
+        "timestamp AS record_ts",
+    )

@@ -125,16 +125,30 @@ def drain_report(
     )
 
 
-def backlog_counts(outboxes: dict[str, DataFrame]) -> DataFrame:
-    """Total and pending rows per outbox; an empty table gives zeros, never a missing row."""
-    parts = [
-        df.agg(
-            F.lit(name).alias("entity"),
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(~F.col("processed")).alias("pending_rows"),
+def backlog_counts(
+    outboxes: dict[str, DataFrame], acknowledged: dict[str, tuple[DataFrame, str]] | None = None
+) -> DataFrame:
+    """Total and pending rows per outbox; an empty table gives zeros, never a missing row.
+
+    With ``acknowledged`` ({entity: (acknowledgements, id column)}) a row
+    acknowledged by an earlier poll no longer counts as pending.
+    """
+    parts = []
+    for name, df in outboxes.items():
+        flagged = df.withColumn("_pending", ~F.col("processed"))
+        if acknowledged and name in acknowledged:
+            acks, id_col = acknowledged[name]
+            done = acks.select(F.col(id_col).alias("_acked")).distinct().withColumn("_ack", F.lit(True))
+            flagged = flagged.join(done, flagged[id_col] == done["_acked"], "left").withColumn(
+                "_pending", F.col("_pending") & F.col("_ack").isNull()
+            )
+        parts.append(
+            flagged.agg(
+                F.lit(name).alias("entity"),
+                F.count(F.lit(1)).alias("total_rows"),
+                F.count_if("_pending").alias("pending_rows"),
+            )
         )
-        for name, df in outboxes.items()
-    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -45,9 +45,10 @@ def test_polls_drain_150_rows_as_100_50_0_and_retries_publish_once(spark):
     log = logs.read_log(spark, log_dir)
     assert log.count() == 150 and log.select("key").distinct().count() == 150
     assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
-    # A retry of a poll whose acknowledgement was lost publishes nothing new.
     acks = spark.read.parquet(ack_dir)
     assert acks.count() == 150
+    (status,) = ob.backlog_counts({"products": outbox}, {"products": (acks, "product_id")}).collect()
+    assert (status.total_rows, status.pending_rows) == (155, 0)
     value = json.loads(log.where(F.col("key") == "PRD00000").first().value)
     assert value["name"] == "Item 0 " and value["category"] == "audio" and value["dataSource"] == "DATABASE"
     assert value["price"] == 1.5 and value["manufacturer"] is None
