@@ -26,14 +26,18 @@ def running_max_before(
     value_col: str,
     slice_expr: Column,
     out_col: str,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``out_col`` = max of ``value_col`` over earlier rows of the same group (null if none).
 
     ``slice_expr`` must be non-decreasing in ``order_col`` within a group,
-    and ``order_col`` unique within a group.
+    and ``order_col`` unique within a group. ``summary_source`` may supply
+    the same rows in a cheaper form (only the group, order and value
+    columns) for the per-slice maxima.
     """
     sliced = df.withColumn("_slice", slice_expr)
-    per_slice = sliced.groupBy(*group_cols, "_slice").agg(F.max(value_col).alias("_slice_max"))
+    source = sliced if summary_source is None else summary_source.withColumn("_slice", slice_expr)
+    per_slice = source.groupBy(*group_cols, "_slice").agg(F.max(value_col).alias("_slice_max"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_slice.select(*group_cols, "_slice", F.max("_slice_max").over(before).alias("_prior"))
     within = (

@@ -33,14 +33,19 @@ def with_window(df: DataFrame, time_col: str = "record_ts", duration: str = WIND
     return df.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
-def with_partition_clock(log_rows: DataFrame, slice_width: int = OFFSET_SLICE) -> DataFrame:
+def with_partition_clock(
+    log_rows: DataFrame, slice_width: int = OFFSET_SLICE, raw_log: DataFrame | None = None
+) -> DataFrame:
     """Adds ``clock_ts``: greatest record_ts at a smaller offset of the same log partition.
 
     Every record counts, valid or not. Computed in offset slices so one
-    busy log partition never sorts in a single task.
+    busy log partition never sorts in a single task. When ``log_rows`` are
+    decoded records, pass the undecoded log as ``raw_log``: the per-slice
+    maxima then read three columns of it instead of decoding it again.
     """
+    summary = None if raw_log is None else raw_log.select("partition", "offset", "record_ts")
     return running_max_before(
-        log_rows, ["partition"], "offset", "record_ts", offset_slice("offset", slice_width), "clock_ts"
+        log_rows, ["partition"], "offset", "record_ts", offset_slice("offset", slice_width), "clock_ts", summary
     )
 
 

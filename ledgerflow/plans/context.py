@@ -71,7 +71,8 @@ class SalesData:
 
     def sales_with_clock(self) -> DataFrame:
         """Decoded sales with their log partition's clock and 5-minute window."""
-        clocked = with_partition_clock(self.sale_records())
+        raw = self.table(tables.SALE_LOG)
+        clocked = with_partition_clock(self.sale_records(), raw_log=raw)
         return with_window(select_columns(clocked.where("is_valid"), *SALE_COLUMNS, "clock_ts"))
 
     def versions(self, dimension: str) -> DataFrame:
