@@ -10,6 +10,8 @@ again, which makes retried writes idempotent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +32,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_once(df: DataFrame, base_dir: str, batch_name: str) -> bool:
     """Write ``df`` as ``base_dir/batch=<batch_name>`` unless it exists; True when written.
 
-    The data is written to a staging folder first and renamed into place,
-    so readers never see a half-written batch.
+    The data is written to a fresh staging folder first and renamed into
+    place, so readers never see a half-written batch and no existing file is
+    ever overwritten. A staging folder left by a failed attempt is ignored.
     """
     spark = df.sparkSession
     final = f"{base_dir}/batch={batch_name}"
     if path_exists(spark, final):
         return False
-    staging = f"{base_dir}/_staging/batch={batch_name}"
-    df.write.mode("overwrite").parquet(staging)
+    staging = f"{base_dir}/_staging/batch={batch_name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, final)
     fs.mkdirs(dst.getParent())

@@ -1,22 +1,18 @@
-"""Upserts into a key-bucketed Parquet table without rewriting the whole table.
+"""Upserts into a key-bucketed Parquet table, merged on read.
 
 The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``. An
-upsert merges the incoming rows with the existing rows of the buckets they
-touch only, keeps the newest row per key (deletions remove the key), stages
-the merged buckets, and swaps them in with dynamic partition overwrite.
-Untouched buckets are never read or written.
+upsert appends its rows (with a write time) to the buckets they hash to;
+nothing is rewritten or deleted, and untouched buckets get no files. The
+current table is the newest row per key by (order column, write time),
+without keys whose newest row is a deletion: :func:`read_current`. A key's
+rows share one bucket, so the merge needs no shuffle across buckets.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checkpoint_root
-from ledgerflow.sources.logs import path_exists
-
 DEFAULT_BUCKETS = 64
 
 
@@ -32,39 +28,32 @@ def upsert_by_key(
     buckets: int = DEFAULT_BUCKETS,
     deleted_col: str | None = None,
 ) -> None:
-    """Merge ``updates`` into the table at ``table_dir``; the greatest ``order_col`` per key wins.
+    """Append ``updates`` to the table at ``table_dir``; see :func:`read_current` for the merge.
 
-    A winning row with ``deleted_col`` true removes the key. Ties on
-    ``order_col`` keep the incoming row.
+    A row with ``deleted_col`` true deletes its key. Rows written later win
+    ties on ``order_col``. Retrying an upsert appends identical rows, which
+    the merge collapses.
     """
-    spark = updates.sparkSession
-    incoming = updates.withColumn("bucket", bucket_of(key, buckets)).withColumn("_incoming", F.lit(1))
-    value_cols = [c for c in updates.columns if c != deleted_col]
-    if path_exists(spark, table_dir):
-        touched = incoming.select("bucket").distinct()
-        existing = (
-            spark.read.parquet(table_dir)
-            .join(F.broadcast(touched), "bucket")
-            .withColumn("_incoming", F.lit(0))
-        )
-        if deleted_col is not None:
-            existing = existing.withColumn(deleted_col, F.lit(False))
-        candidates = incoming.unionByName(existing.select(*incoming.columns))
-    else:
-        candidates = incoming
-    order = F.struct(F.col(order_col), F.col("_incoming"))
-    winner = F.max_by(F.struct(*[c for c in candidates.columns if c not in (key, "bucket")]), order)
-    merged = candidates.groupBy("bucket", key).agg(winner.alias("_w")).select("bucket", key, "_w.*")
-    if deleted_col is not None:
-        merged = merged.where(~F.col(deleted_col))
-    merged = merged.select(*value_cols, "bucket")
-    # Stage the merged buckets so the table is not overwritten while it is read.
-    staging = f"{checkpoint_root(spark)}/ledgerflow-upserts/{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
+    rows = updates if deleted_col is not None else updates.withColumn("_deleted", F.lit(False))
+    flag = deleted_col or "_deleted"
     (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.withColumnRenamed(flag, "_deleted")
+        .withColumn("_written_at", F.current_timestamp())
+        .withColumn("bucket", bucket_of(key, buckets))
+        .write.mode("append")
         .partitionBy("bucket")
         .parquet(table_dir)
     )
+
+
+def read_current(spark: SparkSession, table_dir: str, key: str, order_col: str) -> DataFrame:
+    """The newest row per key of an upserted table, without deleted keys."""
+    rows = spark.read.parquet(table_dir)
+    values = [c for c in rows.columns if c not in (key, "bucket", "_deleted", "_written_at")]
+    newest = F.max_by(F.struct(*values, "_deleted"), F.struct(order_col, "_written_at"))
+    return (
+        rows.groupBy("bucket", key)
+        .agg(newest.alias("_v"))
+        .where(~F.col("_v._deleted"))
+        .select(key, *[F.col("_v")[c].alias(c) for c in values])
+    )

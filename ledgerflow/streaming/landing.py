@@ -4,7 +4,8 @@ A ``binaryFile`` stream picks up ``customer*.json`` files (any case, not
 recursive) oldest first. Each micro-batch parses its files, publishes every
 record of a valid file to the customer log keyed by customer_id, records
 every rejected file (a bad file never blocks the others), and upserts the
-records into the customer table. Spark archives each processed file into
+records into the customer table (read it with
+:func:`ledgerflow.sources.tables_io.read_current`). Spark archives each processed file into
 ``archive_dir`` (``cleanSource=archive``); rejected files are archived too
 and listed in the rejects table, so nothing is retried silently.
 """

@@ -17,6 +17,7 @@ from ledgerflow.sources import logs
 from ledgerflow.streaming import enrichment as es
 from ledgerflow.streaming.landing import start_landing_ingest
 from ledgerflow.streaming.staging import stage_segments
+from ledgerflow.sources.tables_io import read_current
 from tests.conftest import data_root
 
 
@@ -49,7 +50,7 @@ def test_landing_stream_publishes_archives_and_records_rejects(spark):
     assert {json.loads(r.value)["dataSource"] for r in log} == {"FILE_SYSTEM"}
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     assert [r.file_name for r in rejects] == ["customers_2.json"]
-    table = spark.read.parquet(f"{root}/customers").collect()
+    table = read_current(spark, f"{root}/customers", "customer_id", "updated_at").collect()
     assert [(r.customer_id, r.name) for r in table] == [("C1", "Ann B")]
     assert os.path.exists(os.path.join(landing, "sales_export_1.json"))
 

@@ -14,7 +14,7 @@ from ledgerflow.sources import documents as docs
 from ledgerflow.sources import logs
 from ledgerflow.sources import outbox as ob
 from ledgerflow.sources import roster_http
-from ledgerflow.sources.tables_io import bucket_of, upsert_by_key
+from ledgerflow.sources.tables_io import bucket_of, read_current, upsert_by_key
 
 PRODUCT_OUTBOX = (
     "product_id string, name string, category string, price decimal(19,4), manufacturer string, "
@@ -118,7 +118,7 @@ def test_landing_folder_reads_customer_files_only_and_isolates_bad_ones(spark):
     assert {r.data_source for r in records.values()} == {"FILE_SYSTEM"}
 
 
-def test_upsert_rewrites_only_touched_buckets(spark):
+def test_upsert_appends_only_to_touched_buckets(spark):
     table = tempfile.mkdtemp(prefix="ledgerflow-upsert-") + "/customers"
     schema = "customer_id string, name string, updated_at timestamp, is_deleted boolean"
     t = datetime(2026, 3, 1)
@@ -133,13 +133,14 @@ def test_upsert_rewrites_only_touched_buckets(spark):
         schema,
     )
     upsert_by_key(second, table, "customer_id", "updated_at", buckets=8, deleted_col="is_deleted")
-    rows = {r.customer_id: r.name for r in spark.read.parquet(table).collect()}
+    rows = {r.customer_id: r.name for r in read_current(spark, table, "customer_id", "updated_at").collect()}
     assert rows["C1"] == "renamed" and rows["C2"] == "n2" and "C3" not in rows and rows["C99"] == "new"
     assert len(rows) == 50
     after = set(spark.read.parquet(table).inputFiles())
     touched = {r.bucket for r in second.select(bucket_of("customer_id", 8).alias("bucket")).collect()}
-    untouched_before = {f for f in before if not any(f"/bucket={b}/" in f for b in touched)}
-    assert untouched_before and untouched_before <= after
+    assert before <= after
+    new_files = after - before
+    assert new_files and all(any(f"/bucket={b}/" in f for b in touched) for f in new_files)
 
 
 def test_roster_service_polls_land_once(spark):
