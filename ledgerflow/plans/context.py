@@ -16,12 +16,14 @@ from ledgerflow import tables
 from ledgerflow.frames import select_columns
 from ledgerflow.operators import dimensions as dims
 from ledgerflow.operators.asof import DEFAULT_BROADCAST_MAX_BYTES, broadcast_allowed, hot_keys_from_sample
-from ledgerflow.operators.enrich import ENRICHED_COLUMNS, JoinPlan, enrich_as_of
+from ledgerflow.operators.enrich import ENRICHED_COLUMNS, MATCH_COLUMNS, JoinPlan, enrich_as_of
 from ledgerflow.operators.records import SALE_COLUMNS, with_decoded
 from ledgerflow.operators.windows import late_flag, with_partition_clock, with_window
 from ledgerflow.records import CUSTOMER, DIMENSIONS, PRODUCT, SALE, SALESPERSON
 
 
+LATENESS_COLUMNS = ("clock_ts", "window_start", "window_end")
+
 # A key with this many sales is split over several tasks in shuffled joins;
 # hot keys are estimated from this fraction of the sale log.
 HOT_KEY_ROWS = 1_000_000
@@ -38,6 +40,7 @@ class SalesData:
         broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
         hot_key_rows: int = HOT_KEY_ROWS,
         hot_key_sample: float = HOT_KEY_SAMPLE,
+        enriched_dir: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -45,6 +48,9 @@ class SalesData:
         self.hot_key_rows = hot_key_rows
         self.hot_key_sample = hot_key_sample
         self._tables: dict[str, DataFrame] = {}
+        # A table written by :func:`write_enriched`; when set, enrichment and
+        # lateness are read from it instead of being recomputed from the logs.
+        self.enriched_dir = enriched_dir
 
     def table(self, name: str) -> DataFrame:
         """A table of the folder, opened once per instance (listing and footers are read once)."""
@@ -113,8 +119,13 @@ class SalesData:
             keep=keep,
         )
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.parquet(self.enriched_dir)
+
     def enriched_full(self) -> DataFrame:
         """Enriched sales with lookup outcome columns (customer/product/salesperson matched)."""
+        if self.enriched_dir is not None:
+            return select_columns(self._stored(), *ENRICHED_COLUMNS, *MATCH_COLUMNS)
         return self._enrich(self.sales())
 
     def enriched(self) -> DataFrame:
@@ -129,9 +140,24 @@ class SalesData:
 
     def enriched_with_lateness(self, grace_seconds: int = 0) -> DataFrame:
         """Enriched sales with window bounds, partition clock and ``late`` flag."""
-        out = self._enrich(self.sales_with_clock(), keep=("clock_ts", "window_start", "window_end"))
+        if self.enriched_dir is not None:
+            out = select_columns(self._stored(), *ENRICHED_COLUMNS, *MATCH_COLUMNS, *LATENESS_COLUMNS)
+        else:
+            out = self._enrich(self.sales_with_clock(), keep=LATENESS_COLUMNS)
         return out.withColumn("late", late_flag(grace_seconds))
 
     def counted_sales(self, grace_seconds: int = 0) -> DataFrame:
         """Accepted sales that a window with this grace counts (late ones dropped)."""
         return self.enriched_with_lateness(grace_seconds).where(F.col("accepted") & ~F.col("late"))
+
+
+def write_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write every decoded sale, enriched and with its lateness inputs, partitioned by arrival day.
+
+    Reports over large logs then start from this table (``SalesData(...,
+    enriched_dir=out_dir)``): decoding, the as-of lookups and the partition
+    clocks run once, and time-bounded reports prune day partitions.
+    """
+    data = SalesData(spark, data_dir)
+    rows = data._enrich(data.sales_with_clock(), keep=LATENESS_COLUMNS)
+    rows.withColumn("day", F.to_date("record_ts")).write.mode("errorifexists").partitionBy("day").parquet(out_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import enrich as en
 from ledgerflow.operators import leaderboard as lb
@@ -153,32 +154,53 @@ def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 # Leaderboards
 
 
+def _recent_counted(spark: SparkSession, data_dir: str, as_of: dt.datetime, data: SalesData | None = None) -> DataFrame:
+    """Counted sales that can fall in a window starting within the look-back of ``as_of``.
+
+    Applied after lateness, which needs every earlier record; the exact
+    window-start test follows on the totals. With a stored enriched table
+    the range prunes its day partitions.
+    """
+    lo = as_of - dt.timedelta(days=lb.LOOKBACK_DAYS, minutes=5)
+    hi = as_of + dt.timedelta(minutes=5)
+    counted = (data or SalesData(spark, data_dir)).counted_sales()
+    return counted.where(F.col("record_ts").between(F.lit(lo), F.lit(hi)))
+
+
+def _city_windows(spark: SparkSession, data_dir: str, as_of: dt.datetime, data: SalesData | None = None) -> DataFrame:
+    return win.city_totals(_recent_counted(spark, data_dir, as_of, data))
+
+
+def _salesperson_windows(spark: SparkSession, data_dir: str, as_of: dt.datetime, data: SalesData | None = None) -> DataFrame:
+    return win.salesperson_totals(_recent_counted(spark, data_dir, as_of, data))
+
+
 def top_cities(spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF, limit: int = 10) -> DataFrame:
-    return lb.top_cities(window_sales_by_city(spark, data_dir), as_of, limit)
+    return lb.top_cities(_city_windows(spark, data_dir, as_of), as_of, limit)
 
 
 def top_cities_in_country(
     spark: SparkSession, data_dir: str, country: str = "france", limit: int = 10, as_of: dt.datetime = REPORT_AS_OF
 ) -> DataFrame:
-    return lb.top_cities_in_country(window_sales_by_city(spark, data_dir), as_of, country, limit)
+    return lb.top_cities_in_country(_city_windows(spark, data_dir, as_of), as_of, country, limit)
 
 
 def city_stats(
     spark: SparkSession, data_dir: str, city: str = "Lyon", country: str = "FRANCE", as_of: dt.datetime = REPORT_AS_OF
 ) -> DataFrame:
-    return lb.city_stats(window_sales_by_city(spark, data_dir), as_of, city, country)
+    return lb.city_stats(_city_windows(spark, data_dir, as_of), as_of, city, country)
 
 
 def top_salespeople(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = REPORT_AS_OF, limit: int = 10
 ) -> DataFrame:
-    return lb.top_salespeople(window_sales_by_salesperson(spark, data_dir), as_of, limit)
+    return lb.top_salespeople(_salesperson_windows(spark, data_dir, as_of), as_of, limit)
 
 
 def top_salespeople_in_country(
     spark: SparkSession, data_dir: str, country: str = "TÜRKIYE", limit: int = 10, as_of: dt.datetime = REPORT_AS_OF
 ) -> DataFrame:
-    return lb.top_salespeople_in(window_sales_by_salesperson(spark, data_dir), as_of, country, None, limit)
+    return lb.top_salespeople_in(_salesperson_windows(spark, data_dir, as_of), as_of, country, None, limit)
 
 
 def top_salespeople_in_city(
@@ -189,13 +211,13 @@ def top_salespeople_in_city(
     limit: int = 10,
     as_of: dt.datetime = REPORT_AS_OF,
 ) -> DataFrame:
-    return lb.top_salespeople_in(window_sales_by_salesperson(spark, data_dir), as_of, country, city, limit)
+    return lb.top_salespeople_in(_salesperson_windows(spark, data_dir, as_of), as_of, country, city, limit)
 
 
 def salesperson_stats(
     spark: SparkSession, data_dir: str, salesperson_id: str = "SP00003", as_of: dt.datetime = REPORT_AS_OF
 ) -> DataFrame:
-    return lb.salesperson_stats(window_sales_by_salesperson(spark, data_dir), as_of, salesperson_id)
+    return lb.salesperson_stats(_salesperson_windows(spark, data_dir, as_of), as_of, salesperson_id)
 
 
 # Whole-log reports

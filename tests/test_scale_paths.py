@@ -55,3 +55,23 @@ def test_sliced_global_row_number_equals_row_number(spark):
     for width in (1, 3600):
         sliced = global_row_number(outbox, ["created_at", "sale_id"], F.floor(F.unix_seconds("created_at") / width), "pos")
         assert normalized(sliced.select("sale_id", "pos").collect()) == normalized(plain.collect())
+
+
+def test_stored_enriched_table_gives_the_same_reports(spark, tmp_path):
+    from ledgerflow.operators import leaderboard as lb
+    from ledgerflow.operators import windows as win
+    from ledgerflow.plans import sales as sj
+    from ledgerflow.plans.context import write_enriched
+
+    folder = os.path.join(data_root(), "odd")
+    stored = str(tmp_path / "enriched")
+    write_enriched(spark, folder, stored)
+    direct = SalesData(spark, folder)
+    from_table = SalesData(spark, folder, enriched_dir=stored)
+    assert normalized(from_table.enriched().collect()) == normalized(direct.enriched().collect())
+    for grace in (0, 600):
+        a = win.dimension_totals(from_table.counted_sales(grace))
+        b = win.dimension_totals(direct.counted_sales(grace))
+        assert normalized(a.collect()) == normalized(b.collect())
+    board = lb.top_cities(sj._city_windows(spark, folder, sj.REPORT_AS_OF, from_table), sj.REPORT_AS_OF, 1000)
+    assert normalized(board.collect()) == normalized(sj.top_cities(spark, folder, limit=1000).collect())
