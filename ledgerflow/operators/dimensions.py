@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.frames import quoted, select_sql
 from ledgerflow.functions.codec import RecordSpec
 from ledgerflow.functions.text import equals_ignore_case
+from ledgerflow.operators.ordered import running_max_before
 from ledgerflow.operators.records import arrival_order, with_decoded
 
 VERSION_KEYS = ["key", "partition", "offset", "record_ts", "is_deleted"]
@@ -36,16 +37,33 @@ def versions(log: DataFrame, spec: RecordSpec) -> DataFrame:
     )
 
 
-def with_validity(dim_versions: DataFrame) -> DataFrame:
+def with_validity(dim_versions: DataFrame, sliced: bool = True) -> DataFrame:
     """Adds ``valid_from`` (own record_ts) and ``valid_to`` (next version's record_ts, or null).
 
     Intervals are half-open, so a lookup at time t sees the version with the
     greatest (record_ts, partition, offset) among those at or before t, and
     versions of one key neither overlap nor leave gaps.
+
+    The next version's record_ts is the least record_ts among later
+    versions, that is, a running maximum of the negated time in reverse
+    arrival order. It is computed in one-second slices, so a key with a
+    huge number of versions is not sorted by a single task. A table known
+    to be small (``sliced=False``) uses a plain ``lead`` per key.
     """
-    order = Window.partitionBy("key").orderBy("record_ts", "partition", "offset")
-    return dim_versions.withColumn("valid_from", F.col("record_ts")).withColumn(
-        "valid_to", F.lead("record_ts").over(order)
+    if not sliced:
+        order = Window.partitionBy("key").orderBy("record_ts", "partition", "offset")
+        return dim_versions.withColumn("valid_from", F.col("record_ts")).withColumn(
+            "valid_to", F.lead("record_ts").over(order)
+        )
+    micros = F.unix_micros("record_ts")
+    reverse = F.struct((-micros).alias("t"), (-F.col("partition")).alias("p"), (-F.col("offset")).alias("o"))
+    tagged = dim_versions.withColumn("_rev", reverse).withColumn("_neg", -micros)
+    slice_expr = -F.floor(micros / F.lit(1_000_000))
+    out = running_max_before(tagged, ["key"], "_rev", "_neg", slice_expr, "_next")
+    return (
+        out.withColumn("valid_from", F.col("record_ts"))
+        .withColumn("valid_to", F.timestamp_micros(-F.col("_next")))
+        .drop("_rev", "_neg", "_next")
     )
 
 

@@ -100,7 +100,7 @@ def enrich_as_of(
     s = as_of_lookup(
         s,
         "product_id",
-        with_validity(product_versions),
+        with_validity(product_versions, sliced=not plan.broadcast_products),
         PRODUCT_ATTRS,
         "product_matched",
         broadcast=plan.broadcast_products,
@@ -108,7 +108,7 @@ def enrich_as_of(
     s = as_of_lookup(
         s,
         "salesperson_id",
-        with_validity(salesperson_versions),
+        with_validity(salesperson_versions, sliced=not plan.broadcast_salespeople),
         SALESPERSON_ATTRS,
         "salesperson_matched",
         broadcast=plan.broadcast_salespeople,
@@ -116,7 +116,7 @@ def enrich_as_of(
     s = as_of_lookup(
         s,
         "customer_id",
-        with_validity(customer_versions),
+        with_validity(customer_versions, sliced=not plan.broadcast_customers),
         CUSTOMER_ATTRS,
         "customer_matched",
         broadcast=plan.broadcast_customers,
