@@ -55,6 +55,25 @@ def late_flag(grace_seconds: int = 0) -> Column:
     return F.coalesce(F.col("clock_ts") >= close, F.lit(False))
 
 
+def lateness_by_partition_hour(sales_with_clock: DataFrame, grace_seconds: int = 0) -> DataFrame:
+    """Per log partition and arrival hour: decoded sales, late sales, and how far behind the latest arrived.
+
+    ``max_behind_seconds`` is the greatest gap between a late sale's
+    partition clock and its own record_ts (null when nothing was late).
+    """
+    late = late_flag(grace_seconds)
+    behind = (F.unix_micros("clock_ts") - F.unix_micros("record_ts")) / F.lit(1_000_000.0)
+    return (
+        sales_with_clock.groupBy("partition", F.window("record_ts", "1 hour").alias("_h"))
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.count_if(late).alias("late_sales"),
+            F.max(F.when(late, behind)).alias("max_behind_seconds"),
+        )
+        .select("partition", F.col("_h.start").alias("hour_start"), "sales", "late_sales", "max_behind_seconds")
+    )
+
+
 def measures():
     return [
         F.count(F.lit(1)).alias("total_sales"),

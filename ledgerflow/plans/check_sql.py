@@ -587,3 +587,11 @@ WHERE o.salesperson_id IS NULL OR c.salesperson_id IS NULL
    OR c.name IS DISTINCT FROM o.name OR c.email IS DISTINCT FROM o.email OR c.city IS DISTINCT FROM o.city
    OR c.country IS DISTINCT FROM o.country OR c.created_at IS DISTINCT FROM o.created_at
 """
+
+LATE_SALES_BY_PARTITION = f"""
+SELECT "partition", time_bucket(INTERVAL 1 HOUR, record_ts) AS hour_start, count(*) AS sales,
+       count(*) FILTER (WHERE clock_ts >= window_end) AS late_sales,
+       max((epoch_us(clock_ts) - epoch_us(record_ts)) / 1000000.0) FILTER (WHERE clock_ts >= window_end)
+           AS max_behind_seconds
+FROM ({ENRICHED_FULL}) GROUP BY 1, 2
+"""

@@ -55,6 +55,11 @@ def late_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_sales_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log partition and hour, how many sales the zero-grace rule drops and how late they were."""
+    return win.lateness_by_partition_hour(SalesData(spark, data_dir).sales_with_clock())
+
+
 # Enrichment and its diagnostics
 
 
