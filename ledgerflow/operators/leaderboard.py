@@ -140,3 +140,21 @@ def salesperson_stats(
     """The leaderboard row of one salesperson id (case-sensitive): zero or one row."""
     board = top_salespeople(salesperson_windows, as_of, search_depth)
     return board.where(F.col("salesperson_id") == F.lit(salesperson_id))
+
+
+def daily_salesperson_boards(salesperson_windows: DataFrame, limit: int = 10) -> DataFrame:
+    """Per UTC day, the top salespeople by their busiest window of that day, ranked 1..limit.
+
+    Peaks per (day, salesperson) are a mergeable aggregate; the per-day
+    ranking is a window partitioned by day with a row-number limit, which
+    Spark applies per group before and after the shuffle.
+    """
+    if limit < 0:
+        raise ValueError("limit must not be negative")
+    by_day = salesperson_windows.withColumn("day", F.to_date("window_start"))
+    peaks = peak_windows(by_day, ["day", "salesperson_id"], "sales_count", ["total_revenue"])
+    order = Window.partitionBy("day").orderBy(F.desc("sales_count"), F.desc("total_revenue"), F.asc("salesperson_id"))
+    ranked = peaks.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= limit)
+    return ranked.select(
+        "day", "rank", "salesperson_id", F.col("sales_count").alias("total_sales"), "total_revenue"
+    )

@@ -595,3 +595,13 @@ SELECT "partition", time_bucket(INTERVAL 1 HOUR, record_ts) AS hour_start, count
            AS max_behind_seconds
 FROM ({ENRICHED_FULL}) GROUP BY 1, 2
 """
+
+SALESPERSON_LEADERBOARD_HISTORY = f"""
+SELECT day, rank, salesperson_id, sales_count AS total_sales, total_revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY sales_count DESC, total_revenue DESC, salesperson_id) AS rank
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY day, salesperson_id ORDER BY sales_count DESC, window_start) AS rn
+    FROM (SELECT *, CAST(window_start AS DATE) AS day FROM ({WINDOW_SALES_BY_SALESPERSON}))
+  ) WHERE rn = 1
+) WHERE rank <= 10
+"""

@@ -225,6 +225,11 @@ def salesperson_stats(
     return lb.salesperson_stats(_salesperson_windows(spark, data_dir, as_of), as_of, salesperson_id)
 
 
+def salesperson_leaderboard_history(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Daily top salespeople by their busiest 5-minute window of each day, to see ranks move."""
+    return lb.daily_salesperson_boards(window_sales_by_salesperson(spark, data_dir), limit)
+
+
 # Whole-log reports
 
 
