@@ -79,6 +79,10 @@ SALE_FIELDS = ", ".join(SALE.columns)
 # Every sale-log record with validity and typed fields.
 SALE_RECORDS = _log_records("sale_log", SALE)
 
+QUARANTINED_SALE_RECORDS = f"""
+SELECT "partition", "offset", record_ts, key, value FROM ({SALE_RECORDS}) WHERE NOT is_tombstone AND NOT is_valid
+"""
+
 DECODED_SALES = f"""
 SELECT "partition", "offset", record_ts, {SALE_FIELDS} FROM ({SALE_RECORDS}) WHERE is_valid
 """
