@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,3 +132,62 @@ def publish_enriched(spark: SparkSession, accepted: DataFrame, log_dir: str, bat
     """Write accepted enriched sales to a keyed output log as one write-once batch."""
     encoded = encode_enriched(accepted).select("key", "value", F.col("partition").alias("_p"), F.col("offset").alias("_o"))
     return append_once(spark, encoded, log_dir, batch_name, order_cols=("_p", "_o"))
+
+
+def churn_signals(accepted: DataFrame, steady_weeks: int = 2) -> DataFrame:
+    """Customers whose weekly accepted purchases fell to zero after a steady run.
+
+    Weeks start on Monday (UTC, by arrival). The week holding the log's last
+    arrival is still open and is not judged. Each customer's weeks run from
+    their first purchase week to the last complete week; the first week with no
+    purchase that follows at least ``steady_weeks`` consecutive weeks with
+    purchases is the churn week. One row per flagged customer: churn_week,
+    the length of that run, its purchases, and the last purchase before it.
+    The grid per customer is bounded by the number of weeks in the log.
+    """
+    weekly = accepted.groupBy("customer_id", F.to_date(F.date_trunc("week", "record_ts")).alias("week")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.max("record_ts").alias("last_ts")
+    )
+    # One value: the last complete week, the one before the week of the last arrival.
+    open_week = weekly.agg(F.max("week")).first()[0]
+    last_week = None if open_week is None else open_week - dt.timedelta(days=7)
+    if last_week is None:  # no accepted sales: an empty result with the same columns
+        return weekly.select(
+            "customer_id",
+            F.col("week").alias("churn_week"),
+            F.lit(0).cast("bigint").alias("run_weeks"),
+            F.lit(0).cast("bigint").alias("run_purchases"),
+            F.col("last_ts").alias("last_purchase"),
+        )
+    firsts = weekly.groupBy("customer_id").agg(F.min("week").alias("_first")).where(F.col("_first") <= F.lit(last_week))
+    grid = firsts.select(
+        "customer_id",
+        F.explode(F.sequence("_first", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week"),
+    )
+    series = grid.join(weekly, ["customer_id", "week"], "left").fillna(0, subset=["purchases"])
+    order = Window.partitionBy("customer_id").orderBy("week")
+    active = (F.col("purchases") > 0).cast("int")
+    # Consecutive active weeks ending at each week: weeks since the last inactive one.
+    inactive_marker = F.when(F.col("purchases") == 0, F.col("_i"))
+    series = series.withColumn("_i", F.row_number().over(order)).withColumn(
+        "_last_gap", F.max(inactive_marker).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    series = series.withColumn("_run", F.col("_i") - F.coalesce(F.col("_last_gap"), F.lit(0))).withColumn(
+        "_active", active
+    )
+    prev_run = F.lag("_run").over(order)
+    flagged = series.withColumn("_prev_run", prev_run).where(
+        (F.col("purchases") == 0) & (F.col("_prev_run") >= steady_weeks)
+    )
+    first_flag = flagged.groupBy("customer_id").agg(
+        F.min_by(F.struct("week", "_prev_run", "_i"), "week").alias("_f")
+    )
+    run = series.join(first_flag, "customer_id").where(
+        (F.col("_i") < F.col("_f._i")) & (F.col("_i") >= F.col("_f._i") - F.col("_f._prev_run"))
+    )
+    return run.groupBy("customer_id").agg(
+        F.first(F.col("_f.week")).alias("churn_week"),
+        F.first(F.col("_f._prev_run")).cast("bigint").alias("run_weeks"),
+        F.sum("purchases").cast("bigint").alias("run_purchases"),
+        F.max("last_ts").alias("last_purchase"),
+    )

@@ -609,3 +609,36 @@ SELECT day, rank, salesperson_id, sales_count AS total_sales, total_revenue FROM
   ) WHERE rn = 1
 ) WHERE rank <= 10
 """
+
+CUSTOMER_CHURN_SIGNAL = f"""
+WITH weekly AS (
+  SELECT customer_id, CAST(date_trunc('week', record_ts) AS DATE) AS week, count(*) AS purchases,
+         max(record_ts) AS last_ts
+  FROM ({_ACCEPTED}) GROUP BY 1, 2
+), last_complete AS (
+  SELECT CAST(max(week) - INTERVAL 7 DAY AS DATE) AS last_week FROM weekly
+), grid AS (
+  SELECT f.customer_id, CAST(g.week AS DATE) AS week
+  FROM (SELECT customer_id, min(week) AS first_week FROM weekly GROUP BY 1) f, last_complete l,
+       LATERAL generate_series(f.first_week, l.last_week, INTERVAL 7 DAY) AS g(week)
+  WHERE f.first_week <= l.last_week
+), series AS (
+  SELECT g.customer_id, g.week, coalesce(w.purchases, 0) AS purchases, w.last_ts,
+         row_number() OVER (PARTITION BY g.customer_id ORDER BY g.week) AS i
+  FROM grid g LEFT JOIN weekly w USING (customer_id, week)
+), runs AS (
+  SELECT *, i - coalesce(max(CASE WHEN purchases = 0 THEN i END) OVER (PARTITION BY customer_id ORDER BY week
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run
+  FROM series
+), flags AS (
+  SELECT customer_id, week, i, lag(run) OVER (PARTITION BY customer_id ORDER BY week) AS prev_run, purchases
+  FROM runs
+), firsts AS (
+  SELECT customer_id, arg_min(week, week) AS churn_week, arg_min(prev_run, week) AS run_weeks, arg_min(i, week) AS ci
+  FROM flags WHERE purchases = 0 AND prev_run >= 2 GROUP BY 1
+)
+SELECT f.customer_id, f.churn_week, CAST(f.run_weeks AS BIGINT) AS run_weeks,
+       CAST(sum(r.purchases) AS BIGINT) AS run_purchases, max(r.last_ts) AS last_purchase
+FROM firsts f JOIN runs r ON r.customer_id = f.customer_id AND r.i < f.ci AND r.i >= f.ci - f.run_weeks
+GROUP BY 1, 2, 3
+"""

@@ -245,6 +245,11 @@ def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.customer_purchases(SalesData(spark, data_dir).accepted())
 
 
+def customer_churn_signal(spark: SparkSession, data_dir: str, steady_weeks: int = 2) -> DataFrame:
+    """Customers whose weekly accepted purchases stopped after at least two steady weeks."""
+    return rp.churn_signals(SalesData(spark, data_dir).accepted(), steady_weeks)
+
+
 def sales_by_region_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.region_segment_cube(SalesData(spark, data_dir).accepted())
 
