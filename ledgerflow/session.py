@@ -26,11 +26,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it. It must be
-    set by the cluster (or by the caller in tests); a machine-local default
-    would not survive the loss of an executor.
+    Jobs that cut lineage or keep streaming state write below it. The
+    cluster should name a folder every executor can reach. Only when the
+    session names none is a folder under the SQL warehouse directory (the
+    shared table storage of a configured cluster) registered instead.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
