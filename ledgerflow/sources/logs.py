@@ -3,7 +3,8 @@
 A keyed log is ``partition int, offset bigint, key string, value string,
 record_ts timestamp``. Appends assign each key to a partition by hash and
 continue that partition's offsets, so arrival order stays (record_ts,
-partition, offset). Every write lands in a ``batch=<name>`` folder through a
+partition, offset). The end offsets are kept in a small hidden side table,
+so an append never scans the log itself. Every write lands in a ``batch=<name>`` folder through a
 staging folder and a rename; a batch that already exists is never written
 again, which makes retried writes idempotent.
 """
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 LOG_PARTITIONS = 6
 
+# Hidden side folder of a log: per batch, the greatest offset of each partition.
+ENDS = "_ends"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -50,6 +54,19 @@ def write_once(df: DataFrame, base_dir: str, batch_name: str) -> bool:
     return True
 
 
+def batch_names(spark: SparkSession, base_dir: str) -> list[str]:
+    """Names of the ``batch=<name>`` folders directly under ``base_dir`` (file-system listing)."""
+    if not path_exists(spark, base_dir):
+        return []
+    fs, p = _fs(spark, base_dir)
+    names = []
+    for status in fs.listStatus(p):
+        leaf = status.getPath().getName()
+        if status.isDirectory() and leaf.startswith("batch="):
+            names.append(leaf[len("batch="):])
+    return names
+
+
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All records of a log folder written by :func:`append_once` (or any Parquet log)."""
     return spark.read.parquet(log_dir).select("partition", "offset", "key", "value", "record_ts")
@@ -69,8 +86,18 @@ def append_once(
     are numbered by ``order_cols`` (columns of ``keyed``) within their partition.
     """
     final = f"{log_dir}/batch={batch_name}"
+    ends_dir = f"{log_dir}/{ENDS}"
     if not path_exists(spark, final):
-        if path_exists(spark, log_dir):
+        if path_exists(spark, ends_dir):
+            # Small side table: the end offsets each earlier batch left behind,
+            # plus those of any landed batch whose entry a failed job never wrote.
+            known = spark.read.parquet(ends_dir).select("partition", "end_offset")
+            missing = sorted(set(batch_names(spark, log_dir)) - set(batch_names(spark, ends_dir)))
+            for name in missing:
+                part = spark.read.parquet(f"{log_dir}/batch={name}")
+                known = known.unionByName(part.groupBy("partition").agg(F.max("offset").alias("end_offset")))
+            ends = known.groupBy("partition").agg(F.max("end_offset").alias("_end"))
+        elif path_exists(spark, log_dir):
             ends = read_log(spark, log_dir).groupBy("partition").agg(F.max("offset").alias("_end"))
         else:
             ends = spark.createDataFrame([], "partition int, _end bigint")
@@ -89,7 +116,11 @@ def append_once(
             )
         )
         write_once(records, log_dir, batch_name)
-    return spark.read.parquet(final)
+    landed = spark.read.parquet(final)
+    if not path_exists(spark, f"{ends_dir}/batch={batch_name}"):
+        # Written after the batch lands; a retry that finds the batch re-derives it from the landed copy.
+        write_once(landed.groupBy("partition").agg(F.max("offset").alias("end_offset")), ends_dir, batch_name)
+    return landed
 
 
 def kafka_log_stream(

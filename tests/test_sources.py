@@ -65,6 +65,20 @@ def test_poll_retry_after_lost_acknowledgement(spark):
     assert logs.read_log(spark, log_dir).count() == 30
 
 
+def test_offsets_continue_after_a_batch_whose_end_entry_was_lost(spark):
+    root = tempfile.mkdtemp(prefix="ledgerflow-ends-")
+    log_dir = f"{root}/log"
+    keyed = ob.keyed_products(ob.as_products(products(spark, 40, 0)))
+    logs.append_once(spark, keyed.limit(20), log_dir, "a")
+    # Made-up failure: a batch landed without its end-offset entry.
+    logs.write_once(
+        logs.read_log(spark, log_dir).withColumn("offset", F.col("offset") + 1000).drop("record_ts").withColumn(
+            "record_ts", F.current_timestamp()), log_dir, "b")
+    logs.append_once(spark, keyed, log_dir, "c")
+    log = logs.read_log(spark, log_dir)
+    assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
+
+
 def test_one_pass_drain_equals_repeated_polls(spark):
     root = tempfile.mkdtemp(prefix="ledgerflow-drain-")
     outbox = products(spark, 250)
