@@ -203,7 +203,7 @@ def poll_once(
     """
     project, encode = (as_products, keyed_products) if id_col == "product_id" else (as_sales, keyed_sales)
     acknowledged = spark.read.parquet(ack_dir) if logs.path_exists(spark, ack_dir) else None
-    done = acknowledged.select("batch").distinct().count() if acknowledged is not None else 0
+    done = len(logs.batch_names(spark, ack_dir))
     batch_name = f"{done:08d}"
     keyed = encode(project(next_poll(outbox, id_col, batch_size, acknowledged)))
     if not logs.path_exists(spark, f"{log_dir}/batch={batch_name}") and keyed.isEmpty():
@@ -230,7 +230,7 @@ def drain_to_log(
     keyed = encode(project(numbered)).join(
         numbered.select(F.col(id_col).alias("key"), "poll_number", F.col("created_at").alias("_created")), "key"
     )
-    done = acknowledged.select("batch").distinct().count() if acknowledged is not None else 0
+    done = len(logs.batch_names(spark, ack_dir))
     batch_name = f"{done:08d}"
     if logs.path_exists(spark, f"{log_dir}/batch={batch_name}") or not keyed.isEmpty():
         landed = logs.append_once(
