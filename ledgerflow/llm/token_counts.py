@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import cache, load, tokenizer_file
+from ledgerflow.llm.tokens import cache, load, piece_lengths, tokenizer_file
 
 #: Characters in a chunk of a huge text, and in the overlap of two chunks at first.
 CHUNK, OVERLAP = 40_000, 400
@@ -53,18 +53,14 @@ def _count_chunks(path: str, text: str, chunk: int, overlap: int) -> int:
     return total + len(ends) - passed
 
 
-def _length(encoding) -> int:
-    return len(encoding.ids)
-
-
 def counted(texts: list[str], path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]:
     """Tokens of each text. Texts within a chunk are summed over pieces between stable boundaries."""
-    known = cache(path, _length)
+    pieces_of = cache(path, piece_lengths)
     out: list[int] = []
     for i in range(0, len(texts), 500):
         split = [_STABLE.split(t) if len(t) <= chunk else None for t in texts[i : i + 500]]
-        known.learn([p for pieces in split if pieces for p in pieces])
-        out += [sum(map(known.__getitem__, pieces)) if pieces else _count_chunks(path, t, chunk, overlap) for pieces, t in zip(split, texts[i : i + 500], strict=True)]
+        pieces_of.learn([pieces for pieces in split if pieces])
+        out += [sum(map(pieces_of.known.__getitem__, pieces)) if pieces else _count_chunks(path, t, chunk, overlap) for pieces, t in zip(split, texts[i : i + 500], strict=True)]
     return out
 
 

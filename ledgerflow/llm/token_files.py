@@ -16,30 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tokens import cache, tokenizer_file
+from ledgerflow.llm.tokens import cache, tokenizer_file, word_ids
 
 #: Bytes of text behind each output file, about.
 TEXT_PER_FILE = 64 << 20
 _SCHEMA = "doc_id long, shard int, place long, n_tokens long, ids array<int>"
 
 
-def _packed(encoding) -> bytes:
-    return np.array(encoding.ids, "<i4").tobytes()
-
-
 def encoded(texts: list[str], path: str, end_id: int) -> list[bytes]:
     """Each text's ids as little-endian 32-bit integers, ``end_id`` last.
 
     For tokenizers that drop white space: a blank or line end always parts two
     tokens, so words are encoded once and joined.
     """
-    known = cache(path, _packed)
+    ids_of = cache(path, word_ids)
     end = np.array([end_id], "<i4").tobytes()
     out: list[bytes] = []
     for i in range(0, len(texts), 500):
         split = [t.replace("\n", " ").split(" ") for t in texts[i : i + 500]]
-        known.learn([w for words in split for w in words])
-        out += [b"".join(map(known.__getitem__, words)) + end for words in split]
+        ids_of.learn(split)
+        out += [b"".join(map(ids_of.known.__getitem__, words)) + end for words in split]
     return out
 
 

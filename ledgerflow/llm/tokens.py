@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces that a Python process keeps encoded; beyond that it starts afresh.
@@ -23,21 +24,60 @@ def load(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-class PieceCache(dict):
-    """Encodes unseen pieces in one call and remembers what ``of`` makes of them."""
+def piece_lengths(path: str, pieces: list[str]) -> list[int]:
+    """Tokens of each piece, encoded by itself."""
+    return [len(e.ids) for e in load(path).encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def __init__(self, path: str, of) -> None:
-        self.path, self.of = path, of
 
-    def learn(self, pieces: list[str]) -> None:
-        if len(self) > KEPT_PIECES:
-            self.clear()
-        new = list({p for p in pieces if p not in self})
+def word_ids(path: str, words: list[str]) -> list[bytes]:
+    """Ids of each word as little-endian 32-bit integers, for tokenizers that drop white space and case.
+
+    Plain ASCII words go straight to the model, without the comma or full stop
+    that may follow and is a token of its own. Other words are encoded as short
+    texts, and each token belongs to the word that it starts in.
+    """
+    tokenizer = load(path)
+    out: list[bytes | None] = [None] * len(words)
+    known: dict[str, bytes] = {}
+    tokenize = tokenizer.model.tokenize
+
+    def plain(word: str) -> bytes:
+        if word not in known:
+            known[word] = np.array([t.id for t in tokenize(word)], "<i4").tobytes()
+        return known[word]
+
+    for i, w in enumerate(words):
+        core = w[:-1] if w[-1:] in (",", ".") else w
+        if core.isascii() and core.isalpha():
+            out[i] = plain(core.lower()) + (plain(w[-1]) if core is not w else b"")
+    rest = [i for i, x in enumerate(out) if x is None]
+    for k in range(0, len(rest), 200):
+        part = rest[k : k + 200]
+        encoding = tokenizer.encode(" ".join(words[i] for i in part), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(words[i]) + 1 for i in part])
+        tokens = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
+        ends = (4 * np.searchsorted(tokens, starts)).tolist()
+        packed = np.array(encoding.ids, "<i4").tobytes()
+        for i, a, b in zip(part, ends, ends[1:], strict=False):
+            out[i] = packed[a:b]
+    return out
+
+
+class PieceCache:
+    """Has unseen pieces encoded together and remembers the results in ``known``."""
+
+    def __init__(self, path: str, encode) -> None:
+        self.path, self.encode, self.known = path, encode, {}
+
+    def learn(self, texts: list[list[str]]) -> None:
+        if len(self.known) > KEPT_PIECES:
+            self.known.clear()
+        new = list(set().union(*texts).difference(self.known))
         for i in range(0, len(new), 50_000):
             part = new[i : i + 50_000]
-            self.update(zip(part, map(self.of, load(self.path).encode_batch_fast(part, add_special_tokens=False)), strict=True))
+            self.known.update(zip(part, self.encode(self.path, part), strict=True))
 
 
 @lru_cache(8)
-def cache(path: str, of) -> PieceCache:
-    return PieceCache(path, of)
+def cache(path: str, encode) -> PieceCache:
+    return PieceCache(path, encode)
