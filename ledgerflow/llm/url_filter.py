@@ -19,8 +19,8 @@ from ledgerflow.llm.storage import land, lower_ascii
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: Characters that a prediction looks at, its own included; weight of the shorter context; characters that a model reckons with.
 ORDER, SMOOTHING, ALPHABET = 5, 4.0, 100.0
-#: One accepted url in so many is held out; share of those that may be blocked.
-HELD_OUT, FALSE_BLOCKS = 10, 0.01
+#: One host name in so many is held out, so that the models are tested on names that they don't know; share of its accepted urls that may be blocked.
+HELD_OUT, FALSE_BLOCKS = 5, 0.01
 
 
 def split_url(url: str = "url"):
@@ -82,16 +82,16 @@ def judge_urls(pages: DataFrame, url: str = "url", keep: tuple[str, ...] = ("pag
     names, folders = max(h.count(".") + 1 for h, _, _ in rules), max(p.strip("/").count("/") + 1 for _, p, _ in rules)
     below = F.regexp_replace("host", rf"(^|\.)[^.]*(\.[^.]*){{0,{names - 1}}}$", "")
     behind = F.regexp_replace(F.regexp_replace(F.coalesce("_url", F.lit("")), r"(?s)^.*?://[^/?#]*", ""), rf"^(/[^/?#]*){{0,{folders}}}", "")
-    judged = found.withColumn("best", F.array_max(F.array_compact(F.array(*fits)))).withColumn("rest", F.concat(below, F.lit("|"), behind))
-    judged = land(judged.select(*keep, "host", "path", F.col("best.rule").alias("rule"), "best.by_rule", "rest"), "split-urls")
-    held_out = (F.pmod(F.xxhash64("rest"), F.lit(HELD_OUT)) == 0) & (F.col("by_rule") == "allow")
+    judged = found.withColumn("best", F.array_max(F.array_compact(F.array(*fits)))).withColumn("name", below).withColumn("rest", F.concat("name", F.lit("|"), behind))
+    judged = land(judged.select(*keep, "host", "path", F.col("best.rule").alias("rule"), "best.by_rule", "name", "rest"), "split-urls")
+    held_out = F.pmod(F.xxhash64("name"), F.lit(HELD_OUT)) == 0
     labelled = judged.where(F.col("by_rule").isNotNull())
     model = land(character_model(labelled.where(~held_out).select("rest", (F.col("by_rule") == "block").alias("blocked"))), "url-model")
     asked = judged.where(F.col("by_rule").isNull() | held_out).select("rest").distinct()
     windows = _windows(asked, "rest")
     scores = land(windows.join(window_scores(windows, model), "window").groupBy("rest").agg(F.avg("score").alias("score")), "url-scores")
     both = model.where(F.col("gram") == "\x00").select("allow", "block").first()
-    limit = labelled.where(held_out).join(scores, "rest").agg(F.percentile_approx("score", 1 - FALSE_BLOCKS)).first()[0] if both and both["allow"] and both["block"] else None
+    limit = labelled.where(held_out & (F.col("by_rule") == "allow")).join(scores, "rest").agg(F.percentile_approx("score", 1 - FALSE_BLOCKS)).first()[0] if both and both["allow"] and both["block"] else None
     blocked = F.lit(False) if limit is None else F.coalesce(F.col("score") > max(limit, 0.0), F.lit(False))
     verdict = F.coalesce("by_rule", F.when(blocked, "block").otherwise("allow"))
     return judged.join(scores, "rest", "left").select(*keep, "host", "path", "rule", verdict.alias("verdict"), F.when(F.col("by_rule").isNull(), F.col("score")).alias("score"))
