@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces that a Python process keeps encoded; beyond that it starts afresh.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
