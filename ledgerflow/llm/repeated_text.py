@@ -168,7 +168,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", width: int = WIDTH, gram
     """
     texts = docs.select(text_key(text).alias("key"), F.col(text).cast("binary").alias("text")).where(F.octet_length(text) >= width)
     runs = land(texts.mapInArrow(_stretch_rows(width, gram), "key binary, first long, last long, anchor long, bytes long").withColumn("id", F.monotonically_increasing_id()), "stretches")
-    distinct = runs.groupBy("bytes").agg(F.count("*").alias("n"), F.min("anchor").alias("anchor"), F.min("id").alias("id"))
+    distinct = land(runs.groupBy("bytes").agg(F.count("*").alias("n"), F.min("anchor").alias("anchor"), F.min("id").alias("id")), "distinct-stretches")
     groups = distinct.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
     wanted = runs.join(distinct.join(groups, "anchor").select("id"), "id").select("key", F.struct("anchor", "bytes", "first", (F.col("last") + width).alias("stop")).alias("x"))
     wanted = wanted.groupBy("key").agg(F.collect_list("x").alias("wanted"))
