@@ -81,6 +81,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", doc
     plan = all_sources.withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / per_shard))).join(quotas.withColumnRenamed("source", "_q"), F.col("source").eqNullSafe(F.col("_q")))
     plan = plan.select(F.coalesce("source", F.lit("")).alias("_s"), F.col("source").isNull().alias("_null"), "source_size", "target", "_shards", "_quota")
     placed = rows.join(plan, ["_s", "_null"]).withColumn("_shard", F.pmod(F.xxhash64("_order"), F.col("_shards")))
+    placed = placed.repartition("_s", "_null", "_shard")  # else a large source's shards would stay together after the join
     shards = placed.groupBy("_s", "_null", "_quota", "_shard").agg(F.sum("size").alias("_shard_size"))
     dealt = apportion(shards, ["_s", "_null", "_quota"], "_shard", "_shard_size", "_quota").withColumnRenamed("quota", "_own").drop("_quota")
     inside = W.partitionBy("_s", "_null", "_shard")
