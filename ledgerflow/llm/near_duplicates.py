@@ -190,29 +190,33 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE, largest_bucke
     return plain.unionByName(finer).repartition("key").sortWithinPartitions("key").mapInArrow(_linked(distance), "u long, v long")
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = SHINGLE, distance: int = DISTANCE, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Group documents whose fingerprints are linked within ``distance`` bits, over any number of steps.
-
-    Returns, for each row: ``doc_id``, the ``keep`` columns, ``fingerprint``
-    (16 hexadecimal digits) and ``component_id``, the smallest id in its group.
-    A document without a partner is its own group. Null texts count as empty;
-    texts without words have fingerprint zero and are linked like others. Null
-    ids count only if a group has no other. Empty tables give no rows.
-    """
+def _grouped(docs: DataFrame, text: str, doc_id: str, keep: tuple[str, ...], shingle: int, distance: int) -> DataFrame:
+    """``doc_id``, ``keep``, ``fingerprint``, ``root`` (one fingerprint for the whole group) and ``component_id``."""
     prints = land(fingerprints(docs.withColumn("doc_id", F.col(doc_id)), text, ("doc_id", *keep), shingle), "fingerprints")
     distinct = land(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct-fingerprints")
-    roots = components(link_fingerprints(distinct.select("fingerprint")))
+    roots = components(link_fingerprints(distinct.select("fingerprint"), distance))
     placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    member = placed.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(member, "fingerprint").select("doc_id", *keep, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    return prints.join(placed.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """Group documents whose fingerprints are linked within ``distance`` bits, over any number of steps.
+
+    Returns, for each row: ``doc_id``, ``fingerprint`` (16 hexadecimal digits)
+    and ``component_id``, the smallest id in its group. A document without a
+    partner is its own group. Null texts count as empty; texts without words
+    have fingerprint zero and are linked like others. Null ids count only if a
+    group has no other. Empty tables give no rows.
+    """
+    return _grouped(docs, text, doc_id, (), shingle, distance).select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **how) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One document of each near-duplicate group, with its columns: that of the smallest id, then of the smallest text key. Equal rows count as one."""
     keyed = docs.withColumn("_key", text_key(text)).withColumn("_id", F.col(doc_id))
-    groups = near_duplicates(keyed, text, "_id", keep=("_key",), **how)
-    first = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(F.min(F.struct(F.col("doc_id").isNull().alias("null"), "doc_id", "_key")).alias("x"))
+    groups = _grouped(keyed, text, "_id", ("_key",), shingle, distance)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("null"), "doc_id", "_key")).alias("x"))
     chosen = first.select(F.col("x.doc_id").alias("_first"), F.col("x._key").alias("_first_key"))
     stays = (F.col("_key") == F.col("_first_key")) & F.col("_id").eqNullSafe(F.col("_first"))
     return keyed.join(chosen, stays, "left_semi").dropDuplicates(["_key", "_id"]).select(*docs.columns)

@@ -69,7 +69,7 @@ def judge_urls(pages: DataFrame, url: str = "url", keep: tuple[str, ...] = ("pag
     Returns the ``keep`` columns, ``host``, ``path``, ``rule`` (the longest
     that fits, else null), ``verdict`` (``allow`` or ``block``) and ``score``,
     the models' mean log ratio where they were asked. A null url, or one
-    without ``://``, has an empty host and path. If the rules don't give urls
+    without ``://``, has an empty host and path, and is allowed. If the rules don't give urls
     of both kinds, there is nothing to learn and the rest is allowed. Repeated
     rows are judged each; an empty table gives no rows.
     """
@@ -82,12 +82,12 @@ def judge_urls(pages: DataFrame, url: str = "url", keep: tuple[str, ...] = ("pag
     names, folders = max(h.count(".") + 1 for h, _, _ in rules), max(p.strip("/").count("/") + 1 for _, p, _ in rules)
     below = F.regexp_replace("host", rf"(^|\.)[^.]*(\.[^.]*){{0,{names - 1}}}$", "")
     behind = F.regexp_replace(F.regexp_replace(F.coalesce("_url", F.lit("")), r"(?s)^.*?://[^/?#]*", ""), rf"^(/[^/?#]*){{0,{folders}}}", "")
-    judged = found.withColumn("best", F.array_max(F.array_compact(F.array(*fits)))).withColumn("name", below).withColumn("rest", F.concat("name", F.lit("|"), behind))
+    judged = found.withColumn("best", F.array_max(F.array_compact(F.array(*fits)))).withColumn("name", below).withColumn("rest", F.when(F.col("host") != "", F.concat("name", F.lit("|"), behind)))
     judged = land(judged.select(*keep, "host", "path", F.col("best.rule").alias("rule"), "best.by_rule", "name", "rest"), "split-urls")
     held_out = F.pmod(F.xxhash64("name"), F.lit(HELD_OUT)) == 0
     labelled = judged.where(F.col("by_rule").isNotNull())
     model = land(character_model(labelled.where(~held_out).select("rest", (F.col("by_rule") == "block").alias("blocked"))), "url-model")
-    asked = judged.where(F.col("by_rule").isNull() | held_out).select("rest").distinct()
+    asked = judged.where("rest IS NOT NULL").where(F.col("by_rule").isNull() | held_out).select("rest").distinct()
     windows = _windows(asked, "rest")
     scores = land(windows.join(window_scores(windows, model), "window").groupBy("rest").agg(F.avg("score").alias("score")), "url-scores")
     both = model.where(F.col("gram") == "\x00").select("allow", "block").first()
