@@ -2,12 +2,7 @@
 
 from ledgerflow.functions.codec import (
     RecordSpec,
-    decode_fields,
-    decode_json_object,
     encode_json_object,
-    json_array_of_objects,
-    json_object_fields,
-    timestamp_from_text,
 )
 from ledgerflow.functions.money import average_order_value
 from ledgerflow.functions.text import equals_ignore_case
@@ -15,11 +10,6 @@ from ledgerflow.functions.text import equals_ignore_case
 __all__ = [
     "RecordSpec",
     "average_order_value",
-    "decode_fields",
-    "decode_json_object",
     "encode_json_object",
     "equals_ignore_case",
-    "json_array_of_objects",
-    "json_object_fields",
-    "timestamp_from_text",
 ]

@@ -31,8 +31,6 @@ TIMESTAMP = "timestamp"
 
 MONEY_TYPE = "decimal(19,4)"
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 
 @dataclass(frozen=True)
@@ -51,62 +49,25 @@ class RecordSpec:
         return [c for _, c, _ in self.fields]
 
 
-# SQL form of :func:`json_object_fields`; ``{}`` is the text column.
-JSON_OBJECT_FIELDS_SQL = "try_variant_get(try_parse_json({}), '$', 'map<string,string>')"
+def whole_json_sql(text: str, kind: str) -> str:
+    """``text`` as the SQL type ``kind``, or null unless it is one JSON value with nothing behind it.
+
+    The parser stops after the first value. Followed by a marker in an array,
+    the value must leave exactly two elements, the second being the marker.
+    """
+    parsed = f"""try_parse_json(concat('[', {text}, ',"~end~"]'))"""
+    alone = "size(try_variant_get(v, '$', 'array<variant>')) = 2 AND try_variant_get(v, '$[1]', 'string') = '~end~'"
+    return f"transform(array({parsed}), v -> CASE WHEN {alone} THEN try_variant_get(v, '$[0]', '{kind}') END)[0]"
 
 
-def json_object_fields(text: Column) -> Column:
+def json_object_fields_sql(text: str) -> str:
     """``map<string,string>`` of a JSON object's fields, or null if ``text`` is not one object."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,string>")
+    return whole_json_sql(text, "map<string,string>")
 
 
-def json_array_of_objects(text: Column) -> Column:
+def json_array_of_objects_sql(text: str) -> str:
     """``array<map<string,string>>`` of a JSON array of objects, or null for anything else."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<map<string,string>>")
-
-
-def timestamp_from_text(raw: Column) -> Column:
-    """ISO-8601 text or epoch seconds (any fraction) to a timestamp truncated to microseconds."""
-    seconds = raw.try_cast("decimal(38,9)")
-    micros = F.floor(seconds * F.lit(1000000)).try_cast("bigint")
-    return F.when(raw.rlike(_NUMBER_TEXT), F.timestamp_micros(micros)).otherwise(raw.try_cast("timestamp"))
-
-
-def _typed(raw: Column, kind: str) -> Column:
-    if kind == STRING:
-        return raw
-    if kind == INT:
-        return F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast("int"))
-    if kind == MONEY:
-        return raw.try_cast(MONEY_TYPE)
-    if kind == TIMESTAMP:
-        return timestamp_from_text(raw)
-    raise ValueError(f"unknown field kind {kind!r}")
-
-
-_SPARK_TYPE = {STRING: "string", INT: "int", MONEY: MONEY_TYPE, TIMESTAMP: "timestamp"}
-
-
-def decode_fields(fields: Column, spec: RecordSpec) -> Column:
-    """Typed struct of ``spec``'s columns plus ``ok`` (strictly valid) from a field map.
-
-    ``fields`` is the map produced by :func:`json_object_fields`; a null map
-    (not an object) gives ``ok = false`` and null fields.
-    """
-    allowed = F.array(*[F.lit(n) for n in spec.json_names])
-    checks = [fields.isNotNull(), F.size(F.array_except(F.map_keys(fields), allowed)) == 0]
-    typed = []
-    for json_name, col_name, kind in spec.fields:
-        raw = fields.getItem(json_name)
-        value = _typed(raw, kind)
-        typed.append(value.cast(_SPARK_TYPE[kind]).alias(col_name))
-        checks.append(raw.isNull() | value.isNotNull())
-        if json_name in spec.required:
-            checks.append(raw.isNotNull())
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return F.struct(*typed, F.coalesce(ok, F.lit(False)).alias("ok"))
+    return whole_json_sql(text, "array<map<string,string>>")
 
 
 # The decoders below are written as SQL expression text and turned into one
@@ -116,6 +77,8 @@ def decode_fields(fields: Column, spec: RecordSpec) -> Column:
 _SQL_TYPE = {STRING: "STRING", INT: "INT", MONEY: "DECIMAL(19,4)", TIMESTAMP: "TIMESTAMP"}
 _SQL_NUMBER = "'^-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?$'"
 _SQL_INTEGER = "'^-?[0-9]+$'"
+# Date and time of day, seconds optional, with an offset, Z or none. Spark's own cast also takes a bare time, as today's.
+_SQL_ISO = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[-+][0-9]{2}:?[0-9]{2})?$'"
 
 
 def _typed_sql(raw: str, kind: str) -> str:
@@ -127,7 +90,8 @@ def _typed_sql(raw: str, kind: str) -> str:
         return f"try_cast({raw} AS DECIMAL(19,4))"
     if kind == TIMESTAMP:
         micros = f"try_cast(floor(try_cast({raw} AS DECIMAL(38,9)) * 1000000) AS BIGINT)"
-        return f"CASE WHEN {raw} RLIKE {_SQL_NUMBER} THEN timestamp_micros({micros}) ELSE try_cast({raw} AS TIMESTAMP) END"
+        text = f"regexp_replace({raw}, '^(.{{16}})(Z|[-+].*)?$', '$1:00$2')"
+        return f"CASE WHEN {raw} RLIKE {_SQL_NUMBER} THEN timestamp_micros({micros}) WHEN {raw} RLIKE {_SQL_ISO} THEN try_cast({text} AS TIMESTAMP) END"
     raise ValueError(f"unknown field kind {kind!r}")
 
 
@@ -179,11 +143,6 @@ def validity(spec: RecordSpec) -> Column:
     return F.expr(validity_sql(spec))
 
 
-def decode_json_object(text: Column, spec: RecordSpec) -> Column:
-    """Strictly decode one JSON object text; see :func:`decode_fields`."""
-    return decode_fields(json_object_fields(text), spec)
-
-
 def encode_json_object(pairs: list[tuple[str, Column]]) -> Column:
     """JSON object text with the given (wire name, value) pairs; nulls are written, not omitted.
 

@@ -26,6 +26,8 @@ from ledgerflow.frames import quoted
 
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 DEFAULT_SALTS = 32
+# Text is taken to be at most so many times as large as its files.
+MAX_COMPRESSION = 50
 
 
 def plan_size_bytes(df: DataFrame) -> int:
@@ -37,12 +39,14 @@ def broadcast_allowed(raw_log: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX
     """Whether a dimension log is small enough to broadcast its versions.
 
     The raw log bounds its versions: there is at most one version per record
-    and a decoded version is smaller than its JSON text. For a file scan
-    Spark's estimate is the sum of the file sizes, known without a job; a
-    source Spark cannot size reports an enormous estimate and is not
-    broadcast.
+    and a decoded version is smaller than its JSON text. Files are compressed,
+    so their size only rules a log out. Unless they are tiny, the text itself
+    is then summed up. A source that Spark cannot size is not broadcast.
     """
-    return 0 < max_bytes and plan_size_bytes(raw_log) <= max_bytes
+    files = plan_size_bytes(raw_log)
+    if not 0 < max_bytes or files > max_bytes:
+        return False
+    return files * MAX_COMPRESSION <= max_bytes or (raw_log.agg(F.sum(F.octet_length("value"))).first()[0] or 0) <= max_bytes
 
 
 def hot_keys_from_sample(sample: DataFrame, key: str, fraction: float, min_rows: int) -> DataFrame:
@@ -99,7 +103,8 @@ def as_of_lookup(
             facts.join(hot, facts[fact_key] == hot["_hk"], "left")
             .withColumn(
                 "_salt",
-                F.when(F.col("_hk").isNotNull(), F.pmod(F.xxhash64("partition", "offset"), F.lit(salts))).otherwise(0),
+                # Null keys match nothing, so they may go anywhere.
+                F.when(F.col("_hk").isNotNull() | F.col(fact_key).isNull(), F.pmod(F.xxhash64("partition", "offset"), F.lit(salts))).otherwise(0),
             )
             .drop("_hk")
         )

@@ -96,15 +96,7 @@ def enrich_as_of(
     (record_ts, partition, offset) at or before its own record_ts; later
     versions never revise it.
     """
-    s = sales.withColumnRenamed("data_source", "sale_data_source")
-    s = as_of_lookup(
-        s,
-        "product_id",
-        with_validity(product_versions, sliced=not plan.broadcast_products),
-        PRODUCT_ATTRS,
-        "product_matched",
-        broadcast=plan.broadcast_products,
-    )
+    s = with_products(sales.withColumnRenamed("data_source", "sale_data_source"), product_versions, plan)
     s = as_of_lookup(
         s,
         "salesperson_id",
@@ -268,6 +260,18 @@ def unmatched_keys(enriched: DataFrame) -> DataFrame:
     )
 
 
+def with_products(sales: DataFrame, product_versions: DataFrame, plan: JoinPlan) -> DataFrame:
+    """Sales with the attributes of the product version current at their arrival."""
+    return as_of_lookup(
+        sales,
+        "product_id",
+        with_validity(product_versions, sliced=not plan.broadcast_products),
+        PRODUCT_ATTRS,
+        "product_matched",
+        broadcast=plan.broadcast_products,
+    )
+
+
 def price_mismatches(enriched: DataFrame) -> DataFrame:
     """Sales whose unit price differs from the catalogue price visible at their arrival."""
     return enriched.where(

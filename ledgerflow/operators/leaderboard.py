@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.days import utc_day
 from ledgerflow.functions.text import equals_ignore_case
 
 SEARCH_DEPTH = 1000
@@ -151,7 +152,7 @@ def daily_salesperson_boards(salesperson_windows: DataFrame, limit: int = 10) ->
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
-    by_day = salesperson_windows.withColumn("day", F.to_date("window_start"))
+    by_day = salesperson_windows.withColumn("day", utc_day("window_start"))
     peaks = peak_windows(by_day, ["day", "salesperson_id"], "sales_count", ["total_revenue"])
     order = Window.partitionBy("day").orderBy(F.desc("sales_count"), F.desc("total_revenue"), F.asc("salesperson_id"))
     ranked = peaks.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= limit)

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.days import utc_day
 from ledgerflow.functions.money import TOTAL_TYPE
 
 CHANNELS = ["WEB", "STORE", "PHONE", "PARTNER"]
@@ -141,7 +142,7 @@ def daily_region_revenue(dimension_windows: DataFrame) -> DataFrame:
     """Accepted revenue per region and UTC day, summed from 5-minute region windows."""
     return (
         dimension_windows.where(F.col("dimension") == "region")
-        .groupBy(F.col("key").alias("customer_region"), F.to_date("window_start").alias("day"))
+        .groupBy(F.col("key").alias("customer_region"), utc_day("window_start").alias("day"))
         .agg(F.sum("total_revenue").cast(TOTAL_TYPE).alias("revenue"))
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.frames import quoted, select_columns, select_sql
-from ledgerflow.functions.codec import JSON_OBJECT_FIELDS_SQL, RecordSpec, typed_struct_sql, validity_sql
+from ledgerflow.functions.codec import RecordSpec, json_object_fields_sql, typed_struct_sql, validity_sql
 from ledgerflow.records import SALE
 
 LOG_COLUMNS = ["partition", "offset", "key", "value", "record_ts"]
@@ -32,7 +32,7 @@ def with_decoded(log: DataFrame, spec: RecordSpec) -> DataFrame:
     # Each value is parsed once into a field map. The typed columns then come
     # out of a one-row generator: a later filter on them cannot be pushed
     # beneath it, which would otherwise inline the parse into every predicate.
-    parsed = select_sql(log, LOG_COLUMNS, f"{JSON_OBJECT_FIELDS_SQL.format('value')} AS _fields")
+    parsed = select_sql(log, LOG_COLUMNS, f"{json_object_fields_sql('value')} AS _fields")
     generated = select_sql(parsed, LOG_COLUMNS, f"inline(array({typed_struct_sql('_fields', spec)}))")
     return select_sql(
         generated,
@@ -73,7 +73,7 @@ def validation_summary(logs: dict[str, tuple[DataFrame, RecordSpec]]) -> DataFra
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return (
+    counts = (
         union.groupBy("log")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -90,6 +90,8 @@ def validation_summary(logs: dict[str, tuple[DataFrame, RecordSpec]]) -> DataFra
             "distinct_keys",
         )
     )
+    names = union.sparkSession.createDataFrame([(name,) for name in logs], "log string")
+    return names.join(counts, "log", "left").fillna(0)  # an empty log has its row too
 
 
 def duplicate_sales(sales: DataFrame) -> DataFrame:

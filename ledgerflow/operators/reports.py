@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.days import utc_day
 from ledgerflow.functions.codec import encode_json_object
 from ledgerflow.functions.money import TOTAL_TYPE
 from ledgerflow.operators.records import arrival_order
@@ -145,7 +146,7 @@ def churn_signals(accepted: DataFrame, steady_weeks: int = 2) -> DataFrame:
     the length of that run, its purchases, and the last purchase before it.
     The grid per customer is bounded by the number of weeks in the log.
     """
-    weekly = accepted.groupBy("customer_id", F.to_date(F.date_trunc("week", "record_ts")).alias("week")).agg(
+    weekly = accepted.groupBy("customer_id", F.trunc(utc_day("record_ts"), "week").alias("week")).agg(
         F.count(F.lit(1)).alias("purchases"), F.max("record_ts").alias("last_ts")
     )
     # One value: the last complete week, the one before the week of the last arrival.

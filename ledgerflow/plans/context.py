@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.days import utc_day
 from ledgerflow import tables
 from ledgerflow.frames import select_columns
 from ledgerflow.operators import dimensions as dims
@@ -89,13 +90,13 @@ class SalesData:
 
     # Enrichment
 
-    def _fits(self, dimension: str) -> bool:
+    def fits(self, dimension: str) -> bool:
         return broadcast_allowed(self.dimension_log(dimension), self.broadcast_max_bytes)
 
     @cached_property
     def join_plan(self) -> JoinPlan:
         """Broadcast each dimension only within the size bound; salt hot customers otherwise."""
-        customers_fit = self._fits("customer")
+        customers_fit = self.fits("customer")
         hot = None
         if not customers_fit:
             sample = with_decoded(self.sale_log.sample(fraction=self.hot_key_sample, seed=17), SALE)
@@ -104,8 +105,8 @@ class SalesData:
             )
         return JoinPlan(
             broadcast_customers=customers_fit,
-            broadcast_products=self._fits("product"),
-            broadcast_salespeople=self._fits("salesperson"),
+            broadcast_products=self.fits("product"),
+            broadcast_salespeople=self.fits("salesperson"),
             hot_customers=hot,
         )
 
@@ -160,4 +161,4 @@ def write_enriched(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """
     data = SalesData(spark, data_dir)
     rows = data._enrich(data.sales_with_clock(), keep=LATENESS_COLUMNS)
-    rows.withColumn("day", F.to_date("record_ts")).write.mode("errorifexists").partitionBy("day").parquet(out_dir)
+    rows.withColumn("day", utc_day("record_ts")).write.mode("errorifexists").partitionBy("day").parquet(out_dir)

@@ -80,7 +80,9 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_mismatch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.price_mismatches(SalesData(spark, data_dir).enriched_full())
+    """Sales whose price differs from the catalogue's at their arrival; only products are looked up."""
+    d = SalesData(spark, data_dir)
+    return en.price_mismatches(en.with_products(d.sales(), d.versions("product"), en.JoinPlan(broadcast_products=d.fits("product"))))
 
 
 def sales_without_location(spark: SparkSession, data_dir: str) -> DataFrame:

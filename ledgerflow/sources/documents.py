@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import RecordSpec, encode_json_object, fields_ok_sql, json_array_of_objects, typed_columns
+from ledgerflow.functions.codec import RecordSpec, encode_json_object, fields_ok_sql, json_array_of_objects_sql, typed_columns
 from ledgerflow.records import CUSTOMER_FILE, FILE_SYSTEM, SALESPERSON, SALESPERSON_POLL, WEB_SERVICE
 from ledgerflow.sources import logs
 
@@ -23,8 +23,7 @@ CUSTOMER_FILE_GLOB = "[cC][uU][sS][tT][oO][mM][eE][rR]*.[jJ][sS][oO][nN]"
 
 def parsed_documents(docs: DataFrame, text_col: str, spec: RecordSpec) -> DataFrame:
     """Adds ``_elements`` (array of field maps or null) and ``valid`` to each document row."""
-    body = F.regexp_replace(F.col(text_col), "^\ufeff", "")
-    with_elements = docs.withColumn("_elements", json_array_of_objects(body))
+    with_elements = docs.withColumn("_elements", F.expr(json_array_of_objects_sql(f"regexp_replace({text_col}, '^\ufeff', '')")))
     # A one-row generator keeps later filters on ``valid`` from being
     # pushed beneath it, where they would re-parse the document per use.
     valid = F.expr(f"coalesce(forall(_elements, m -> {fields_ok_sql('m', spec)}), false)")

@@ -11,6 +11,7 @@ answer differently when asked twice.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 
@@ -41,11 +42,15 @@ class _RosterReader(DataSourceReader):
         polled_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
             with urllib.request.urlopen(partition.url, timeout=self.timeout) as resp:
-                body = resp.read().decode("utf-8")
                 status = getattr(resp, "status", None) or 200
+                try:
+                    raw = resp.read()
+                except http.client.IncompleteRead as cut:  # lands as it came, and is no valid roster
+                    raw = cut.partial
+                body = raw.decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             status, body = err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except (OSError, http.client.HTTPException):
             status, body = None, None
         yield (partition.url, polled_at, status, body)
 

@@ -27,11 +27,13 @@ def upsert_by_key(
     order_col: str,
     buckets: int = DEFAULT_BUCKETS,
     deleted_col: str | None = None,
+    tie_cols: tuple[str, ...] = (),
 ) -> None:
     """Append ``updates`` to the table at ``table_dir``; see :func:`read_current` for the merge.
 
     A row with ``deleted_col`` true deletes its key. Rows written later win
-    ties on ``order_col``. Retrying an upsert appends identical rows, which
+    ties on ``order_col``. Among rows of one write the greatest ``tie_cols``
+    (texts or whole numbers, not stored themselves) win. Retrying an upsert appends identical rows, which
     the merge collapses.
     """
     rows = updates if deleted_col is not None else updates.withColumn("_deleted", F.lit(False))
@@ -39,6 +41,8 @@ def upsert_by_key(
     (
         rows.withColumnRenamed(flag, "_deleted")
         .withColumn("_written_at", F.current_timestamp())
+        .withColumn("_tie", F.concat_ws("\n", *[F.lpad(F.col(c), 20, "0") if dict(rows.dtypes)[c] in ("int", "bigint") else F.col(c) for c in tie_cols]))
+        .drop(*tie_cols)
         .withColumn("bucket", bucket_of(key, buckets))
         .write.mode("append")
         .partitionBy("bucket")
@@ -49,8 +53,8 @@ def upsert_by_key(
 def read_current(spark: SparkSession, table_dir: str, key: str, order_col: str) -> DataFrame:
     """The newest row per key of an upserted table, without deleted keys."""
     rows = spark.read.parquet(table_dir)
-    values = [c for c in rows.columns if c not in (key, "bucket", "_deleted", "_written_at")]
-    newest = F.max_by(F.struct(*values, "_deleted"), F.struct(order_col, "_written_at"))
+    values = [c for c in rows.columns if c not in (key, "bucket", "_deleted", "_written_at", "_tie")]
+    newest = F.max_by(F.struct(*values, "_deleted"), F.struct(order_col, "_written_at", "_tie"))
     return (
         rows.groupBy("bucket", key)
         .agg(newest.alias("_v"))

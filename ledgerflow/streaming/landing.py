@@ -60,9 +60,9 @@ def ingest_batch(
         if not landed.isEmpty():
             updates = records.select(
                 "customer_id", "name", "email", "segment", "region", "created_at", "data_source",
-                F.col("modified_at").alias("updated_at"), F.lit(False).alias("is_deleted"),
+                F.col("modified_at").alias("updated_at"), F.lit(False).alias("is_deleted"), "file_name", "position",
             ).where(F.col("customer_id").isNotNull())
-            upsert_by_key(updates, table_dir, "customer_id", "updated_at", deleted_col="is_deleted")
+            upsert_by_key(updates, table_dir, "customer_id", "updated_at", deleted_col="is_deleted", tie_cols=("file_name", "position"))
     finally:
         files.unpersist()
 

@@ -30,14 +30,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+# Largest log, in bytes of its files, that is dealt anew to use all cores.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Round-robin a small scan that yields fewer partitions than the cluster has cores.
 
     A log stored as a few large row groups would otherwise decode on a few
-    cores. At scale a scan has far more splits than cores and is returned
-    unchanged, so no shuffle is added there.
+    cores. A larger log is never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
