@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import dimensions as dims
 from ledgerflow.plans.context import SalesData
 from ledgerflow.records import CUSTOMER
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import documents as docs
 from ledgerflow.sources import outbox as ob
+from ledgerflow.sources.logs import path_exists
 
 
 def backlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,16 +20,30 @@ def backlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ob.backlog_counts({"products": d.table("product_outbox"), "sales": d.table("sale_outbox")})
 
 
-def publish_pending_products(spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE) -> DataFrame:
-    """The records one product poll publishes (no acknowledgements made yet)."""
+def _publish_poll(spark: SparkSession, outbox: DataFrame, id_col: str, batch_size: int, out_dir: str | None) -> DataFrame:
+    """Publish and acknowledge one poll below ``out_dir`` (a new folder by default); returns the rows that it takes."""
+    folder = out_dir or f"{checkpoint_root(spark)}/poll-{uuid4().hex}"
+    earlier = f"{folder}/acknowledged"
+    acknowledged = spark.read.parquet(earlier) if path_exists(spark, earlier) else None
+    taken = ob.next_poll(outbox, id_col, batch_size, acknowledged)
+    ob.poll_once(spark, outbox, id_col, f"{folder}/log", earlier, batch_size)
+    return taken
+
+
+def publish_pending_products(
+    spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the oldest pending products to a keyed log, acknowledge them, and return them."""
     outbox = SalesData(spark, data_dir).table("product_outbox")
-    return ob.as_products(ob.next_poll(outbox, "product_id", batch_size))
+    return ob.as_products(_publish_poll(spark, outbox, "product_id", batch_size, out_dir))
 
 
-def publish_pending_sales(spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE) -> DataFrame:
-    """The records one sales poll publishes (no acknowledgements made yet)."""
+def publish_pending_sales(
+    spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the oldest pending sales to a keyed log, acknowledge them, and return them."""
     outbox = SalesData(spark, data_dir).table("sale_outbox")
-    return ob.as_sales(ob.next_poll(outbox, "sale_id", batch_size))
+    return ob.as_sales(_publish_poll(spark, outbox, "sale_id", batch_size, out_dir))
 
 
 def drain_product_backlog(spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE) -> DataFrame:

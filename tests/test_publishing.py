@@ -17,6 +17,7 @@ from ledgerflow.sources import logs
 from ledgerflow.streaming import enrichment as es
 from ledgerflow.streaming.landing import start_landing_ingest
 from ledgerflow.streaming.staging import stage_segments
+from ledgerflow.plans.ingest import publish_pending_sales
 from ledgerflow.sources.tables_io import read_current
 from tests.conftest import data_root
 
@@ -92,3 +93,13 @@ def test_exported_log_holds_every_accepted_sale_once(spark, tmp_path):
     publish_enriched(spark, accepted, str(tmp_path / "enriched_log"), "00000000")
     log = logs.read_log(spark, str(tmp_path / "enriched_log"))
     assert log.count() == out.count() == accepted.count()
+
+
+def test_pending_sales_are_published_and_acknowledged_once(spark, scratch_dir):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = os.path.join(scratch_dir, "two-polls")
+    polls = [{r.sale_id for r in publish_pending_sales(spark, data_dir, 20, folder).collect()} for _ in range(2)]
+    assert [len(p) for p in polls] == [20, 20] and not polls[0] & polls[1]
+    published = [r.key for r in spark.read.parquet(f"{folder}/log").select("key").collect()]
+    acknowledged = [r.sale_id for r in spark.read.parquet(f"{folder}/acknowledged").collect()]
+    assert sorted(published) == sorted(acknowledged) == sorted(polls[0] | polls[1])
