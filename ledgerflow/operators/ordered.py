@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import land
+
 
 def running_max_before(
     df: DataFrame,
@@ -86,21 +88,26 @@ def running_sums(
     return out.drop("_slice", "_p_n", *[f"_p_{o}" for o in sums])
 
 
-def global_row_number(df: DataFrame, order_cols: list[str], slice_expr: Column, out_col: str) -> DataFrame:
-    """Adds ``out_col`` = 1-based position of each row in the total order ``order_cols``.
+def position_in_order(df: DataFrame, order_cols: list[str], out_col: str, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``out_col`` = 1-based position of each row in the order ``order_cols``, within its group if any.
 
-    Unlike ``row_number()`` over an unpartitioned window, only the per-slice
-    counts (one row per slice) meet in a single task.
+    The rows are sorted into range partitions and written once, each with its
+    place. Only one row per partition and group is summed up, so neither a
+    large group nor many rows of one time are sorted by a single task.
+    Group columns must not be null.
     """
-    sliced = df.withColumn("_slice", slice_expr)
-    counts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("_slice").orderBy(*order_cols)
+    keys = [*group_cols, *order_cols]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The upper bits of the id are the partition, the lower 33 the place in it.
+    landed = land(ordered.withColumn("_place", F.monotonically_increasing_id()), "ordered")
+    landed = landed.withColumn("_part", F.shiftright("_place", 33))
+    parts = landed.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1
     return (
-        sliced.join(offsets, "_slice", "left")
-        .withColumn(out_col, (F.col("_base") + F.row_number().over(within)).cast("bigint"))
-        .drop("_slice", "_base")
+        landed.join(parts.select(*group_cols, "_part", shift.alias("_shift")), [*group_cols, "_part"])
+        .withColumn(out_col, F.col("_place") + F.col("_shift"))
+        .drop("_place", "_part", "_shift")
     )
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import dimensions as dims
 from ledgerflow.plans.context import SalesData
 from ledgerflow.records import CUSTOMER
-from ledgerflow.session import checkpoint_root
+from ledgerflow.session import fresh_folder
 from ledgerflow.sources import documents as docs
 from ledgerflow.sources import outbox as ob
 from ledgerflow.sources.logs import path_exists
@@ -22,7 +20,7 @@ def backlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_poll(spark: SparkSession, outbox: DataFrame, id_col: str, batch_size: int, out_dir: str | None) -> DataFrame:
     """Publish and acknowledge one poll below ``out_dir`` (a new folder by default); returns the rows that it takes."""
-    folder = out_dir or f"{checkpoint_root(spark)}/poll-{uuid4().hex}"
+    folder = out_dir or fresh_folder(spark, "poll")
     earlier = f"{folder}/acknowledged"
     acknowledged = spark.read.parquet(earlier) if path_exists(spark, earlier) else None
     taken = ob.next_poll(outbox, id_col, batch_size, acknowledged)
@@ -46,14 +44,20 @@ def publish_pending_sales(
     return ob.as_sales(_publish_poll(spark, outbox, "sale_id", batch_size, out_dir))
 
 
-def drain_product_backlog(spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE) -> DataFrame:
-    outbox = SalesData(spark, data_dir).table("product_outbox")
-    return ob.drain_report(outbox, "product_id", "product", batch_size)
+def drain_product_backlog(
+    spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE, out_dir: str | None = None
+) -> DataFrame:
+    """Publish and acknowledge every pending product below ``out_dir`` (a new folder by default); one row per poll."""
+    outbox, folder = SalesData(spark, data_dir).table("product_outbox"), out_dir or fresh_folder(spark, "product-drain")
+    return ob.drain_to_log(spark, outbox, "product_id", f"{folder}/log", f"{folder}/acknowledged", batch_size)
 
 
-def drain_sale_backlog(spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE) -> DataFrame:
-    outbox = SalesData(spark, data_dir).table("sale_outbox")
-    return ob.drain_report(outbox, "sale_id", "sale", batch_size)
+def drain_sale_backlog(
+    spark: SparkSession, data_dir: str, batch_size: int = ob.BATCH_SIZE, out_dir: str | None = None
+) -> DataFrame:
+    """Publish and acknowledge every pending sale below ``out_dir`` (a new folder by default); one row per poll."""
+    outbox, folder = SalesData(spark, data_dir).table("sale_outbox"), out_dir or fresh_folder(spark, "sale-drain")
+    return ob.drain_to_log(spark, outbox, "sale_id", f"{folder}/log", f"{folder}/acknowledged", batch_size)
 
 
 def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:

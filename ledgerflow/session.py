@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC business time, adaptive execution with
 # skew-join splitting (hot customer keys), and partial results when a JSON
@@ -37,3 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared checkpoint folder that nothing uses yet."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid4().hex}"
+
+
+def land(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once and read it back, so that no later step repeats what led to it."""
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.ordered import position_in_order
+
 LOG_PARTITIONS = 6
 
 # Hidden side folder of a log: per batch, the greatest offset of each partition.
@@ -33,7 +35,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_once(df: DataFrame, base_dir: str, batch_name: str) -> bool:
+def write_once(df: DataFrame, base_dir: str, batch_name: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as ``base_dir/batch=<batch_name>`` unless it exists; True when written.
 
     The data is written to a fresh staging folder first and renamed into
@@ -45,7 +47,7 @@ def write_once(df: DataFrame, base_dir: str, batch_name: str) -> bool:
     if path_exists(spark, final):
         return False
     staging = f"{base_dir}/_staging/batch={batch_name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, final)
     fs.mkdirs(dst.getParent())
@@ -102,9 +104,7 @@ def append_once(
         else:
             ends = spark.createDataFrame([], "partition int, _end bigint")
         part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-        numbered = keyed.withColumn("partition", part).withColumn(
-            "_n", F.row_number().over(Window.partitionBy("partition").orderBy(*order_cols))
-        )
+        numbered = position_in_order(keyed.withColumn("partition", part), list(order_cols), "_n", ("partition",))
         records = (
             numbered.join(F.broadcast(ends), "partition", "left")
             .select(

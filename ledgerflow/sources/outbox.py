@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import encode_json_object
-from ledgerflow.operators.ordered import global_row_number, second_slice
+from ledgerflow.operators.ordered import position_in_order
 from ledgerflow.records import DATABASE, PRODUCT, SALE
 from ledgerflow.sources import logs
 
@@ -95,26 +95,20 @@ def numbered_polls(
 
     Repeated polls of ``batch_size`` oldest rows partition the pending rows
     by position in (created_at, id) order, so the whole drain is computed in
-    one pass: position by a sliced global row number, poll = position // size.
+    one pass: poll = position // size.
     """
     rows = pending(outbox, id_col, acknowledged)
-    numbered = global_row_number(rows, ["created_at", id_col], second_slice("created_at"), "_pos")
+    numbered = position_in_order(rows, ["created_at", id_col], "_pos")
     poll = (F.floor((F.col("_pos") - 1) / F.lit(batch_size)) + 1).cast("bigint")
     return numbered.withColumn("poll_number", poll).drop("_pos")
 
 
-def drain_report(
-    outbox: DataFrame,
-    id_col: str,
-    prefix: str,
-    batch_size: int = BATCH_SIZE,
-    acknowledged: DataFrame | None = None,
-) -> DataFrame:
-    """One row per non-empty poll of a full drain: size, first and last id, time range."""
+def drain_report(numbered: DataFrame, id_col: str) -> DataFrame:
+    """One row per poll of :func:`numbered_polls`: size, first and last id, time range."""
+    prefix = id_col.removesuffix("_id")
     order = F.struct("created_at", id_col)
     return (
-        numbered_polls(outbox, id_col, batch_size, acknowledged)
-        .groupBy("poll_number")
+        numbered.groupBy("poll_number")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.min_by(id_col, order).alias(f"first_{prefix}_id"),
@@ -227,9 +221,8 @@ def drain_to_log(
     project, encode = (as_products, keyed_products) if id_col == "product_id" else (as_sales, keyed_sales)
     acknowledged = spark.read.parquet(ack_dir) if logs.path_exists(spark, ack_dir) else None
     numbered = numbered_polls(outbox, id_col, batch_size, acknowledged)
-    keyed = encode(project(numbered)).join(
-        numbered.select(F.col(id_col).alias("key"), "poll_number", F.col("created_at").alias("_created")), "key"
-    )
+    order = numbered.select(F.col(id_col).alias("key"), "poll_number", F.col("created_at").alias("_created"))
+    keyed = encode(project(numbered)).join(order, "key")
     done = len(logs.batch_names(spark, ack_dir))
     batch_name = f"{done:08d}"
     if logs.path_exists(spark, f"{log_dir}/batch={batch_name}") or not keyed.isEmpty():
@@ -237,4 +230,4 @@ def drain_to_log(
             spark, keyed, log_dir, batch_name, order_cols=("poll_number", "_created", "key")
         )
         logs.write_once(landed.select(F.col("key").alias(id_col)), ack_dir, batch_name)
-    return drain_report(outbox, id_col, id_col.removesuffix("_id"), batch_size, acknowledged)
+    return drain_report(numbered, id_col)

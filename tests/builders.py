@@ -11,6 +11,11 @@ import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.windows import with_partition_clock
+
 LOG_SCHEMA = "partition int, offset bigint, key string, value string, record_ts timestamp"
 T0 = datetime(2024, 1, 1)
 
@@ -78,3 +83,23 @@ class DataFolder:
 
 def money(x) -> Decimal:
     return Decimal(str(x)).quantize(Decimal("0.0001"))
+
+
+def stage_segments(log: DataFrame, dest: str, segments: int) -> list[str]:
+    """Write ``log`` in order of arrival under ``dest/segment=<i>`` one segment after another; returns the folders."""
+    if segments < 1:
+        raise ValueError("segments must be positive")
+    lo, hi = log.agg(F.min("record_ts"), F.max("record_ts")).first()
+    if lo is None:
+        return []
+    span = max((hi - lo).total_seconds(), 1e-6)
+    clocked = with_partition_clock(log).withColumn("_t", F.greatest("clock_ts", "record_ts"))
+    elapsed = F.unix_micros("_t") - F.unix_micros(F.lit(lo))
+    seg = F.least(F.floor(elapsed / F.lit(span * 1e6) * F.lit(segments)), F.lit(segments - 1)).cast("int")
+    tagged = clocked.withColumn("_segment", seg).drop("_t", "clock_ts")
+    folders = []
+    for i in range(segments):
+        folder = f"{dest}/segment={i:05d}"
+        tagged.where(F.col("_segment") == i).drop("_segment").coalesce(1).write.mode("errorifexists").parquet(folder)
+        folders.append(folder)
+    return folders

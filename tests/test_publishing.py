@@ -16,7 +16,7 @@ from ledgerflow.sources import documents as docs
 from ledgerflow.sources import logs
 from ledgerflow.streaming import enrichment as es
 from ledgerflow.streaming.landing import start_landing_ingest
-from ledgerflow.streaming.staging import stage_segments
+from tests.builders import stage_segments
 from ledgerflow.plans.ingest import publish_pending_sales
 from ledgerflow.sources.tables_io import read_current
 from tests.conftest import data_root

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ordered import global_row_number, offset_slice, running_max_before, running_sums, second_slice
+from ledgerflow.operators.ordered import offset_slice, position_in_order, running_max_before, running_sums, second_slice
 from ledgerflow.operators.windows import with_partition_clock
 from ledgerflow.plans.context import SalesData
 from tests.conftest import data_root, normalized
@@ -49,12 +49,14 @@ def test_sliced_running_sums_equal_a_plain_window(spark):
     assert normalized(got.collect()) == normalized(plain.collect())
 
 
-def test_sliced_global_row_number_equals_row_number(spark):
-    outbox = spark.read.parquet(os.path.join(data_root(), "sf0.01", "sale_outbox.parquet"))
-    plain = outbox.select("sale_id", F.row_number().over(Window.orderBy("created_at", "sale_id")).alias("pos"))
-    for width in (1, 3600):
-        sliced = global_row_number(outbox, ["created_at", "sale_id"], F.floor(F.unix_seconds("created_at") / width), "pos")
-        assert normalized(sliced.select("sale_id", "pos").collect()) == normalized(plain.collect())
+def test_positions_equal_row_number(spark):
+    outbox = spark.read.parquet(os.path.join(data_root(), "sf0.01", "sale_outbox.parquet")).select("sale_id", "channel", "created_at").fillna("none")
+    one_time = outbox.withColumn("created_at", F.lit("2026-03-01").cast("timestamp"))
+    for rows in (outbox, one_time):
+        for groups in ((), ("channel",)):
+            plain = rows.select("sale_id", F.row_number().over(Window.partitionBy(*groups).orderBy("created_at", "sale_id")).cast("bigint").alias("pos"))
+            placed = position_in_order(rows, ["created_at", "sale_id"], "pos", groups)
+            assert normalized(placed.select("sale_id", "pos").collect()) == normalized(plain.collect())
 
 
 def test_stored_enriched_table_gives_the_same_reports(spark, tmp_path):

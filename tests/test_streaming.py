@@ -27,7 +27,7 @@ def test_live_channel_totals_equal_batch_channel_rows(spark):
 def test_enrichment_stream_routes_every_decoded_sale_once(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     from ledgerflow import tables
-    from ledgerflow.streaming.staging import stage_segments
+    from tests.builders import stage_segments
 
     staged = str(tmp_path / "log")
     stage_segments(tables.read_table(spark, folder, "sale_log"), staged, 3)
