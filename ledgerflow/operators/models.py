@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.days import utc_day
 from ledgerflow.functions.money import TOTAL_TYPE
+from ledgerflow.session import land
 
 CHANNELS = ["WEB", "STORE", "PHONE", "PARTNER"]
 NUMERIC_FEATURES = [
@@ -147,19 +148,17 @@ def daily_region_revenue(dimension_windows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_day(daily: DataFrame, history_days: int = 28) -> DataFrame:
-    """Least-squares linear trend per region over its last ``history_days`` days, one day ahead.
+def forecast_next_day(daily: DataFrame) -> DataFrame:
+    """Least-squares linear trend of each region's whole history, one day past the last day of any region.
 
-    Days without sales inside a region's range count as zero revenue.
+    From a region's first sale on, days without sales count as zero revenue.
     ``regr_slope`` and ``regr_intercept`` are mergeable aggregates, so the
     fit is a single grouped aggregate.
     """
-    last = daily.groupBy("customer_region").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    calendar = last.select(
-        "customer_region",
-        "_last",
-        F.explode(F.sequence(F.greatest("_first", F.date_sub("_last", history_days - 1)), "_last")).alias("day"),
-    )
+    daily = land(daily, "region-days")
+    firsts = daily.groupBy("customer_region").agg(F.min("day").alias("_first"))
+    spans = firsts.withColumn("_last", daily.agg(F.max("day")).scalar())
+    calendar = spans.select("customer_region", "_last", F.explode(F.sequence("_first", "_last")).alias("day"))
     filled = calendar.join(daily, ["customer_region", "day"], "left").withColumn(
         "y", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
     )

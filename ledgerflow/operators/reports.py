@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.days import utc_day
 from ledgerflow.functions.codec import encode_json_object
 from ledgerflow.functions.money import TOTAL_TYPE
+from ledgerflow.operators.leaderboard import ranked_top
+from ledgerflow.operators.ordered import position_in_order
 from ledgerflow.operators.records import arrival_order
+from ledgerflow.session import land
 from ledgerflow.sources.logs import append_once
 
 
-def _ranked(df: DataFrame, order_cols: list, limit: int) -> DataFrame:
-    if limit < 0:
-        raise ValueError("limit must not be negative")
-    top = df.orderBy(*order_cols).limit(limit)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order_cols)).cast("bigint"))
-
-
 def top_customers(accepted: DataFrame, limit: int = 10) -> DataFrame:
     """Customers by accepted revenue, then sales, then id; name from the customer's last sale."""
     per_customer = accepted.groupBy("customer_id").agg(
@@ -28,7 +22,7 @@ def top_customers(accepted: DataFrame, limit: int = 10) -> DataFrame:
         F.sum("total_amount").cast(TOTAL_TYPE).alias("total_revenue"),
         F.max_by("customer_name", arrival_order()).alias("customer_name"),
     )
-    ranked = _ranked(per_customer, [F.desc("total_revenue"), F.desc("total_sales"), F.asc("customer_id")], limit)
+    ranked = ranked_top(per_customer, [F.desc("total_revenue"), F.desc("total_sales"), F.asc("customer_id")], limit)
     return ranked.select("rank", "customer_id", "customer_name", "total_sales", "total_revenue")
 
 
@@ -39,7 +33,7 @@ def top_products(accepted: DataFrame, limit: int = 10) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("total_amount").cast(TOTAL_TYPE).alias("total_revenue"),
     )
-    ranked = _ranked(per_product, [F.desc("total_sales"), F.desc("total_revenue"), F.asc("product_id")], limit)
+    ranked = ranked_top(per_product, [F.desc("total_sales"), F.desc("total_revenue"), F.asc("product_id")], limit)
     return ranked.select("rank", "product_id", "total_sales", "total_quantity", "total_revenue")
 
 
@@ -135,60 +129,111 @@ def publish_enriched(spark: SparkSession, accepted: DataFrame, log_dir: str, bat
     return append_once(spark, encoded, log_dir, batch_name, order_cols=("_p", "_o"))
 
 
+def purchase_runs(accepted: DataFrame, time_col: str) -> DataFrame:
+    """One row per customer and unbroken run of weeks (from Monday, UTC) with purchases."""
+    week = F.trunc(utc_day(time_col), "week").alias("week")
+    weekly = accepted.groupBy("customer_id", week).agg(
+        F.count(F.lit(1)).alias("purchases"), F.min(time_col).alias("first_ts"), F.max(time_col).alias("last_ts")
+    )
+    # Weeks in a row lie as many weeks behind this date as they have predecessors.
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("week"))
+    return (
+        weekly.withColumn("_run", F.date_sub("week", number * 7))
+        .groupBy("customer_id", "_run")
+        .agg(
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_week"),
+            F.count(F.lit(1)).alias("run_weeks"),
+            F.sum("purchases").alias("run_purchases"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+        .drop("_run")
+    )
+
+
 def churn_signals(accepted: DataFrame, steady_weeks: int = 2) -> DataFrame:
     """Customers whose weekly accepted purchases fell to zero after a steady run.
 
-    Weeks start on Monday (UTC, by arrival). The week holding the log's last
-    arrival is still open and is not judged. Each customer's weeks run from
-    their first purchase week to the last complete week; the first week with no
-    purchase that follows at least ``steady_weeks`` consecutive weeks with
-    purchases is the churn week. One row per flagged customer: churn_week,
-    the length of that run, its purchases, and the last purchase before it.
-    The grid per customer is bounded by the number of weeks in the log.
+    Weeks go by arrival. The week holding the log's last arrival is still open
+    and is not judged. The churn week is the first complete week without a
+    purchase that follows at least ``steady_weeks`` weeks in a row with
+    purchases. One row per flagged customer: churn_week, the length of that
+    run, its purchases, and the last purchase before it.
     """
-    weekly = accepted.groupBy("customer_id", F.trunc(utc_day("record_ts"), "week").alias("week")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.max("record_ts").alias("last_ts")
+    runs = land(purchase_runs(accepted, "record_ts"), "purchase-runs")
+    open_week = runs.agg(F.max("last_week")).scalar()
+    churned = runs.withColumn("churn_week", F.date_add("last_week", 7)).where(
+        (F.col("run_weeks") >= steady_weeks) & (F.col("churn_week") < open_week)
     )
-    # One value: the last complete week, the one before the week of the last arrival.
-    open_week = weekly.agg(F.max("week")).first()[0]
-    last_week = None if open_week is None else open_week - dt.timedelta(days=7)
-    if last_week is None:  # no accepted sales: an empty result with the same columns
-        return weekly.select(
-            "customer_id",
-            F.col("week").alias("churn_week"),
-            F.lit(0).cast("bigint").alias("run_weeks"),
-            F.lit(0).cast("bigint").alias("run_purchases"),
-            F.col("last_ts").alias("last_purchase"),
-        )
-    firsts = weekly.groupBy("customer_id").agg(F.min("week").alias("_first")).where(F.col("_first") <= F.lit(last_week))
-    grid = firsts.select(
+    columns = ["churn_week", "run_weeks", "run_purchases", F.col("last_ts").alias("last_purchase")]
+    return churned.groupBy("customer_id").agg(F.min_by(F.struct(*columns), "churn_week").alias("_f")).select("customer_id", "_f.*")
+
+
+def reactivations(accepted: DataFrame, steady_weeks: int = 2) -> DataFrame:
+    """Each return of a customer after a churn week, with the last purchase before and the first after it.
+
+    Weeks go by ``sale_date``. A churn week follows at least ``steady_weeks``
+    weeks in a row with purchases and has none itself.
+    """
+    following = Window.partitionBy("customer_id").orderBy("last_week")
+    runs = purchase_runs(accepted, "sale_date").withColumn("_next", F.lead(F.struct("first_week", "first_ts")).over(following))
+    return runs.where((F.col("run_weeks") >= steady_weeks) & F.col("_next").isNotNull()).select(
         "customer_id",
-        F.explode(F.sequence("_first", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))).alias("week"),
-    )
-    series = grid.join(weekly, ["customer_id", "week"], "left").fillna(0, subset=["purchases"])
-    order = Window.partitionBy("customer_id").orderBy("week")
-    active = (F.col("purchases") > 0).cast("int")
-    # Consecutive active weeks ending at each week: weeks since the last inactive one.
-    inactive_marker = F.when(F.col("purchases") == 0, F.col("_i"))
-    series = series.withColumn("_i", F.row_number().over(order)).withColumn(
-        "_last_gap", F.max(inactive_marker).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    series = series.withColumn("_run", F.col("_i") - F.coalesce(F.col("_last_gap"), F.lit(0))).withColumn(
-        "_active", active
-    )
-    prev_run = F.lag("_run").over(order)
-    flagged = series.withColumn("_prev_run", prev_run).where(
-        (F.col("purchases") == 0) & (F.col("_prev_run") >= steady_weeks)
-    )
-    first_flag = flagged.groupBy("customer_id").agg(
-        F.min_by(F.struct("week", "_prev_run", "_i"), "week").alias("_f")
-    )
-    run = series.join(first_flag, "customer_id").where(
-        (F.col("_i") < F.col("_f._i")) & (F.col("_i") >= F.col("_f._i") - F.col("_f._prev_run"))
-    )
-    return run.groupBy("customer_id").agg(
-        F.first(F.col("_f.week")).alias("churn_week"),
-        F.first(F.col("_f._prev_run")).cast("bigint").alias("run_weeks"),
-        F.sum("purchases").cast("bigint").alias("run_purchases"),
-        F.max("last_ts").alias("last_purchase"),
+        F.date_add("last_week", 7).alias("churn_week"),
+        F.col("last_ts").alias("last_purchase"),
+        F.col("_next.first_ts").alias("reactivated_at"),
+        (F.datediff("_next.first_week", "last_week") / 7 - 1).cast("bigint").alias("weeks_away"),
     )
+
+
+def rfm_scores(purchases: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for recency, frequency and revenue of each row of :func:`customer_purchases`.
+
+    A score is 1 plus the fifths of all customers whose value is smaller, so
+    equal values score alike. It follows from four bounds per measure: the
+    values at the ends of the first four fifths, in order of size. Only these
+    twelve values reach the driver.
+    """
+    customers = land(purchases.select("customer_id", "last_purchase", "sales_count", "total_revenue"), "purchases")
+    measures = {"recency": F.unix_micros("last_purchase"), "frequency": F.col("sales_count"), "monetary": F.col("total_revenue")}
+    pairs = [F.struct(F.lit(m).alias("measure"), v.cast("decimal(29,4)").alias("value")) for m, v in measures.items()]
+    values = customers.select("customer_id", F.inline(F.array(*pairs)))
+    n = customers.count()
+    ends = [-(-k * n // 5) for k in range(1, 5)]
+    placed = position_in_order(values, ["value", "customer_id"], "place", ("measure",))
+    bounds = {(r.measure, r.place): r.value for r in placed.where(F.col("place").isin(ends)).collect()}
+    scores = []
+    for m, v in measures.items():
+        score = F.lit(1)
+        for end in ends if n else []:
+            score = score + (v.cast("decimal(29,4)") > F.lit(bounds[m, end])).cast("int")
+        scores.append(score.alias(f"{m}_score"))
+    return customers.select("*", *scores)
+
+
+# Output logs of the window totals: the record key and the fields of each record.
+WINDOW_LOGS = {
+    "sales-aggregation": (
+        "key",
+        {"key": "key", "totalSales": "total_sales", "totalRevenue": "total_revenue", "totalQuantity": "total_quantity",
+         "averageOrderValue": "average_order_value", "dimension": "dimension"},
+    ),
+    "city-aggregation": (
+        "concat_ws('|', city, country)",
+        {"city": "city", "country": "country", "salesCount": "sales_count", "totalRevenue": "total_revenue",
+         "totalQuantity": "total_quantity"},
+    ),
+    "salesperson-aggregation": (
+        "salesperson_id",
+        {"salespersonId": "salesperson_id", "salespersonName": "salesperson_name", "city": "city", "country": "country",
+         "salesCount": "sales_count", "totalRevenue": "total_revenue", "totalQuantity": "total_quantity"},
+    ),
+}
+
+
+def encode_window_totals(totals: DataFrame, log: str) -> DataFrame:
+    """Window totals as keyed JSON records of one of the :data:`WINDOW_LOGS`."""
+    key, fields = WINDOW_LOGS[log]
+    value = encode_json_object([(name, F.col(column)) for name, column in fields.items()])
+    return totals.select(F.lit(log).alias("log"), F.expr(key).alias("key"), "window_start", "window_end", value.alias("value"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import TOTAL_TYPE, average_order_value
 from ledgerflow.operators.ordered import offset_slice, running_max_before, running_sums, second_slice
 from ledgerflow.operators.records import arrival_order
+from ledgerflow.session import land
 
 WINDOW = "5 minutes"
 OFFSET_SLICE = 65_536
@@ -191,7 +192,9 @@ def channel_update_replay(sales: DataFrame, duration: str = WINDOW) -> DataFrame
     Ordered by (record_ts, partition, offset); computed in one-second slices
     so a burst inside one window is not sorted by a single task.
     """
-    s = with_window(sales.where(F.col("channel").isNotNull()), "record_ts", duration)
+    slim = sales.where(F.col("channel").isNotNull()).select("partition", "offset", "record_ts", "channel", "total_amount", "quantity")
+    # Both passes of the running sums read the landed rows, so the sales are enriched once.
+    s = with_window(land(slim, "counted-sales"), "record_ts", duration)
     out = running_sums(
         s,
         ["channel", "window_start"],

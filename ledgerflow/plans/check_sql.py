@@ -642,3 +642,27 @@ SELECT f.customer_id, f.churn_week, CAST(f.run_weeks AS BIGINT) AS run_weeks,
 FROM firsts f JOIN runs r ON r.customer_id = f.customer_id AND r.i < f.ci AND r.i >= f.ci - f.run_weeks
 GROUP BY 1, 2, 3
 """
+
+CUSTOMER_REACTIVATION = f"""
+WITH weekly AS (
+  SELECT customer_id, CAST(date_trunc('week', sale_date) AS DATE) AS week, min(sale_date) AS first_ts, max(sale_date) AS last_ts
+  FROM ({_ACCEPTED}) GROUP BY 1, 2
+), neighbours AS (
+  SELECT *, lag(week) OVER w AS before, lead(week) OVER w AS after, lead(first_ts) OVER w AS reactivated_at
+  FROM weekly WINDOW w AS (PARTITION BY customer_id ORDER BY week)
+)
+SELECT customer_id, CAST(week + 7 AS DATE) AS churn_week, last_ts AS last_purchase, reactivated_at,
+       CAST((after - week) // 7 - 1 AS BIGINT) AS weeks_away
+FROM neighbours WHERE before = week - 7 AND after > week + 7
+"""
+
+
+def _score(value: str) -> str:
+    return f"CAST(1 + 5 * (rank() OVER (ORDER BY {value}) - 1) // count(*) OVER () AS INTEGER)"
+
+
+CUSTOMER_RFM_SCORES = f"""
+SELECT customer_id, last_purchase, sales_count, total_revenue, {_score("last_purchase")} AS recency_score,
+       {_score("sales_count")} AS frequency_score, {_score("total_revenue")} AS monetary_score
+FROM ({CUSTOMER_PURCHASE_SUMMARY})
+"""

@@ -9,6 +9,7 @@ month the sample logs cover.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from ledgerflow.operators import records as rec
 from ledgerflow.operators import reports as rp
 from ledgerflow.operators import windows as win
 from ledgerflow.plans.context import SalesData
+from ledgerflow.session import fresh_folder, land
+from ledgerflow.sources.logs import append_once
 
 REPORT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -100,8 +103,32 @@ def reprocess_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.encode_enriched(SalesData(spark, data_dir).accepted())
+def export_enriched_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the accepted sales to a keyed JSON log at ``out_dir`` (a new folder by default).
+
+    Returns the records with the place of each sale in the sales log.
+    """
+    records = land(rp.encode_enriched(SalesData(spark, data_dir).accepted()), "enriched-records")
+    order = records.select("key", "value", F.col("partition").alias("_p"), F.col("offset").alias("_o"))
+    append_once(spark, order, out_dir or fresh_folder(spark, "enriched-log"), "00000000", order_cols=("_p", "_o"))
+    return records
+
+
+def export_window_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the window totals to three keyed JSON logs below ``out_dir`` (a new folder by default); returns the records."""
+    columns = ["partition", "offset", "record_ts", "total_amount", "quantity", "channel", "customer_region", "customer_segment",
+               "product_category", "salesperson_id", "salesperson_name", "salesperson_city", "salesperson_country"]
+    counted = land(SalesData(spark, data_dir).counted_sales().select(*columns), "counted-sales")
+    totals = {
+        "sales-aggregation": win.dimension_totals(counted),
+        "city-aggregation": win.city_totals(counted),
+        "salesperson-aggregation": win.salesperson_totals(counted),
+    }
+    folder = out_dir or fresh_folder(spark, "window-logs")
+    records = land(reduce(DataFrame.unionByName, [rp.encode_window_totals(df, log) for log, df in totals.items()]), "window-records")
+    for log in totals:
+        append_once(spark, records.where(F.col("log") == log), f"{folder}/{log}", "00000000", order_cols=("window_start", "key", "value"))
+    return records
 
 
 def rejected_sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +279,16 @@ def customer_churn_signal(spark: SparkSession, data_dir: str, steady_weeks: int
     return rp.churn_signals(SalesData(spark, data_dir).accepted(), steady_weeks)
 
 
+def customer_reactivation(spark: SparkSession, data_dir: str, steady_weeks: int = 2) -> DataFrame:
+    """Customers who buy again after a week without purchases that ended at least two steady weeks."""
+    return rp.reactivations(SalesData(spark, data_dir).accepted(), steady_weeks)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and for how much each customer buys, scored from 1 to 5 against all others."""
+    return rp.rfm_scores(customer_purchase_summary(spark, data_dir))
+
+
 def sales_by_region_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.region_segment_cube(SalesData(spark, data_dir).accepted())
 

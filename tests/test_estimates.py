@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import random
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -80,37 +82,43 @@ def test_export_round_trips_to_the_enriched_rows(spark, folder):
         assert value["saleDate"] == row.sale_date.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
-def test_segment_model_beats_the_majority_class_on_held_out_customers(spark, folder):
-    d = SalesData(spark, folder)
-    features = ml.customer_features(d.current("customer"), d.sales()).where(F.col("segment").isNotNull())
-    train, test = features.randomSplit([0.7, 0.3], seed=11)
-    model = ml.fit_segments(train, seed=3)
-    predicted = ml.predict_segments(model, test).join(test.select("customer_id", "segment"), "customer_id")
-    rows = predicted.collect()
-    accuracy = sum(r.predicted_segment == r.segment for r in rows) / len(rows)
-    majority = max(train.groupBy("segment").count().collect(), key=lambda r: r["count"]).segment
-    baseline = sum(r.segment == majority for r in rows) / len(rows)
-    assert accuracy >= baseline - 0.02
-    out = aj.predict_customer_segment(spark, folder)
-    assert out.where(F.col("predicted_segment").isNull()).count() == 0
+def test_segment_model_learns_segments_that_follow_buying(spark):
+    # Made-up customers: one segment buys much by phone, the other little on the web.
+    r = random.Random(1)
+    customers, sales = [], []
+    for i in range(600):
+        large = r.random() < 0.5
+        customers.append((f"C{i}", "Alps", "Enterprise" if large else "Consumer"))
+        for k in range(r.randrange(2, 6)):
+            n = r.randrange(20, 60) if large else r.randrange(1, 5)
+            sales.append((f"C{i}", f"P{k}", n, Decimal(5), Decimal(5 * n), "PHONE" if large else "WEB"))
+    features = ml.customer_features(
+        spark.createDataFrame(customers, "customer_id string, region string, segment string"),
+        spark.createDataFrame(sales, "customer_id string, product_id string, quantity int, unit_price decimal(19,4), total_amount decimal(19,4), channel string"),
+    )
+    held_out = F.pmod(F.hash("customer_id"), F.lit(3)) == 0
+    model = ml.fit_segments(features.where(~held_out), seed=3)
+    rows = ml.predict_segments(model, features.where(held_out)).join(features.select("customer_id", "segment"), "customer_id").collect()
+    assert len(rows) > 100 and sum(x.predicted_segment == x.segment for x in rows) > 0.95 * len(rows)
+
+
+def test_every_missing_segment_is_predicted(spark, folder):
+    predicted = aj.predict_customer_segment(spark, folder)
+    assert predicted.count() > 0 and predicted.where("predicted_segment IS NULL").count() == 0
 
 
 def test_forecast_matches_a_least_squares_fit(spark, folder):
-    windows = sj.window_sales_by_dimension(spark, folder)
-    daily = ml.daily_region_revenue(windows)
-    forecast = {r.customer_region: r for r in ml.forecast_next_day(daily, 28).collect()}
+    daily = ml.daily_region_revenue(sj.window_sales_by_dimension(spark, folder))
+    forecast = {r.customer_region: r for r in ml.forecast_next_day(daily).collect()}
     series = {}
     for r in daily.collect():
         series.setdefault(r.customer_region, {})[r.day] = float(r.revenue)
+    last = max(day for by_day in series.values() for day in by_day)
+    assert {r.forecast_day for r in forecast.values()} == {last + timedelta(days=1)}
     for region, by_day in series.items():
-        last = max(by_day)
-        first = max(min(by_day), last.fromordinal(last.toordinal() - 27))
-        days = [first.fromordinal(o) for o in range(first.toordinal(), last.toordinal() + 1)]
+        days = [min(by_day) + timedelta(days=k) for k in range((last - min(by_day)).days + 1)]
         x = np.array([(day - last).days for day in days], dtype=float)
         y = np.array([by_day.get(day, 0.0) for day in days])
-        if len(x) > 1:
-            slope, intercept = np.polyfit(x, y, 1)
-            want = max(intercept + slope, 0.0)
-        else:
-            want = y[0]
+        slope, intercept = np.polyfit(x, y, 1) if len(x) > 1 else (0.0, y[0])
+        want = max(intercept + slope, 0.0)
         assert abs(float(forecast[region].forecast_revenue) - want) <= 0.01 + 1e-6 * abs(want)

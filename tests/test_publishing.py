@@ -17,7 +17,7 @@ from ledgerflow.sources import logs
 from ledgerflow.streaming import enrichment as es
 from ledgerflow.streaming.landing import start_landing_ingest
 from tests.builders import stage_segments
-from ledgerflow.plans.ingest import publish_pending_sales
+from ledgerflow.plans.ingest import drain_sale_backlog, publish_pending_sales
 from ledgerflow.sources.tables_io import read_current
 from tests.conftest import data_root
 
@@ -103,3 +103,27 @@ def test_pending_sales_are_published_and_acknowledged_once(spark, scratch_dir):
     published = [r.key for r in spark.read.parquet(f"{folder}/log").select("key").collect()]
     acknowledged = [r.sale_id for r in spark.read.parquet(f"{folder}/acknowledged").collect()]
     assert sorted(published) == sorted(acknowledged) == sorted(polls[0] | polls[1])
+
+
+def test_drained_sales_are_published_and_acknowledged_once(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    folder = os.path.join(scratch_dir, "drain")
+    report = drain_sale_backlog(spark, data_dir, out_dir=folder)
+    pending = sorted(r.sale_id for r in tables.read_table(spark, data_dir, "sale_outbox").where("NOT processed").collect())
+    assert sorted(r.key for r in spark.read.parquet(f"{folder}/log").select("key").collect()) == pending
+    assert sorted(r.sale_id for r in spark.read.parquet(f"{folder}/acknowledged").collect()) == pending
+    assert sum(r.rows for r in report.collect()) == len(pending)
+
+
+def test_window_totals_are_exported_to_three_logs(spark, scratch_dir):
+    data_dir = os.path.join(data_root(), "odd")
+    folder = os.path.join(scratch_dir, "window-logs")
+    records = sj.export_window_totals(spark, data_dir, folder).collect()
+    totals = {"sales-aggregation": sj.window_sales_by_dimension, "city-aggregation": sj.window_sales_by_city, "salesperson-aggregation": sj.window_sales_by_salesperson}
+    for log, job in totals.items():
+        rows, values = job(spark, data_dir).collect(), [json.loads(r.value) for r in records if r.log == log]
+        assert len(values) == len(rows) == spark.read.parquet(f"{folder}/{log}").count()
+        assert sum(v["totalQuantity"] for v in values) == sum(r.total_quantity for r in rows)
+    city = next(r for r in records if r.log == "city-aggregation")
+    value = json.loads(city.value)
+    assert city.key == f"{value['city']}|{value['country']}" and set(value) == {"city", "country", "salesCount", "totalRevenue", "totalQuantity"}
