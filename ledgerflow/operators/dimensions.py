@@ -84,6 +84,33 @@ def latest_by_key(dim_versions: DataFrame, spec: RecordSpec) -> DataFrame:
     )
 
 
+def source_differences(dimension: str, source: DataFrame, published: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Keys whose ``fields`` differ between a source and what was published from it.
+
+    ``status`` is 'missing' (only in the source), 'gone' (only published) or
+    'changed', with the names of the differing fields in alphabetical order.
+    Two nulls are equal; rows without a key are left out.
+    """
+    sides = [
+        df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.struct(*fields).alias(name))
+        for df, name in ((source, "_source"), (published, "_published"))
+    ]
+    differs = [F.when(~F.col(f"_source.{f}").eqNullSafe(F.col(f"_published.{f}")), F.lit(f)) for f in sorted(fields)]
+    changed = F.array_compact(F.array(*differs))
+    status = (
+        F.when(F.col("_published").isNull(), "missing")
+        .when(F.col("_source").isNull(), "gone")
+        .when(F.size(changed) > 0, "changed")
+    )
+    return (
+        sides[0]
+        .join(sides[1], "key", "full")
+        .select(F.lit(dimension).alias("dimension"), "key", status.alias("status"), changed.alias("_changed"))
+        .where(F.col("status").isNotNull())
+        .select("dimension", "key", "status", F.when(F.col("status") == "changed", F.col("_changed")).otherwise(F.array().cast("array<string>")).alias("changed_fields"))
+    )
+
+
 def version_intervals(named_versions: dict[str, DataFrame]) -> DataFrame:
     """Validity intervals of every version of every dimension, in one table."""
     parts = [

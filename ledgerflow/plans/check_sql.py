@@ -666,3 +666,43 @@ SELECT customer_id, last_purchase, sales_count, total_revenue, {_score("last_pur
        {_score("sales_count")} AS frequency_score, {_score("total_revenue")} AS monetary_score
 FROM ({CUSTOMER_PURCHASE_SUMMARY})
 """
+
+
+def _differences(dimension: str, source: str, published: str, key: str, fields: list[str]) -> str:
+    changed = ", ".join(f"CASE WHEN s.{f} IS DISTINCT FROM p.{f} THEN '{f}' END" for f in sorted(fields))
+    return f"""
+SELECT '{dimension}' AS dimension, coalesce(s.{key}, p.{key}) AS key,
+       CASE WHEN p.{key} IS NULL THEN 'missing' WHEN s.{key} IS NULL THEN 'gone' ELSE 'changed' END AS status,
+       CASE WHEN p.{key} IS NULL OR s.{key} IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_filter([{changed}], lambda x: x IS NOT NULL) END AS changed_fields
+FROM (SELECT * FROM ({source}) WHERE {key} IS NOT NULL) s
+FULL JOIN (SELECT * FROM ({published}) WHERE {key} IS NOT NULL) p ON s.{key} = p.{key}
+WHERE s.{key} IS NULL OR p.{key} IS NULL OR {" OR ".join(f"s.{f} IS DISTINCT FROM p.{f}" for f in fields)}
+"""
+
+
+_LAST_POLL = f"SELECT poll_id FROM ({SALESPERSON_POLL_OUTCOMES}) WHERE outcome = 'ok' ORDER BY polled_at DESC, poll_id DESC LIMIT 1"
+
+STALE_DIMENSION_RECORDS = " UNION ALL ".join(
+    f"SELECT * FROM ({part})"
+    for part in [
+        _differences(
+            "product",
+            "SELECT * FROM product_outbox WHERE processed",
+            f"SELECT * FROM ({CURRENT_PRODUCTS}) WHERE product_id NOT IN (SELECT product_id FROM product_outbox WHERE NOT processed)",
+            "product_id",
+            ["name", "category", "price", "manufacturer"],
+        ),
+        _differences(
+            "customer", CUSTOMER_DIMENSION_UPSERT, CURRENT_CUSTOMERS, "customer_id", ["name", "email", "segment", "region"]
+        ),
+        _differences(
+            "salesperson",
+            f"SELECT * FROM ({INGEST_SALESPERSON_POLLS}) WHERE poll_id IN ({_LAST_POLL}) "
+            "QUALIFY row_number() OVER (PARTITION BY salesperson_id ORDER BY position DESC) = 1",
+            f"SELECT * FROM ({CURRENT_SALESPEOPLE}) WHERE EXISTS ({_LAST_POLL})",
+            "salesperson_id",
+            ["name", "email", "city", "country"],
+        ),
+    ]
+)

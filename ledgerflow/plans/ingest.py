@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import dimensions as dims
 from ledgerflow.plans.context import SalesData
 from ledgerflow.records import CUSTOMER
-from ledgerflow.session import fresh_folder
+from ledgerflow.session import fresh_folder, land
 from ledgerflow.sources import documents as docs
 from ledgerflow.sources import outbox as ob
 from ledgerflow.sources.logs import path_exists
+from ledgerflow.streaming.landing import ingest_files
 
 
 def backlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +62,13 @@ def drain_sale_backlog(
     return ob.drain_to_log(spark, outbox, "sale_id", f"{folder}/log", f"{folder}/acknowledged", batch_size)
 
 
-def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = SalesData(spark, data_dir).table("customer_files")
+def ingest_customer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the customer files: a keyed log, the rejected files and the customer table below ``out_dir``.
+
+    The folder is a new one by default. Returns the records.
+    """
+    files, folder = SalesData(spark, data_dir).table("customer_files"), out_dir or fresh_folder(spark, "customer-files")
+    ingest_files(spark, files, "00000000", f"{folder}/log", f"{folder}/rejected", f"{folder}/customers")
     return docs.customer_file_records(files)
 
 
@@ -75,8 +82,11 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.upsert_customers(dims.versions(d.dimension_log("customer"), CUSTOMER), records)
 
 
-def ingest_salesperson_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return docs.poll_records(SalesData(spark, data_dir).table("salesperson_polls"))
+def ingest_salesperson_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the service's responses, publish every roster to a keyed log at ``out_dir`` (a new folder by default), return the records."""
+    polls = land(SalesData(spark, data_dir).table("salesperson_polls"), "salesperson-responses")
+    docs.publish_roster(spark, polls, out_dir or fresh_folder(spark, "salesperson-log"), "00000000")
+    return docs.poll_records(polls)
 
 
 def salesperson_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +97,32 @@ def salesperson_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = SalesData(spark, data_dir).table("salesperson_polls")
     ok = docs.poll_outcomes(polls).where("outcome = 'ok'")
     return docs.roster_changes(docs.poll_records(polls), ok)
+
+
+def stale_dimension_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, customers and salespeople whose published state no longer agrees with their source.
+
+    Products still to be published are left out. Salespeople are compared with
+    the last successful poll, and not at all if there is none.
+    """
+    d = SalesData(spark, data_dir)
+    outbox = d.table("product_outbox")
+    waiting = outbox.where("NOT processed").select("product_id")
+    published = d.current("product").join(waiting, "product_id", "left_anti")
+    products = dims.source_differences(
+        "product", outbox.where("processed"), published, "product_id", ["name", "category", "price", "manufacturer"]
+    )
+    records = docs.customer_file_records(d.table("customer_files"), keep=("file_name", "modified_at"))
+    merged = docs.upsert_customers(d.versions("customer"), records)
+    customers = dims.source_differences(
+        "customer", merged, d.current("customer"), "customer_id", ["name", "email", "segment", "region"]
+    )
+    polls = d.table("salesperson_polls")
+    last = docs.poll_outcomes(polls).where("outcome = 'ok'").agg(F.max_by("poll_id", F.struct("polled_at", "poll_id"))).scalar()
+    fields = ["name", "email", "city", "country"]
+    roster = docs.poll_records(polls).where(F.col("poll_id") == last).groupBy("salesperson_id")
+    roster = roster.agg(F.max_by(F.struct(*fields), "position").alias("_r")).select("salesperson_id", "_r.*")
+    salespeople = dims.source_differences(
+        "salesperson", roster, d.current("salesperson").where(last.isNotNull()), "salesperson_id", fields
+    )
+    return products.unionByName(customers).unionByName(salespeople)

@@ -41,12 +41,10 @@ def keyed_customers(records: DataFrame, *carry: str) -> DataFrame:
     return records.select(F.col("customer_id").alias("key"), encode_json_object(pairs).alias("value"), *carry)
 
 
-def ingest_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, customer_log_dir: str, rejects_dir: str, table_dir: str
-) -> None:
-    files = _files(batch).persist()
+def ingest_files(spark: SparkSession, files: DataFrame, name: str, customer_log_dir: str, rejects_dir: str, table_dir: str) -> None:
+    """Publish the records of customer files, record the rejected files and upsert the customer table, as batch ``name``."""
+    files = files.persist()
     try:
-        name = f"{batch_id:08d}"
         records = docs.customer_file_records(files, keep=("file_name", "modified_at"))
         landed = logs.append_once(
             spark,
@@ -87,7 +85,7 @@ def start_landing_ingest(
         .load(landing_dir)
     )
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(spark, df, bid, customer_log_dir, rejects_dir, table_dir)
+        lambda df, bid: ingest_files(spark, _files(df), f"{bid:08d}", customer_log_dir, rejects_dir, table_dir)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
     return writer.start()
