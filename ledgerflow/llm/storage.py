@@ -1,25 +1,13 @@
-"""Intermediate tables in the folder that the cluster's machines share."""
+"""Corpus tables, intermediate tables and text helpers."""
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checkpoint_root
-
-
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A path under the shared checkpoint folder that nothing uses yet."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid4().hex}"
-
+from ledgerflow.session import fresh_folder, land
 
-def land(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once and read it back, so that a lost executor never repeats what led to it."""
-    folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["documents", "fresh_folder", "land", "lower_ascii", "text_key"]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
