@@ -2,14 +2,17 @@
 
 The urls that rules decide train a model of accepted and one of rejected urls:
 variable-order Markov models that fall back from long contexts to shorter ones.
-The models read only what no rule can refer to, the names below the registered
-domain and the path behind its first folder, so that they don't repeat the rules.
+The models read only what no rule can refer to, so that they don't repeat the
+rules: the host without the labels at its end that rules name, and the path behind
+its first folder.
 A url is blocked if it fits the rejected ones better, per character, than all
 but a small share of accepted urls that the models have not seen.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,8 +82,8 @@ def judge_urls(pages: DataFrame, url: str = "url", keep: tuple[str, ...] = ("pag
         F.when(((F.col("host") == h) | F.col("host").endswith(f".{h}")) & F.col("path").startswith(p), F.struct(F.lit(len(h + p)).alias("n"), F.lit(h + p).alias("rule"), F.lit(v).alias("by_rule")))
         for h, p, v in rules
     ]
-    names, folders = max(h.count(".") + 1 for h, _, _ in rules), max(p.strip("/").count("/") + 1 for _, p, _ in rules)
-    below = F.regexp_replace("host", rf"(^|\.)[^.]*(\.[^.]*){{0,{names - 1}}}$", "")
+    labels, folders = "|".join(sorted({re.escape(x) for h, _, _ in rules for x in h.split(".")})), max(p.strip("/").count("/") + 1 for _, p, _ in rules)
+    below = F.regexp_replace("host", rf"(^|\.)(({labels})(\.|$))+$", "")
     behind = F.regexp_replace(F.regexp_replace(F.coalesce("_url", F.lit("")), r"(?s)^.*?://[^/?#]*", ""), rf"^(/[^/?#]*){{0,{folders}}}", "")
     judged = found.withColumn("best", F.array_max(F.array_compact(F.array(*fits)))).withColumn("name", below).withColumn("rest", F.when(F.col("host") != "", F.concat("name", F.lit("|"), behind)))
     judged = land(judged.select(*keep, "host", "path", F.col("best.rule").alias("rule"), "best.by_rule", "name", "rest"), "split-urls")
