@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.decontamination import contamination
+from ledgerflow.llm.lexical_search import search
 from ledgerflow.llm.main_text import main_texts
 from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.near_duplicates import near_duplicates
@@ -12,9 +13,11 @@ from ledgerflow.llm.quality import measure_quality
 from ledgerflow.llm.repeated_text import remove_repeats
 from ledgerflow.llm.secret_scan import scan_secrets
 from ledgerflow.llm.storage import documents, fresh_folder
+from ledgerflow.llm.target_sampling import resample
 from ledgerflow.llm.token_counts import token_counts
 from ledgerflow.llm.token_files import read_token_files, token_directory, write_token_files
 from ledgerflow.llm.url_filter import judge_urls
+from ledgerflow.llm.vector_search import best_matches
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials found in each document."""
     return scan_secrets(documents(spark, data_dir))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weighted draw of the documents whose words resemble the benchmark's."""
+    return resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 closest of all vectors for every fiftieth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return best_matches(vectors, vectors.where("vec_id % 50 = 0"))
