@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ PROBES, ROOM = 3, 5
 ROWS, BITS = 2048, 1 << 26
 #: Distinct words of documents that a task gathers before it cuts blocks.
 GATHERED = 4_000_000
-#: Words of the queries that are looked up together, about.
-QUERY_WORDS = 20_000
+#: Words of the queries that travel to the tasks together, and that are looked up together, about.
+QUERY_WORDS, LOOKED_UP = 200_000, 20_000
 
 _INDEX = "shortest long, longest long, n_docs long, n_words long, width long, ids array<long>, bits binary, terms array<long>, holders array<long>"
 
@@ -110,90 +111,112 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return land(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(build, _INDEX), "signatures")
 
 
-def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in pieces(batches):
-        rows = [(item, word, times) for item, text in zip(part["item"].to_pylist(), part["text"].to_pylist(), strict=True) for word, times in Counter(words(text)).items()]
-        items, found, times = zip(*rows, strict=True) if rows else ((), (), ())
-        hashes = np.array([xxh3_64_intdigest(w) for w in found], np.uint64).view(np.int64)
-        yield pa.record_batch([pa.array(items, pa.int64()), pa.array(found, pa.binary()), pa.array(hashes), pa.array(times, pa.int64())], ["item", "word", "term", "times"])
-
-
 def share(times, shortness):
     """What a word that a document holds ``times`` times adds to its score, for a weight of 1."""
     return 1_000_000_000 * times // (1000 * times + 12 * shortness)
 
 
-def _bounds(row: dict, n_docs: int, n_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each item of a block of queries: the item, its least score of interest, and an upper bound of every document's score."""
-    bitmaps = np.frombuffer(row["bits"], np.uint8).reshape(row["width"], -1)
-    terms, at = np.unique(np.array(row["q_terms"], np.int64).view(np.uint64), return_inverse=True)
-    levels = np.zeros((len(terms), row["n_docs"]), np.uint8)
-    alive, held = np.arange(len(terms)), np.uint8(255)
-    for level in range(len(LEVELS)):
-        held = np.bitwise_and.reduce(bitmaps[_bits(terms[alive], level, row["width"])], axis=1) & held
-        some = held.any(axis=1)
-        alive, held = alive[some], held[some]
-        levels[alive] += np.unpackbits(held, axis=1, count=row["n_docs"])
-    shortness = 75 + 25 * row["shortest"] * n_docs // n_words
-    most = [min(later - 1, row["longest"]) for later in LEVELS[1:]] + [row["longest"]]
-    reach = np.array([0.0, *(share(max(m, 1), shortness) for m in most)])
-    items, weights = np.array(row["q_items"]), np.array(row["q_weights"], float)
-    cuts = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
-    for a, b in zip(cuts, cuts[1:], strict=False):
-        # Sums stay below 2**53, so they are exact.
-        yield int(items[a]), row["q_least"][a], weights[a:b] @ reach[levels[at[a:b]]]
-
-
-def _likely(n_docs: int, n_words: int, k: int):
-    """The ``k`` documents with the highest bounds among those that a task sees, for each item."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                ids = np.array([-1 if x is None else x for x in row["ids"]])
-                for item, _, bound in _bounds(row, n_docs, n_words):
+@dataclass
+class _Queries:
+    """A block of items with their words' weights, and the statistics of all documents."""
+
+    n_docs: int
+    n_words: int
+    words: dict[int, list[tuple[bytes, int]]]
+    least: dict[int, int]
+
+    def parts(self) -> Iterator[list[int]]:
+        """The items in groups of about ``LOOKED_UP`` words."""
+        part, size = [], 0
+        for item, found in self.words.items():
+            part.append(item)
+            size += len(found)
+            if size >= LOOKED_UP:
+                yield part
+                part, size = [], 0
+        if part:
+            yield part
+
+    def shortness(self, length: int) -> int:
+        return 75 + 25 * length * self.n_docs // self.n_words
+
+    def bounds(self, block: dict) -> Iterator[tuple[int, np.ndarray]]:
+        """For each item, an upper bound of every document's score in a block of the index."""
+        bitmaps = np.frombuffer(block["bits"], np.uint8).reshape(block["width"], -1)
+        shortness = self.shortness(block["shortest"])
+        most = [min(later - 1, block["longest"]) for later in LEVELS[1:]] + [block["longest"]]
+        reach = np.array([0.0, *(share(max(m, 1), shortness) for m in most)])
+        for part in self.parts():
+            place: dict[bytes, int] = {}
+            at = [[place.setdefault(w, len(place)) for w, _ in self.words[item]] for item in part]
+            terms = np.fromiter(map(xxh3_64_intdigest, place), np.uint64, len(place))
+            levels = np.zeros((len(terms), block["n_docs"]), np.uint8)
+            alive, held = np.arange(len(terms)), np.uint8(255)
+            for level in range(len(LEVELS)):
+                held = np.bitwise_and.reduce(bitmaps[_bits(terms[alive], level, block["width"])], axis=1) & held
+                some = held.any(axis=1)
+                alive, held = alive[some], held[some]
+                levels[alive] += np.unpackbits(held, axis=1, count=block["n_docs"])
+            for item, rows in zip(part, at, strict=True):
+                # Sums stay below 2**53, so they are exact.
+                yield item, np.array([w for _, w in self.words[item]], float) @ reach[levels[rows]]
+
+    def likely(self, k: int):
+        """Finds the ``k`` documents with the highest bounds among those that a task sees, for each item."""
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+            for block in _rows(batches):
+                ids = np.array([-1 if x is None else x for x in block["ids"]])
+                for item, bound in self.bounds(block):
                     old = best.get(item, (np.zeros(0), np.zeros(0, np.int64)))
                     some = np.flatnonzero(bound > (old[0].min() if len(old[0]) == k else 0))
                     if len(some):
                         bounds, found = np.append(old[0], bound[some]), np.append(old[1], ids[some])
                         first = np.argsort(-bounds, kind="stable")[:k]
                         best[item] = bounds[first], found[first]
-        for item, (bounds, found) in best.items():
-            yield pa.record_batch([pa.array([item] * len(found), pa.int64()), pa.array(found), pa.array(bounds)], ["item", "doc_id", "bound"])
-
-    return find
-
+            for item, (bounds, found) in best.items():
+                yield pa.record_batch([pa.array([item] * len(found), pa.int64()), pa.array(found), pa.array(bounds)], ["item", "doc_id", "bound"])
 
-def _possible(n_docs: int, n_words: int):
-    """Every document whose bound reaches the item's least score of interest."""
+        return find
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                for item, least, bound in _bounds(row, n_docs, n_words):
-                    found = [row["ids"][j] for j in np.flatnonzero(bound >= least).tolist()]
-                    yield pa.record_batch([pa.array([item] * len(found), pa.int64()), pa.array(found, pa.int64())], ["item", "doc_id"])
+    def possible(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finds every document whose bound reaches the item's least score of interest."""
+        for block in _rows(batches):
+            for item, bound in self.bounds(block):
+                found = [block["ids"][j] for j in np.flatnonzero(bound >= self.least.get(item, 1)).tolist()]
+                yield pa.record_batch([pa.array([item] * len(found), pa.int64()), pa.array(found, pa.int64())], ["item", "doc_id"])
 
-    return find
-
-
-def _scored(n_docs: int, n_words: int):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores documents from their texts for the items that they came up for."""
         for part in pieces(batches, 100):
             rows = []
-            for row in part.to_pylist():
-                counts = Counter(words(row["text"]))
-                shortness = 75 + 25 * counts.total() * n_docs // n_words
+            for doc_id, text, items in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "items")), strict=True):
+                counts = Counter(words(text))
+                shortness = self.shortness(counts.total())
                 parts = {w: share(n, shortness) for w, n in counts.items()}
-                for asked in row["asked"]:
-                    rows.append((asked["item"], row["doc_id"], sum(x["weight"] * parts.get(x["word"], 0) for x in asked["words"])))
+                rows += [(item, doc_id, sum(weight * parts[w] for w, weight in self.words[item] if w in parts)) for item in items]
             columns = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["item", "doc_id", "score"])
 
-    return score
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in pieces(batches):
+        rows = [(item, word, times) for item, text in zip(part["item"].to_pylist(), part["text"].to_pylist(), strict=True) for word, times in Counter(words(text)).items()]
+        items, found, times = zip(*rows, strict=True) if rows else ((), (), ())
+        hashes = np.array([xxh3_64_intdigest(w) for w in found], np.uint64).view(np.int64)
+        yield pa.record_batch([pa.array(items, pa.int64()), pa.array(found, pa.binary()), pa.array(hashes), pa.array(times, pa.int64())], ["item", "word", "term", "times"])
+
+
+def _best(found: DataFrame, k: int, order: str = "score") -> DataFrame:
+    rank = F.row_number().over(W.partitionBy("item").orderBy(F.desc(order), "doc_id"))
+    return found.where(F.col(order) > 0).withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def search(docs: DataFrame, items: DataFrame, k: int = 20, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -208,6 +231,9 @@ def search(docs: DataFrame, items: DataFrame, k: int = 20, doc_id: str = "doc_id
     items find nothing. Documents without an id count in the statistics but
     can't be named, so they are left out. Documents that share an id, and
     repeated rows of both tables, are ranked each. An empty table gives no rows.
+
+    Items are answered in blocks of about ``QUERY_WORDS`` words (more only if a
+    single item has more), which go to the tasks by way of the driver.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -219,32 +245,23 @@ def search(docs: DataFrame, items: DataFrame, k: int = 20, doc_id: str = "doc_id
     held = held.join(asked.select(F.col("term").alias("terms")).distinct(), "terms", "left_semi").groupBy(F.col("terms").alias("term")).agg(F.sum("holders").alias("holders"))
     rarity = F.floor(1000 * F.log((2.0 * (n_docs or 0) + 2) / (2.0 * F.col("holders") + 1)))
     # A word that no document holds can't add to a score.
-    weighted = asked.join(held, "term").select("item", "word", "term", (rarity * F.col("times")).alias("weight"))
+    weighted = asked.join(held, "term").select("item", "word", (rarity * F.col("times")).alias("weight"))
     groups = max(1, -(-asked.count() // QUERY_WORDS))
     weighted = land(weighted.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(groups))), "search-weights")
-
-    def blocks(least: DataFrame | None) -> DataFrame:
-        """The queries in blocks, each beside every block of documents."""
-        rows = weighted.withColumn("least", F.lit(1).cast("long")) if least is None else weighted.join(least, "item", "left").fillna(1, ["least"])
-        lists = rows.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("item", "term", "weight", "least"))).alias("q"))
-        packed = land(lists.selectExpr("q.item AS q_items", "q.term AS q_terms", "q.weight AS q_weights", "q.least AS q_least"), "search-blocks")
-        return index.drop("n_words", "terms", "holders").crossJoin(packed)
-
-    def scores(pairs: DataFrame) -> DataFrame:
-        words_of = weighted.groupBy("part", "item").agg(F.collect_list(F.struct("word", "weight")).alias("words"))
-        # One row per document and block of queries, so that a text travels once.
-        wanted = pairs.distinct().join(words_of, "item").groupBy("doc_id", "part").agg(F.collect_list(F.struct("item", "words")).alias("asked"))
-        return texts.join(wanted, "doc_id").select("doc_id", "text", "asked").mapInArrow(_scored(n_docs, n_words), "item long, doc_id long, score long")
-
-    def best(found: DataFrame) -> DataFrame:
-        rank = F.row_number().over(W.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
-        return found.where("score > 0").withColumn("rank", rank).where(F.col("rank") <= k)
-
-    if not n_docs:
-        return spark.createDataFrame([], named.select("item_id", F.lit(1).alias("rank"), F.lit(1).cast("long").alias("doc_id"), F.lit(1).cast("long").alias("score")).schema)
-    likely = blocks(None).mapInArrow(_likely(n_docs, n_words, k), "item long, doc_id long, bound double")
-    first = F.row_number().over(W.partitionBy("item").orderBy(F.desc("bound"), "doc_id"))
-    likely = likely.withColumn("first", first).where(F.col("first") <= k).select("item", "doc_id")
-    least = best(scores(likely)).where(F.col("rank") == k).select("item", F.col("score").alias("least"))
-    possible = land(blocks(land(least, "search-least")).mapInArrow(_possible(n_docs, n_words), "item long, doc_id long"), "search-possible")
-    return best(scores(possible)).join(named, "item").select("item_id", "rank", "doc_id", "score")
+    signatures = index.drop("n_words", "terms", "holders")
+    pair = "item long, doc_id long"
+
+    def scores(queries: _Queries, pairs: DataFrame) -> DataFrame:
+        wanted = pairs.distinct().groupBy("doc_id").agg(F.collect_list("item").alias("items"))
+        return texts.join(wanted, "doc_id").select("doc_id", "text", "items").mapInArrow(queries.score, f"{pair}, score long")
+
+    results = spark.createDataFrame([], f"{pair}, score long, rank int")
+    for group in range(groups if n_docs else 0):
+        queries = _Queries(n_docs, n_words, {}, {})
+        for item, word, weight in weighted.where(F.col("part") == group).select("item", "word", "weight").collect():
+            queries.words.setdefault(item, []).append((bytes(word), weight))
+        likely = _best(signatures.mapInArrow(queries.likely(k), f"{pair}, bound double"), k, "bound")
+        queries.least = dict(map(tuple, _best(scores(queries, likely.select("item", "doc_id")), k).where(F.col("rank") == k).select("item", "score").collect()))
+        possible = land(signatures.mapInArrow(queries.possible, pair), "search-possible")
+        results = results.union(_best(scores(queries, possible), k))
+    return results.join(named, "item").select("item_id", "rank", "doc_id", "score")

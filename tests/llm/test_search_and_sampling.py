@@ -57,9 +57,10 @@ def ranked(rows, items, k):
     return want
 
 
-@pytest.mark.parametrize(("rows_each", "query_words", "k"), [(2048, 20_000, 20), (7, 40, 3)])
+@pytest.mark.parametrize(("rows_each", "query_words", "k"), [(2048, 20_000, 20), (7, 90, 3)])
 def test_search_equals_scoring_every_document(spark, rows, items, monkeypatch, rows_each, query_words, k):
     monkeypatch.setattr(lexical_search, "QUERY_WORDS", query_words)
+    monkeypatch.setattr(lexical_search, "LOOKED_UP", query_words // 2)
     monkeypatch.setattr(lexical_search, "ROWS", rows_each)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     asked = spark.createDataFrame(items, "item_id long, text string")
