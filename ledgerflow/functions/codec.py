@@ -65,9 +65,28 @@ def json_object_fields_sql(text: str) -> str:
     return whole_json_sql(text, "map<string,string>")
 
 
-def json_array_of_objects_sql(text: str) -> str:
-    """``array<map<string,string>>`` of a JSON array of objects, or null for anything else."""
-    return whole_json_sql(text, "array<map<string,string>>")
+# Longest text, in bytes, that is parsed whole. A VARIANT holds at most 128 MiB.
+WHOLE_TEXT = 32 << 20
+_TEXT = r'"(?:[^"\\\\]++|\\\\.)*+"'
+# A JSON object, with objects in its fields but none in theirs. Nothing is matched twice, so long texts take neither stack nor time.
+_OBJECT = rf"\\{{(?:[^{{}}\"]++|{_TEXT}|\\{{(?:[^{{}}\"]++|{_TEXT})*+\\}})*+\\}}"
+
+
+def json_array_of_objects_sql(text: str, whole_text: int = WHOLE_TEXT) -> str:
+    """``array<map<string,string>>`` of a JSON array of objects, or null for anything else.
+
+    A text longer than ``whole_text`` is cut into its objects, which are parsed
+    in arrays of about that size. What is left without them must be the
+    brackets and commas of an array.
+    """
+    kind = "array<map<string,string>>"
+    part = "concat('[', array_join(slice(s.found, i + 1, s.each), ','), ']')"
+    cut = f"""transform(
+        transform(array({text}), t -> named_struct('found', regexp_extract_all(t, '{_OBJECT}', 0), 'rest', regexp_replace(t, '{_OBJECT}', '@'),
+            'each', cast(greatest(1, floor({whole_text}L * regexp_count(t, '{_OBJECT}') / octet_length(t))) AS int))),
+        s -> CASE WHEN regexp_replace(s.rest, '[ \\t\\r\\n]', '') = concat('[', array_join(array_repeat('@', size(s.found)), ','), ']')
+            THEN flatten(transform(filter(sequence(0, size(s.found), s.each), i -> i < size(s.found)), i -> {whole_json_sql(part, kind)})) END)[0]"""
+    return f"CASE WHEN octet_length({text}) <= {whole_text} THEN {whole_json_sql(text, kind)} ELSE {cut} END"
 
 
 # The decoders below are written as SQL expression text and turned into one

@@ -12,7 +12,7 @@ from ledgerflow.operators.leaderboard import ranked_top
 from ledgerflow.operators.ordered import position_in_order
 from ledgerflow.operators.records import arrival_order
 from ledgerflow.session import land
-from ledgerflow.sources.logs import append_once
+from ledgerflow.sources.logs import publish_once
 
 
 def top_customers(accepted: DataFrame, limit: int = 10) -> DataFrame:
@@ -123,10 +123,9 @@ def encode_enriched(accepted: DataFrame) -> DataFrame:
     return accepted.select("partition", "offset", F.col("sale_id").alias("key"), value.alias("value"))
 
 
-def publish_enriched(spark: SparkSession, accepted: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
+def publish_enriched(accepted: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
     """Write accepted enriched sales to a keyed output log as one write-once batch."""
-    encoded = encode_enriched(accepted).select("key", "value", F.col("partition").alias("_p"), F.col("offset").alias("_o"))
-    return append_once(spark, encoded, log_dir, batch_name, order_cols=("_p", "_o"))
+    return publish_once(encode_enriched(accepted), log_dir, batch_name)
 
 
 def purchase_runs(accepted: DataFrame, time_col: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import dimensions as dims
 from ledgerflow.plans.context import SalesData
-from ledgerflow.records import CUSTOMER
 from ledgerflow.session import fresh_folder, land
 from ledgerflow.sources import documents as docs
 from ledgerflow.sources import outbox as ob
@@ -68,7 +67,7 @@ def ingest_customer_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     The folder is a new one by default. Returns the records.
     """
     files, folder = SalesData(spark, data_dir).table("customer_files"), out_dir or fresh_folder(spark, "customer-files")
-    ingest_files(spark, files, "00000000", f"{folder}/log", f"{folder}/rejected", f"{folder}/customers")
+    ingest_files(files, "00000000", f"{folder}/log", f"{folder}/rejected", f"{folder}/customers")
     return docs.customer_file_records(files)
 
 
@@ -76,16 +75,19 @@ def customer_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.customer_file_outcomes(SalesData(spark, data_dir).table("customer_files"))
 
 
-def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = SalesData(spark, data_dir)
+def customer_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the customers of the landing files into a table of those in the log, below ``out_dir`` (a new folder by default); returns the table."""
+    d, folder = SalesData(spark, data_dir), out_dir or fresh_folder(spark, "customers")
+    docs.upsert_customers(docs.logged_customers(d.versions("customer")), folder, "log")
     records = docs.customer_file_records(d.table("customer_files"), keep=("file_name", "modified_at"))
-    return docs.upsert_customers(dims.versions(d.dimension_log("customer"), CUSTOMER), records)
+    docs.upsert_customers(docs.filed_customers(records), folder, "files")
+    return docs.read_customers(spark, folder)
 
 
 def ingest_salesperson_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the service's responses, publish every roster to a keyed log at ``out_dir`` (a new folder by default), return the records."""
     polls = land(SalesData(spark, data_dir).table("salesperson_polls"), "salesperson-responses")
-    docs.publish_roster(spark, polls, out_dir or fresh_folder(spark, "salesperson-log"), "00000000")
+    docs.publish_roster(polls, out_dir or fresh_folder(spark, "salesperson-log"), "00000000")
     return docs.poll_records(polls)
 
 
@@ -113,7 +115,7 @@ def stale_dimension_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "product", outbox.where("processed"), published, "product_id", ["name", "category", "price", "manufacturer"]
     )
     records = docs.customer_file_records(d.table("customer_files"), keep=("file_name", "modified_at"))
-    merged = docs.upsert_customers(d.versions("customer"), records)
+    merged = docs.live_customers(docs.logged_customers(d.versions("customer")).union(docs.filed_customers(records)))
     customers = dims.source_differences(
         "customer", merged, d.current("customer"), "customer_id", ["name", "email", "segment", "region"]
     )

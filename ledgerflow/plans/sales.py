@@ -21,7 +21,7 @@ from ledgerflow.operators import reports as rp
 from ledgerflow.operators import windows as win
 from ledgerflow.plans.context import SalesData
 from ledgerflow.session import fresh_folder, land
-from ledgerflow.sources.logs import append_once
+from ledgerflow.sources.logs import publish_once
 
 REPORT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -109,8 +109,7 @@ def export_enriched_log(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the records with the place of each sale in the sales log.
     """
     records = land(rp.encode_enriched(SalesData(spark, data_dir).accepted()), "enriched-records")
-    order = records.select("key", "value", F.col("partition").alias("_p"), F.col("offset").alias("_o"))
-    append_once(spark, order, out_dir or fresh_folder(spark, "enriched-log"), "00000000", order_cols=("_p", "_o"))
+    publish_once(records, out_dir or fresh_folder(spark, "enriched-log"), "00000000")
     return records
 
 
@@ -127,7 +126,7 @@ def export_window_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = out_dir or fresh_folder(spark, "window-logs")
     records = land(reduce(DataFrame.unionByName, [rp.encode_window_totals(df, log) for log, df in totals.items()]), "window-records")
     for log in totals:
-        append_once(spark, records.where(F.col("log") == log), f"{folder}/{log}", "00000000", order_cols=("window_start", "key", "value"))
+        publish_once(records.where(F.col("log") == log), f"{folder}/{log}", "00000000")
     return records
 
 

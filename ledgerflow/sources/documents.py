@@ -78,56 +78,51 @@ def customer_file_outcomes(files: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(log_versions: DataFrame, file_records: DataFrame) -> DataFrame:
-    """Merged customer table: the last version per id across the log and the files wins whole.
+CUSTOMER_ATTRIBUTES = ["name", "email", "segment", "region", "created_at"]
 
-    Versions are ordered by time (log record_ts, file modified_at), then log
-    before file, then (partition, offset) or (file_name, position). A log
-    deletion as the last version removes the customer.
-    """
-    attrs = ["name", "email", "segment", "region", "created_at"]
-    from_log = log_versions.select(
-        F.col("key").alias("customer_id"),
-        *attrs,
-        "is_deleted",
-        F.col("record_ts").alias("_time"),
-        F.struct(
-            F.col("record_ts").alias("t"),
-            F.lit(0).alias("src"),
-            F.col("partition").alias("p"),
-            F.col("offset").alias("o"),
-            F.lit(None).cast("string").alias("f"),
-            F.lit(None).cast("int").alias("i"),
-        ).alias("_order"),
-    )
-    from_files = file_records.select(
-        "customer_id",
-        *attrs,
-        F.lit(False).alias("is_deleted"),
-        F.col("modified_at").alias("_time"),
-        F.struct(
-            F.col("modified_at").alias("t"),
-            F.lit(1).alias("src"),
-            F.lit(None).cast("int").alias("p"),
-            F.lit(None).cast("bigint").alias("o"),
-            F.col("file_name").alias("f"),
-            F.col("position").alias("i"),
-        ).alias("_order"),
-    )
-    latest = F.max_by(F.struct(*attrs, "is_deleted", "_time"), F.col("_order"))
-    return (
-        from_log.unionByName(from_files)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(latest.alias("_v"))
-        .where(~F.col("_v.is_deleted"))
-        .select(
-            "customer_id",
-            *[F.col("_v")[a].alias(a) for a in attrs],
-            F.lit(FILE_SYSTEM).alias("data_source"),
-            F.col("_v._time").alias("updated_at"),
-        )
+
+def _customer_version(time: str, is_deleted, **place: str) -> list:
+    """Columns of a customer's version; ``version`` orders it among all others by time, then log before file, then place."""
+    parts = {"partition": "int", "offset": "bigint", "file_name": "string", "position": "int"}
+    order = F.struct(
+        F.col(time).alias("updated_at"),
+        F.lit("file_name" in place).alias("from_file"),
+        *[(F.col(place[c]) if c in place else F.lit(None)).cast(t).alias(c) for c, t in parts.items()],
     )
+    return [*CUSTOMER_ATTRIBUTES, is_deleted.alias("is_deleted"), order.alias("version")]
+
+
+def logged_customers(log_versions: DataFrame) -> DataFrame:
+    """Customer versions of the log, deletions included."""
+    return log_versions.select(F.col("key").alias("customer_id"), *_customer_version("record_ts", F.col("is_deleted"), partition="partition", offset="offset"))
+
+
+def filed_customers(file_records: DataFrame) -> DataFrame:
+    """Customer versions of the landing folder's files."""
+    return file_records.select("customer_id", *_customer_version("modified_at", F.lit(False), file_name="file_name", position="position"))
+
+
+def last_versions(versions: DataFrame) -> DataFrame:
+    """The last version of each customer, which may be a deletion. Customers without an id are left out."""
+    columns = [*CUSTOMER_ATTRIBUTES, "is_deleted", "version"]
+    last = versions.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max_by(F.struct(*columns), "version").alias("_v"))
+    return last.select("customer_id", "_v.*")
+
+
+def live_customers(versions: DataFrame) -> DataFrame:
+    """The customer table: every customer whose last version is no deletion."""
+    live = last_versions(versions).where(~F.col("is_deleted"))
+    return live.select("customer_id", *CUSTOMER_ATTRIBUTES, F.lit(FILE_SYSTEM).alias("data_source"), F.col("version.updated_at").alias("updated_at"))
+
+
+def upsert_customers(versions: DataFrame, table_dir: str, batch_name: str) -> None:
+    """Add customers' versions to a stored table. Only the customers of this batch are written; nothing is rewritten."""
+    logs.write_once(last_versions(versions), table_dir, batch_name)
+
+
+def read_customers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The live customers of a stored table."""
+    return live_customers(spark.read.parquet(table_dir))
 
 
 # Salesperson service polls
@@ -193,7 +188,7 @@ def roster_changes(records: DataFrame, ok_polls: DataFrame) -> DataFrame:
     )
 
 
-def publish_roster(spark: SparkSession, polls: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
+def publish_roster(polls: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
     """Publish every record of the successful polls to the salesperson log, keyed by salesperson_id.
 
     The full roster is republished on every poll. Polls should come from the
@@ -203,6 +198,6 @@ def publish_roster(spark: SparkSession, polls: DataFrame, log_dir: str, batch_na
     records = poll_records(polls)
     pairs = [(j, F.col(c)) for j, c, _ in SALESPERSON.fields]
     keyed = records.select(
-        F.col("salesperson_id").alias("key"), encode_json_object(pairs).alias("value"), "polled_at", "poll_id", "position"
+        F.col("salesperson_id").alias("key"), encode_json_object(pairs).alias("value")
     )
-    return logs.append_once(spark, keyed, log_dir, batch_name, order_cols=("polled_at", "poll_id", "position"))
+    return logs.publish_once(keyed, log_dir, batch_name)

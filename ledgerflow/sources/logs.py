@@ -1,12 +1,7 @@
-"""Keyed logs stored as Parquet folders, and write-once batch directories.
-
-A keyed log is ``partition int, offset bigint, key string, value string,
-record_ts timestamp``. Appends assign each key to a partition by hash and
-continue that partition's offsets, so arrival order stays (record_ts,
-partition, offset). The end offsets are kept in a small hidden side table,
-so an append never scans the log itself. Every write lands in a ``batch=<name>`` folder through a
-staging folder and a rename; a batch that already exists is never written
-again, which makes retried writes idempotent.
+"""Keyed logs, and batches of Parquet files that are written once.
+
+A batch lands in its own ``batch=<name>`` folder. One that is there is never
+written again, so a job that stopped midway can simply run anew.
 """
 
 from __future__ import annotations
@@ -16,13 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ordered import position_in_order
-
-LOG_PARTITIONS = 6
-
-# Hidden side folder of a log: per batch, the greatest offset of each partition.
-ENDS = "_ends"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -70,57 +58,17 @@ def batch_names(spark: SparkSession, base_dir: str) -> list[str]:
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """All records of a log folder written by :func:`append_once` (or any Parquet log)."""
+    """All records of a Parquet log."""
     return spark.read.parquet(log_dir).select("partition", "offset", "key", "value", "record_ts")
 
 
-def append_once(
-    spark: SparkSession,
-    keyed: DataFrame,
-    log_dir: str,
-    batch_name: str,
-    partitions: int = LOG_PARTITIONS,
-    order_cols: tuple[str, ...] = ("key", "value"),
-) -> DataFrame:
-    """Append ``key, value`` records to a log as batch ``batch_name``; returns the landed records.
+def publish_once(keyed: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
+    """Write ``key`` and ``value`` records, stamped with the time, unless the batch is there; returns the landed records.
 
-    Offsets continue each partition's highest offset; records of one batch
-    are numbered by ``order_cols`` (columns of ``keyed``) within their partition.
+    Where a broker carries the logs, it gives partitions and offsets to the records that its connector reads here.
     """
-    final = f"{log_dir}/batch={batch_name}"
-    ends_dir = f"{log_dir}/{ENDS}"
-    if not path_exists(spark, final):
-        if path_exists(spark, ends_dir):
-            # Small side table: the end offsets each earlier batch left behind,
-            # plus those of any landed batch whose entry a failed job never wrote.
-            known = spark.read.parquet(ends_dir).select("partition", "end_offset")
-            missing = sorted(set(batch_names(spark, log_dir)) - set(batch_names(spark, ends_dir)))
-            for name in missing:
-                part = spark.read.parquet(f"{log_dir}/batch={name}")
-                known = known.unionByName(part.groupBy("partition").agg(F.max("offset").alias("end_offset")))
-            ends = known.groupBy("partition").agg(F.max("end_offset").alias("_end"))
-        elif path_exists(spark, log_dir):
-            ends = read_log(spark, log_dir).groupBy("partition").agg(F.max("offset").alias("_end"))
-        else:
-            ends = spark.createDataFrame([], "partition int, _end bigint")
-        part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-        numbered = position_in_order(keyed.withColumn("partition", part), list(order_cols), "_n", ("partition",))
-        records = (
-            numbered.join(F.broadcast(ends), "partition", "left")
-            .select(
-                "partition",
-                (F.coalesce(F.col("_end"), F.lit(-1)) + F.col("_n")).cast("bigint").alias("offset"),
-                "key",
-                "value",
-                F.current_timestamp().alias("record_ts"),
-            )
-        )
-        write_once(records, log_dir, batch_name)
-    landed = spark.read.parquet(final)
-    if not path_exists(spark, f"{ends_dir}/batch={batch_name}"):
-        # Written after the batch lands; a retry that finds the batch re-derives it from the landed copy.
-        write_once(landed.groupBy("partition").agg(F.max("offset").alias("end_offset")), ends_dir, batch_name)
-    return landed
+    write_once(keyed.select("key", "value", F.current_timestamp().alias("record_ts")), log_dir, batch_name)
+    return keyed.sparkSession.read.parquet(f"{log_dir}/batch={batch_name}")
 
 
 def kafka_log_stream(

@@ -175,7 +175,7 @@ def publish_polls(
     acknowledgements from it, so a crash between publish and acknowledge
     never publishes a row twice.
     """
-    landed = logs.append_once(spark, keyed, log_dir, batch_name)
+    landed = logs.publish_once(keyed, log_dir, batch_name)
     logs.write_once(landed.select(F.col("key").alias(id_col)), ack_dir, batch_name)
     return spark.read.parquet(f"{ack_dir}/batch={batch_name}")
 
@@ -215,19 +215,13 @@ def drain_to_log(
 ) -> DataFrame:
     """Publish every pending row in one job, as the sequence of polls would; returns the drain report.
 
-    Rows keep their poll order within each log partition. The drain lands
-    once as a single batch and is acknowledged from the landed copy.
+    The drain lands once as a single batch and is acknowledged from the landed copy.
     """
     project, encode = (as_products, keyed_products) if id_col == "product_id" else (as_sales, keyed_sales)
     acknowledged = spark.read.parquet(ack_dir) if logs.path_exists(spark, ack_dir) else None
     numbered = numbered_polls(outbox, id_col, batch_size, acknowledged)
-    order = numbered.select(F.col(id_col).alias("key"), "poll_number", F.col("created_at").alias("_created"))
-    keyed = encode(project(numbered)).join(order, "key")
-    done = len(logs.batch_names(spark, ack_dir))
-    batch_name = f"{done:08d}"
+    keyed = encode(project(numbered))
+    batch_name = f"{len(logs.batch_names(spark, ack_dir)):08d}"
     if logs.path_exists(spark, f"{log_dir}/batch={batch_name}") or not keyed.isEmpty():
-        landed = logs.append_once(
-            spark, keyed, log_dir, batch_name, order_cols=("poll_number", "_created", "key")
-        )
-        logs.write_once(landed.select(F.col("key").alias(id_col)), ack_dir, batch_name)
+        publish_polls(spark, keyed, id_col, log_dir, ack_dir, batch_name)
     return drain_report(numbered, id_col)

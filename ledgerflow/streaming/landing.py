@@ -5,7 +5,7 @@ recursive) oldest first. Each micro-batch parses its files, publishes every
 record of a valid file to the customer log keyed by customer_id, records
 every rejected file (a bad file never blocks the others), and upserts the
 records into the customer table (read it with
-:func:`ledgerflow.sources.tables_io.read_current`). Spark archives each processed file into
+:func:`ledgerflow.sources.documents.read_customers`). Spark archives each processed file into
 ``archive_dir`` (``cleanSource=archive``); rejected files are archived too
 and listed in the rejects table, so nothing is retried silently.
 """
@@ -20,7 +20,6 @@ from ledgerflow.functions.codec import encode_json_object
 from ledgerflow.records import CUSTOMER
 from ledgerflow.sources import documents as docs
 from ledgerflow.sources import logs
-from ledgerflow.sources.tables_io import upsert_by_key
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -35,32 +34,20 @@ def _files(batch: DataFrame) -> DataFrame:
     )
 
 
-def keyed_customers(records: DataFrame, *carry: str) -> DataFrame:
-    """Customer records as keyed log records (tagged FILE_SYSTEM), with ``carry`` columns kept."""
+def keyed_customers(records: DataFrame) -> DataFrame:
+    """Customer records as keyed log records (tagged FILE_SYSTEM)."""
     pairs = [(j, F.col(c)) for j, c, _ in CUSTOMER.fields]
-    return records.select(F.col("customer_id").alias("key"), encode_json_object(pairs).alias("value"), *carry)
+    return records.select(F.col("customer_id").alias("key"), encode_json_object(pairs).alias("value"))
 
 
-def ingest_files(spark: SparkSession, files: DataFrame, name: str, customer_log_dir: str, rejects_dir: str, table_dir: str) -> None:
+def ingest_files(files: DataFrame, name: str, customer_log_dir: str, rejects_dir: str, table_dir: str) -> None:
     """Publish the records of customer files, record the rejected files and upsert the customer table, as batch ``name``."""
     files = files.persist()
     try:
         records = docs.customer_file_records(files, keep=("file_name", "modified_at"))
-        landed = logs.append_once(
-            spark,
-            keyed_customers(records, "modified_at", "file_name", "position"),
-            customer_log_dir,
-            name,
-            order_cols=("modified_at", "file_name", "position"),
-        )
-        outcomes = docs.customer_file_outcomes(files)
-        logs.write_once(outcomes.where("status = 'rejected'"), rejects_dir, name)
-        if not landed.isEmpty():
-            updates = records.select(
-                "customer_id", "name", "email", "segment", "region", "created_at", "data_source",
-                F.col("modified_at").alias("updated_at"), F.lit(False).alias("is_deleted"), "file_name", "position",
-            ).where(F.col("customer_id").isNotNull())
-            upsert_by_key(updates, table_dir, "customer_id", "updated_at", deleted_col="is_deleted", tie_cols=("file_name", "position"))
+        logs.publish_once(keyed_customers(records), customer_log_dir, name)
+        logs.write_once(docs.customer_file_outcomes(files).where("status = 'rejected'"), rejects_dir, name)
+        docs.upsert_customers(docs.filed_customers(records), table_dir, name)
     finally:
         files.unpersist()
 
@@ -85,7 +72,7 @@ def start_landing_ingest(
         .load(landing_dir)
     )
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: ingest_files(spark, _files(df), f"{bid:08d}", customer_log_dir, rejects_dir, table_dir)
+        lambda df, bid: ingest_files(_files(df), f"{bid:08d}", customer_log_dir, rejects_dir, table_dir)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
     return writer.start()

@@ -13,12 +13,10 @@ from ledgerflow.operators.reports import publish_enriched
 from ledgerflow.plans import sales as sj
 from ledgerflow.plans.context import SalesData
 from ledgerflow.sources import documents as docs
-from ledgerflow.sources import logs
 from ledgerflow.streaming import enrichment as es
 from ledgerflow.streaming.landing import start_landing_ingest
 from tests.builders import stage_segments
 from ledgerflow.plans.ingest import drain_sale_backlog, publish_pending_sales
-from ledgerflow.sources.tables_io import read_current
 from tests.conftest import data_root
 
 
@@ -46,12 +44,12 @@ def test_landing_stream_publishes_archives_and_records_rejects(spark):
         f"{root}/ckpt",
     )
     q.awaitTermination()
-    log = logs.read_log(spark, f"{root}/customer_log").orderBy("offset").collect()
-    assert [json.loads(r.value)["name"] for r in log] == ["Ann", "Ann B"]
+    log = spark.read.parquet(f"{root}/customer_log").collect()
+    assert sorted(json.loads(r.value)["name"] for r in log) == ["Ann", "Ann B"] and {r.key for r in log} == {"C1"}
     assert {json.loads(r.value)["dataSource"] for r in log} == {"FILE_SYSTEM"}
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     assert [r.file_name for r in rejects] == ["customers_2.json"]
-    table = read_current(spark, f"{root}/customers", "customer_id", "updated_at").collect()
+    table = docs.read_customers(spark, f"{root}/customers").collect()
     assert [(r.customer_id, r.name) for r in table] == [("C1", "Ann B")]
     assert os.path.exists(os.path.join(landing, "sales_export_1.json"))
 
@@ -60,10 +58,10 @@ def test_roster_records_are_republished_on_every_poll(spark):
     folder = os.path.join(data_root(), "sf0.001")
     polls = tables.read_table(spark, folder, "salesperson_polls")
     log_dir = tempfile.mkdtemp(prefix="ledgerflow-roster-log-") + "/log"
-    landed = docs.publish_roster(spark, polls, log_dir, "00000001")
-    again = docs.publish_roster(spark, polls, log_dir, "00000001")
+    landed = docs.publish_roster(polls, log_dir, "00000001")
+    again = docs.publish_roster(polls, log_dir, "00000001")
     expected = docs.poll_records(polls).count()
-    assert landed.count() == again.count() == expected == logs.read_log(spark, log_dir).count()
+    assert landed.count() == again.count() == expected == spark.read.parquet(log_dir).count()
 
 
 def test_dead_letters_release_once_their_customer_arrives(spark, tmp_path):
@@ -89,9 +87,9 @@ def test_dead_letters_release_once_their_customer_arrives(spark, tmp_path):
 def test_exported_log_holds_every_accepted_sale_once(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     accepted = SalesData(spark, folder).accepted()
-    out = publish_enriched(spark, accepted, str(tmp_path / "enriched_log"), "00000000")
-    publish_enriched(spark, accepted, str(tmp_path / "enriched_log"), "00000000")
-    log = logs.read_log(spark, str(tmp_path / "enriched_log"))
+    out = publish_enriched(accepted, str(tmp_path / "enriched_log"), "00000000")
+    publish_enriched(accepted, str(tmp_path / "enriched_log"), "00000000")
+    log = spark.read.parquet(str(tmp_path / "enriched_log"))
     assert log.count() == out.count() == accepted.count()
 
 

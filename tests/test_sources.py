@@ -10,11 +10,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.codec import json_array_of_objects_sql
 from ledgerflow.sources import documents as docs
 from ledgerflow.sources import logs
 from ledgerflow.sources import outbox as ob
 from ledgerflow.sources import roster_http
-from ledgerflow.sources.tables_io import bucket_of, read_current, upsert_by_key
 
 PRODUCT_OUTBOX = (
     "product_id string, name string, category string, price decimal(19,4), manufacturer string, "
@@ -38,13 +38,12 @@ def test_polls_drain_150_rows_as_100_50_0_and_retries_publish_once(spark):
     log_dir, ack_dir = f"{root}/product_log", f"{root}/acks"
     outbox = products(spark, 150)
     assert ob.poll_once(spark, outbox, "product_id", log_dir, ack_dir) == 100
-    first = {r.key for r in logs.read_log(spark, log_dir).collect()}
+    first = {r.key for r in spark.read.parquet(log_dir).collect()}
     assert first == {f"PRD{i:05d}" for i in range(100)}
     assert ob.poll_once(spark, outbox, "product_id", log_dir, ack_dir) == 50
     assert ob.poll_once(spark, outbox, "product_id", log_dir, ack_dir) == 0
-    log = logs.read_log(spark, log_dir)
+    log = spark.read.parquet(log_dir)
     assert log.count() == 150 and log.select("key").distinct().count() == 150
-    assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
     acks = spark.read.parquet(ack_dir)
     assert acks.count() == 150
     (status,) = ob.backlog_counts({"products": outbox}, {"products": (acks, "product_id")}).collect()
@@ -59,24 +58,10 @@ def test_poll_retry_after_lost_acknowledgement(spark):
     log_dir, ack_dir = f"{root}/product_log", f"{root}/acks"
     outbox = products(spark, 30)
     keyed = ob.keyed_products(ob.as_products(ob.next_poll(outbox, "product_id", 20)))
-    logs.append_once(spark, keyed, log_dir, "00000000")  # published, then the job died
+    logs.publish_once(keyed, log_dir, "00000000")  # published, then the job died
     assert ob.poll_once(spark, outbox, "product_id", log_dir, ack_dir, batch_size=20) == 20
     assert ob.poll_once(spark, outbox, "product_id", log_dir, ack_dir, batch_size=20) == 10
-    assert logs.read_log(spark, log_dir).count() == 30
-
-
-def test_offsets_continue_after_a_batch_whose_end_entry_was_lost(spark):
-    root = tempfile.mkdtemp(prefix="ledgerflow-ends-")
-    log_dir = f"{root}/log"
-    keyed = ob.keyed_products(ob.as_products(products(spark, 40, 0)))
-    logs.append_once(spark, keyed.limit(20), log_dir, "a")
-    # Made-up failure: a batch landed without its end-offset entry.
-    logs.write_once(
-        logs.read_log(spark, log_dir).withColumn("offset", F.col("offset") + 1000).drop("record_ts").withColumn(
-            "record_ts", F.current_timestamp()), log_dir, "b")
-    logs.append_once(spark, keyed, log_dir, "c")
-    log = logs.read_log(spark, log_dir)
-    assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    assert spark.read.parquet(log_dir).count() == 30
 
 
 def test_one_pass_drain_equals_repeated_polls(spark):
@@ -85,13 +70,7 @@ def test_one_pass_drain_equals_repeated_polls(spark):
     report = ob.drain_to_log(spark, outbox, "product_id", f"{root}/log", f"{root}/acks")
     rows = sorted((r.poll_number, r.rows, r.first_product_id, r.last_product_id) for r in report.collect())
     assert rows == [(1, 100, "PRD00000", "PRD00099"), (2, 100, "PRD00100", "PRD00199"), (3, 50, "PRD00200", "PRD00249")]
-    log = logs.read_log(spark, f"{root}/log")
-    assert log.count() == 250
-    # Within a log partition, offsets follow poll order.
-    per_part = log.orderBy("partition", "offset").collect()
-    for p in {r.partition for r in per_part}:
-        keys = [r.key for r in per_part if r.partition == p]
-        assert keys == sorted(keys)
+    assert {r.key for r in spark.read.parquet(f"{root}/log").collect()} == {f"PRD{i:05d}" for i in range(250)}
     assert ob.next_poll(outbox, "product_id", 100, spark.read.parquet(f"{root}/acks")).count() == 0
 
 
@@ -132,29 +111,46 @@ def test_landing_folder_reads_customer_files_only_and_isolates_bad_ones(spark):
     assert {r.data_source for r in records.values()} == {"FILE_SYSTEM"}
 
 
-def test_upsert_appends_only_to_touched_buckets(spark):
+def test_upserts_add_only_the_customers_that_they_bring(spark):
     table = tempfile.mkdtemp(prefix="ledgerflow-upsert-") + "/customers"
-    schema = "customer_id string, name string, updated_at timestamp, is_deleted boolean"
-    t = datetime(2026, 3, 1)
-    first = spark.createDataFrame(
-        [(f"C{i}", f"n{i}", t, False) for i in range(50)], schema
-    )
-    upsert_by_key(first, table, "customer_id", "updated_at", buckets=8, deleted_col="is_deleted")
+    t, day = datetime(2026, 3, 1), timedelta(days=1)
+
+    def versions(rows):
+        """Made-up log versions: key, name, time, deleted."""
+        logged = spark.createDataFrame(rows, "key string, name string, record_ts timestamp, is_deleted boolean")
+        return docs.logged_customers(logged.selectExpr("*", "'' AS email", "'' AS segment", "'' AS region", "record_ts AS created_at", "0 AS partition", "0L AS offset"))
+
+    docs.upsert_customers(versions([(f"C{i}", f"n{i}", t, False) for i in range(50)]), table, "1")
     before = set(spark.read.parquet(table).inputFiles())
-    second = spark.createDataFrame(
-        [("C1", "renamed", t + timedelta(days=1), False), ("C2", "stale", t - timedelta(days=1), False),
-         ("C3", None, t + timedelta(days=1), True), ("C99", "new", t, False)],
-        schema,
-    )
-    upsert_by_key(second, table, "customer_id", "updated_at", buckets=8, deleted_col="is_deleted")
-    rows = {r.customer_id: r.name for r in read_current(spark, table, "customer_id", "updated_at").collect()}
-    assert rows["C1"] == "renamed" and rows["C2"] == "n2" and "C3" not in rows and rows["C99"] == "new"
-    assert len(rows) == 50
-    after = set(spark.read.parquet(table).inputFiles())
-    touched = {r.bucket for r in second.select(bucket_of("customer_id", 8).alias("bucket")).collect()}
-    assert before <= after
-    new_files = after - before
-    assert new_files and all(any(f"/bucket={b}/" in f for b in touched) for f in new_files)
+    second = versions([("C1", "renamed", t + day, False), ("C2", "stale", t - day, False), ("C3", None, t + day, True), ("C99", "new", t, False), (None, "no id", t, False)])
+    for _ in range(2):
+        docs.upsert_customers(second, table, "2")
+        rows = {r.customer_id: r.name for r in docs.read_customers(spark, table).collect()}
+        assert rows["C1"] == "renamed" and rows["C2"] == "n2" and "C3" not in rows and rows["C99"] == "new"
+        assert len(rows) == 50
+    assert before < set(spark.read.parquet(table).inputFiles())
+    assert spark.read.parquet(f"{table}/batch=2").count() == 4
+
+
+def test_long_documents_are_read_like_short_ones(spark):
+    # Made-up texts; some are broken on purpose.
+    good = ["[]", "[{}]", ' [ {"a":"x}y{\\"q"} ,\n{"a":1.50,"b":null}]', '[{"a":{"b":"}"}},{"c":[1,{"d":2}]}]', '[{"a":"é😀\\u00e9"},{"a":"\\\\"},{"a":3},{"a":4}]']
+    bad = ['[{"a":1}{"a":2}]', '[{"a":1},]', '[@,{"a":1}]', '[{"a":1}]x', '{"a":1}', '[{"a":1},{"a":1,"a":2}]', "", "   ", None, '[{"a":1},{"a":2}']
+    texts = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    for size in (0, 20):
+        rows = texts.selectExpr("t", f"{json_array_of_objects_sql('t')} AS whole", f"{json_array_of_objects_sql('t', size)} AS cut").collect()
+        assert [r.whole for r in rows] == [r.cut for r in rows]
+        assert [r.whole is None for r in rows] == [False] * len(good) + [True] * len(bad)
+
+
+def test_a_customer_file_of_200_mb_gives_all_its_records(spark):
+    name = "x" * 150
+    one = F.concat(F.lit('{"customerId":"C'), F.col("id"), F.lit(f'","name":"{name}","createdAt":"2026-01-02T03:04:05Z"}}'))
+    text = F.concat(F.lit("["), F.array_join(F.collect_list(one), ","), F.lit("]"))
+    file = spark.range(1_000_000).coalesce(1).agg(text.alias("content")).selectExpr("'customers.json' AS file_name", "current_timestamp() AS modified_at", "content")
+    assert file.selectExpr("octet_length(content) > 200000000").first()[0]
+    assert docs.customer_file_outcomes(file).select("status", "records").collect() == [("ingested", 1_000_000)]
+    assert docs.customer_file_records(file).agg(F.count_distinct("customer_id"), F.max("position")).first() == (1_000_000, 999_999)
 
 
 def test_roster_service_polls_land_once(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.records import validation_summary, with_decoded
 from ledgerflow.records import SALE
 from ledgerflow.sources.documents import customer_file_outcomes
-from ledgerflow.sources.tables_io import read_current, upsert_by_key
+from ledgerflow.sources.documents import filed_customers, read_customers, upsert_customers
 from ledgerflow.streaming import windows
 from ledgerflow.streaming.enrichment import ENRICHED, enriched_schema
 
@@ -54,10 +54,12 @@ def test_second_array_rejects_a_file(spark):
 
 
 def test_last_position_wins_among_equal_times(spark, scratch_dir):
-    rows = [(f"k{k}", datetime(2026, 3, 1), "f", p, p) for k in range(50) for p in (2, 10, 9)]
+    rows = [(f"k{k}", str(p), datetime(2026, 3, 1), "f", p) for k in range(50) for p in (2, 10, 9)]
     table = os.path.join(scratch_dir, "ties")
-    upsert_by_key(spark.createDataFrame(rows, "id string, at timestamp, file string, position int, v int").repartition(5), table, "id", "at", tie_cols=("file", "position"))
-    assert {r.v for r in read_current(spark, table, "id", "at").collect()} == {10}
+    schema = "customer_id string, name string, modified_at timestamp, file_name string, position int"
+    records = spark.createDataFrame(rows, schema).repartition(5).selectExpr("*", "'' AS email", "'' AS segment", "'' AS region", "modified_at AS created_at")
+    upsert_customers(filed_customers(records), table, "a")
+    assert [r.name for r in read_customers(spark, table).collect()] == ["10"] * 50
 
 
 def test_window_streams_count_lagging_partitions_and_no_released_sales(spark, scratch_dir):
