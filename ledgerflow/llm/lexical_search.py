@@ -181,24 +181,35 @@ class _Queries:
         return find
 
     def possible(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finds every document whose bound reaches the item's least score of interest."""
+        """Finds every document whose bound reaches the least score of interest of some ``items``."""
         for block in _rows(batches):
+            found: dict[int | None, list[int]] = {}
             for item, bound in self.bounds(block):
-                found = [block["ids"][j] for j in np.flatnonzero(bound >= self.least.get(item, 1)).tolist()]
-                yield pa.record_batch([pa.array([item] * len(found), pa.int64()), pa.array(found, pa.int64())], ["item", "doc_id"])
-
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Scores documents from their texts for the items that they came up for."""
-        for part in pieces(batches, 100):
-            rows = []
-            for doc_id, text, items in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "items")), strict=True):
-                counts = Counter(words(text))
-                shortness = self.shortness(counts.total())
-                parts = {w: share(n, shortness) for w, n in counts.items()}
-                rows += [(item, doc_id, sum(weight * parts[w] for w, weight in self.words[item] if w in parts)) for item in items]
+                for j in np.flatnonzero(bound >= self.least.get(item, 1)).tolist():
+                    found.setdefault(block["ids"][j], []).append(item)
+            yield pa.record_batch([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], ["doc_id", "items"])
+
+    def best(self, k: int):
+        """Scores documents from their texts for the items that they came up for. A task returns the ``k`` best of each item."""
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best: dict[int, list[tuple[int, int]]] = {}
+            for part in pieces(batches, 100):
+                for doc_id, text, items in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "items")), strict=True):
+                    counts = Counter(words(text))
+                    shortness = self.shortness(counts.total())
+                    parts = {w: share(n, shortness) for w, n in counts.items()}
+                    for item in items:
+                        found = best.setdefault(item, [])
+                        found.append((-sum(weight * parts[w] for w, weight in self.words[item] if w in parts), doc_id))
+                        if len(found) > 4 * k:
+                            best[item] = sorted(found)[:k]
+            rows = [(item, doc_id, -score) for item, found in best.items() for score, doc_id in sorted(found)[:k]]
             columns = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["item", "doc_id", "score"])
 
+        return score
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
@@ -251,9 +262,10 @@ def search(docs: DataFrame, items: DataFrame, k: int = 20, doc_id: str = "doc_id
     signatures = index.drop("n_words", "terms", "holders")
     pair = "item long, doc_id long"
 
-    def scores(queries: _Queries, pairs: DataFrame) -> DataFrame:
-        wanted = pairs.distinct().groupBy("doc_id").agg(F.collect_list("item").alias("items"))
-        return texts.join(wanted, "doc_id").select("doc_id", "text", "items").mapInArrow(queries.score, f"{pair}, score long")
+    def scores(queries: _Queries, wanted: DataFrame) -> DataFrame:
+        """The best scores of documents with the ``items`` that each is scored for."""
+        once = wanted.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        return texts.join(once, "doc_id").select("doc_id", "text", "items").mapInArrow(queries.best(k), f"{pair}, score long")
 
     results = spark.createDataFrame([], f"{pair}, score long, rank int")
     for group in range(groups if n_docs else 0):
@@ -261,7 +273,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 20, doc_id: str = "doc_id
         for item, word, weight in weighted.where(F.col("part") == group).select("item", "word", "weight").collect():
             queries.words.setdefault(item, []).append((bytes(word), weight))
         likely = _best(signatures.mapInArrow(queries.likely(k), f"{pair}, bound double"), k, "bound")
-        queries.least = dict(map(tuple, _best(scores(queries, likely.select("item", "doc_id")), k).where(F.col("rank") == k).select("item", "score").collect()))
-        possible = land(signatures.mapInArrow(queries.possible, pair), "search-possible")
+        queries.least = dict(map(tuple, _best(scores(queries, likely.select("doc_id", F.array("item").alias("items"))), k).where(F.col("rank") == k).select("item", "score").collect()))
+        possible = land(signatures.mapInArrow(queries.possible, "doc_id long, items array<long>"), "search-possible")
         results = results.union(_best(scores(queries, possible), k))
     return results.join(named, "item").select("item_id", "rank", "doc_id", "score")
