@@ -19,7 +19,7 @@ Join strategy:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.frames import quoted
@@ -65,6 +65,18 @@ def hot_keys_from_sample(sample: DataFrame, key: str, fraction: float, min_rows:
     )
 
 
+def _salted(facts: DataFrame, fact_key: str, right: DataFrame, right_key: str, hot_keys: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Spreads the facts of hot keys over ``salts`` sub-keys (``_salt``) and copies the keys' few rows on the right to each (``_rsalt``)."""
+    hot = F.broadcast(hot_keys.select(F.col("key").alias("_hk")).distinct())
+    # Null keys match nothing, so they may go anywhere.
+    spread = F.when(F.col("_hk").isNotNull() | F.col(fact_key).isNull(), F.pmod(F.xxhash64(*facts.columns), F.lit(salts))).otherwise(0)
+    copies = F.when(F.col("_hk").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return (
+        facts.join(hot, facts[fact_key] == hot["_hk"], "left").withColumn("_salt", spread).drop("_hk"),
+        right.join(hot, right[right_key] == hot["_hk"], "left").withColumn("_rsalt", F.explode(copies)).drop("_hk"),
+    )
+
+
 def as_of_lookup(
     facts: DataFrame,
     fact_key: str,
@@ -96,26 +108,8 @@ def as_of_lookup(
         f"true AS {quoted(matched_col)}",
     )
     f = facts
-    cond: Column
     if hot_keys is not None:
-        hot = F.broadcast(hot_keys.select(F.col("key").alias("_hk")).distinct())
-        f = (
-            facts.join(hot, facts[fact_key] == hot["_hk"], "left")
-            .withColumn(
-                "_salt",
-                # Null keys match nothing, so they may go anywhere.
-                F.when(F.col("_hk").isNotNull() | F.col(fact_key).isNull(), F.pmod(F.xxhash64("partition", "offset"), F.lit(salts))).otherwise(0),
-            )
-            .drop("_hk")
-        )
-        live = (
-            live.join(hot, live["_vk"] == hot["_hk"], "left")
-            .withColumn(
-                "_vsalt",
-                F.explode(F.when(F.col("_hk").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-            )
-            .drop("_hk")
-        )
+        f, live = _salted(facts, fact_key, live, "_vk", hot_keys, salts)
     right = F.broadcast(live) if broadcast else live
     cond = (
         (f[fact_key] == right["_vk"])
@@ -123,9 +117,9 @@ def as_of_lookup(
         & (right["_vto"].isNull() | (f[fact_time] < right["_vto"]))
     )
     if hot_keys is not None:
-        cond = cond & (f["_salt"] == right["_vsalt"])
+        cond = cond & (f["_salt"] == right["_rsalt"])
     joined = f.join(right, cond, "left")
-    drop = ["_vk", "_vfrom", "_vto"] + (["_salt", "_vsalt"] if hot_keys is not None else [])
+    drop = ["_vk", "_vfrom", "_vto"] + (["_salt", "_rsalt"] if hot_keys is not None else [])
     return joined.drop(*drop).withColumn(matched_col, F.coalesce(F.col(matched_col), F.lit(False)))
 
 
@@ -137,8 +131,13 @@ def snapshot_lookup(
     attributes: dict[str, str],
     *,
     broadcast: bool = False,
+    hot_keys: DataFrame | None = None,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Left-join ``facts`` to a current-state table on an exact key (no time)."""
+    """Left-join ``facts`` to a current-state table on an exact key (no time). ``hot_keys`` are salted as in :func:`as_of_lookup`."""
     right = current.select(F.col(current_key).alias("_ck"), *[F.col(a).alias(o) for a, o in attributes.items()])
-    right = F.broadcast(right) if broadcast else right
-    return facts.join(right, facts[fact_key] == right["_ck"], "left").drop("_ck")
+    if hot_keys is None:
+        right = F.broadcast(right) if broadcast else right
+        return facts.join(right, facts[fact_key] == right["_ck"], "left").drop("_ck")
+    f, right = _salted(facts, fact_key, right, "_ck", hot_keys, salts)
+    return f.join(right, (f[fact_key] == right["_ck"]) & (f["_salt"] == right["_rsalt"]), "left").drop("_ck", "_salt", "_rsalt")

@@ -171,6 +171,7 @@ def enrich_snapshot(
         "customer_id",
         {"name": "customer_name", "segment": "customer_segment", "region": "customer_region"},
         broadcast=plan.broadcast_customers,
+        hot_keys=plan.hot_customers,
     )
     return s.withColumn("accepted", accepted_flag()).select(*OUTBOX_ENRICHED_COLUMNS)
 
@@ -189,6 +190,21 @@ def dead_letter_causes(rejected: DataFrame) -> DataFrame:
     )
 
 
+RETRIED_COLUMNS = [
+    "partition",
+    "offset",
+    "sale_id",
+    "customer_name",
+    "customer_segment",
+    "customer_region",
+    "product_name",
+    "product_category",
+    "salesperson_name",
+    "salesperson_city",
+    "salesperson_country",
+]
+
+
 def retry_dead_letters(
     rejected: DataFrame,
     customers: DataFrame,
@@ -221,20 +237,9 @@ def retry_dead_letters(
         "customer_id",
         {"name": "customer_name", "segment": "customer_segment", "region": "customer_region"},
         broadcast=plan.broadcast_customers,
+        hot_keys=plan.hot_customers,
     )
-    return s.where(accepted_flag()).select(
-        "partition",
-        "offset",
-        "sale_id",
-        "customer_name",
-        "customer_segment",
-        "customer_region",
-        "product_name",
-        "product_category",
-        "salesperson_name",
-        "salesperson_city",
-        "salesperson_country",
-    )
+    return s.where(accepted_flag()).select(*RETRIED_COLUMNS)
 
 
 def unmatched_keys(enriched: DataFrame) -> DataFrame:

@@ -118,6 +118,22 @@ def dimension_totals(
     )
 
 
+def totals_by_all_groupings(sales: DataFrame, time_col: str = "sale_date", duration: str = WINDOW) -> DataFrame:
+    """Totals by region, segment, category, channel, salesperson and city in one aggregate.
+
+    ``country`` is filled for cities only and tells cities of one name apart.
+    """
+    keys = [(d, F.col(c), F.lit(None).cast("string")) for d, c in {**DIMENSION_KEYS, "salesperson": "salesperson_id"}.items()]
+    located = F.when(F.col("salesperson_country").isNotNull(), F.col("salesperson_city"))
+    keys.append(("city", located, F.col("salesperson_country")))
+    groupings = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), k.alias("key"), c.alias("country")) for d, k, c in keys]))
+    rows = sales.select(groupings, F.window(time_col, duration).alias("_w"), "total_amount", "quantity").where(F.col("key").isNotNull())
+    totals = rows.groupBy("dimension", "key", "country", "_w").agg(*measures())
+    bounds = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")]
+    average = average_order_value(F.col("total_revenue"), F.col("total_sales")).alias("average_order_value")
+    return totals.select("dimension", "key", "country", *bounds, "total_sales", "total_revenue", "total_quantity", average)
+
+
 def city_totals(sales: DataFrame, time_col: str = "record_ts", duration: str = WINDOW) -> DataFrame:
     """Totals per salesperson (city, country, window); sales without a full location are left out."""
     w = F.window(F.col(time_col), duration)

@@ -706,3 +706,55 @@ STALE_DIMENSION_RECORDS = " UNION ALL ".join(
         ),
     ]
 )
+
+CUSTOMER_BUYING_SESSIONS = f"""
+WITH gaps AS (
+  SELECT *, sale_date - lag(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date) AS pause FROM ({_ACCEPTED})
+), numbered AS (
+  SELECT *, sum(CASE WHEN pause < INTERVAL 30 MINUTE THEN 0 ELSE 1 END) OVER (PARTITION BY customer_id ORDER BY sale_date) AS session FROM gaps
+)
+SELECT customer_id, min(sale_date) AS session_start, max(sale_date) AS session_end, count(*) AS sales_count,
+       CAST(sum(total_amount) AS DECIMAL(29,4)) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       count(DISTINCT product_id) AS distinct_products
+FROM numbered GROUP BY customer_id, session
+"""
+
+_ADDED_SALES = f"""
+SELECT record_ts, total_amount, quantity, channel, customer_region, customer_segment, product_category
+FROM ({_ACCEPTED}) WHERE clock_ts >= window_end
+UNION ALL
+SELECT e.record_ts, e.total_amount, e.quantity, e.channel, r.customer_region, r.customer_segment, r.product_category
+FROM ({REPROCESS_DEAD_LETTERS}) r JOIN ({ENRICHED_FULL}) e USING ("partition", "offset")
+"""
+
+CORRECT_WINDOW_TOTALS = f"""
+SELECT a.dimension, a.key, a.window_start, a.window_end,
+       coalesce(s.total_sales, 0) AS streamed_sales, coalesce(s.total_sales, 0) + a.total_sales AS corrected_sales,
+       coalesce(s.total_revenue, 0) AS streamed_revenue, coalesce(s.total_revenue, 0) + a.total_revenue AS corrected_revenue,
+       coalesce(s.total_quantity, 0) AS streamed_quantity, coalesce(s.total_quantity, 0) + a.total_quantity AS corrected_quantity
+FROM ({_dimension_totals(_ADDED_SALES, "record_ts", "5 MINUTE", _DIMS)}) a
+LEFT JOIN ({WINDOW_SALES_BY_DIMENSION}) s USING (dimension, key, window_start)
+"""
+
+_LAST_ROSTER = f"""
+SELECT * FROM ({INGEST_SALESPERSON_POLLS}) WHERE poll_id IN ({_LAST_POLL})
+QUALIFY row_number() OVER (PARTITION BY salesperson_id ORDER BY position DESC) = 1
+"""
+_SOURCE_SALES = f"""
+SELECT s.*, timezone('UTC', s.sale_date) AS sold_at, c.region, c.segment, p.category,
+       CASE WHEN r.country IS NOT NULL THEN r.city END AS city, r.country
+FROM sale_outbox s JOIN ({CUSTOMER_DIMENSION_UPSERT}) c USING (customer_id) JOIN product_outbox p USING (product_id)
+LEFT JOIN ({_LAST_ROSTER}) r ON r.salesperson_id = s.salesperson_id
+WHERE c.name IS NOT NULL AND p.name IS NOT NULL
+"""
+_SOURCE_KEYS = {"region": "region", "segment": "segment", "category": "category", "channel": "channel", "salesperson": "salesperson_id", "city": "city"}
+
+SALES_TOTALS_FROM_SOURCES = f"""
+WITH sold AS MATERIALIZED ({_SOURCE_SALES}), keyed AS ({" UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, {k} AS key, {'country' if d == 'city' else 'NULL::VARCHAR'} AS country, sold_at, total_amount, quantity FROM sold" for d, k in _SOURCE_KEYS.items())})
+SELECT dimension, key, country, time_bucket(INTERVAL 5 MINUTE, sold_at) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, sold_at) + INTERVAL 5 MINUTE AS window_end, count(*) AS total_sales,
+       CAST(sum(total_amount) AS DECIMAL(29,4)) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       {_aov("sum(total_amount)", "count(*)")} AS average_order_value
+FROM keyed WHERE key IS NOT NULL GROUP BY ALL
+"""
