@@ -50,14 +50,14 @@ class RecordSpec:
 
 
 def whole_json_sql(text: str, kind: str) -> str:
-    """``text`` as the SQL type ``kind``, or null unless it is one JSON value with nothing behind it.
+    """``text`` as the SQL type ``kind``, an object or array of objects, or null unless it is one such JSON value with nothing behind it.
 
-    The parser stops after the first value. Followed by a marker in an array,
-    the value must leave exactly two elements, the second being the marker.
+    The parser stops after the first value. Followed by a marker of its own type in
+    an array, the value must leave exactly two elements, the second being the marker.
     """
-    parsed = f"""try_parse_json(concat('[', {text}, ',"~end~"]'))"""
-    alone = "size(try_variant_get(v, '$', 'array<variant>')) = 2 AND try_variant_get(v, '$[1]', 'string') = '~end~'"
-    return f"transform(array({parsed}), v -> CASE WHEN {alone} THEN try_variant_get(v, '$[0]', '{kind}') END)[0]"
+    marker, key = ('[{"~end~":0}]', "a[1][0]") if kind.startswith("array") else ('{"~end~":0}', "a[1]")
+    parsed = f"""try_variant_get(try_parse_json(concat('[', {text}, ',{marker}]')), '$', 'array<{kind}>')"""
+    return f"transform(array({parsed}), a -> CASE WHEN size(a) = 2 AND {key}['~end~'] = '0' THEN a[0] END)[0]"
 
 
 def json_object_fields_sql(text: str) -> str:

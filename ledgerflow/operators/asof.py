@@ -35,18 +35,18 @@ def plan_size_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_allowed(raw_log: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> bool:
+def broadcast_allowed(raw_log: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES, row_bytes: str = "octet_length(value)") -> bool:
     """Whether a dimension log is small enough to broadcast its versions.
 
     The raw log bounds its versions: there is at most one version per record
     and a decoded version is smaller than its JSON text. Files are compressed,
     so their size only rules a log out. Unless they are tiny, the text itself
-    is then summed up. A source that Spark cannot size is not broadcast.
+    is then summed up (``row_bytes``). A source that Spark cannot size is not broadcast.
     """
     files = plan_size_bytes(raw_log)
     if not 0 < max_bytes or files > max_bytes:
         return False
-    return files * MAX_COMPRESSION <= max_bytes or (raw_log.agg(F.sum(F.octet_length("value"))).first()[0] or 0) <= max_bytes
+    return files * MAX_COMPRESSION <= max_bytes or (raw_log.agg(F.sum(F.expr(row_bytes))).first()[0] or 0) <= max_bytes
 
 
 def hot_keys_from_sample(sample: DataFrame, key: str, fraction: float, min_rows: int) -> DataFrame:

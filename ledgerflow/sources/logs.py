@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.records import LOG_SCHEMA
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -71,6 +73,16 @@ def publish_once(keyed: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
     return keyed.sparkSession.read.parquet(f"{log_dir}/batch={batch_name}")
 
 
+def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet log, a folder or a single file, as a stream from its beginning."""
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, path = _fs(spark, log_dir)
+    # A stream takes a single file only by a pattern.
+    return reader.parquet(f"{log_dir[:-1]}[{log_dir[-1]}]" if fs.exists(path) and fs.getFileStatus(path).isFile() else log_dir)
+
+
 def kafka_log_stream(
     spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from tests.conftest import data_root, normalized
 
 def test_stopped_streams_resume_and_count_every_sale_once(spark, tmp_path):
     folder, run, landed = os.path.join(data_root(), "sf0.001"), str(tmp_path), []
-    log = tables.table_path(folder, "sale_log").replace(".parquet", ".{parquet}")
+    log = tables.table_path(folder, "sale_log")
     dims = {d: tables.table_path(folder, t) for d, t in tables.DIMENSION_LOGS.items()}
 
     def break_off(batch_id):
@@ -103,5 +103,8 @@ def test_enrichment_stream_routes_every_decoded_sale_once(spark, tmp_path):
     assert normalized(streamed.collect()) == normalized(sj.enrich_sales(spark, folder).collect())
     late = {(r.partition, r.offset) for r in accepted.unionByName(rejected).where("late").collect()}
     assert late == {(r.partition, r.offset) for r in sj.late_sale_records(spark, folder).collect()}
+    # The dimension logs were decoded in the first batch; the other two had nothing new to read.
+    assert all(len(logs.batch_names(spark, f"{out}/{es.VERSIONS}/{d}")) == 1 for d in dims)
+    assert len(logs.batch_names(spark, f"{out}/{es.ENRICHED}")) == 3
     quarantined = spark.read.parquet(f"{out}/{es.QUARANTINE}").count()
     assert quarantined == sj.quarantined_sale_records(spark, folder).count()
