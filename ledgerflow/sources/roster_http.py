@@ -17,7 +17,8 @@ import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition, SimpleDataSourceStreamReader
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.sources.logs import write_once
 
@@ -55,8 +56,26 @@ class _RosterReader(DataSourceReader):
         yield (partition.url, polled_at, status, body)
 
 
+class _RosterStream(SimpleDataSourceStreamReader):
+    """Asks every URL once per micro-batch. The offset counts the polls."""
+
+    def __init__(self, options: dict[str, str]):
+        self.reader = _RosterReader(options)
+
+    def initialOffset(self):
+        return {"polls": 0}
+
+    def read(self, start):
+        end = {"polls": start["polls"] + 1}
+        return self.readBetweenOffsets(start, end), end
+
+    def readBetweenOffsets(self, start, end):
+        # A poll that has to be repeated has not landed, so the service's answer of today will do.
+        return iter([row for part in self.reader.partitions() for row in self.reader.read(part)])
+
+
 class RosterDataSource(DataSource):
-    """Batch source of raw salesperson-service responses."""
+    """Batch and streaming source of raw salesperson-service responses."""
 
     @classmethod
     def name(cls) -> str:
@@ -68,6 +87,9 @@ class RosterDataSource(DataSource):
     def reader(self, schema):
         return _RosterReader(self.options)
 
+    def simpleStreamReader(self, schema):
+        return _RosterStream(self.options)
+
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(RosterDataSource)
@@ -89,3 +111,18 @@ def land_poll(spark: SparkSession, url: str, landing_dir: str, poll_id: int, tim
     )
     write_once(responses, landing_dir, str(poll_id))
     return spark.read.parquet(f"{landing_dir}/batch={poll_id}").drop("batch")
+
+
+def start_polling(spark: SparkSession, url: str, landing_dir: str, checkpoint_dir: str, every: str = "10 seconds", timeout: float = 5.0) -> StreamingQuery:
+    """Poll the service again and again and land each response once, as the polls table's rows.
+
+    A restart goes on with the next poll. One that stopped before its response had
+    landed is asked again; one that has landed is not.
+    """
+    register(spark)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch.select(F.lit(batch_id).cast("bigint").alias("poll_id"), "polled_at", "url", "status_code", "body"), landing_dir, str(batch_id))
+
+    stream = spark.readStream.format("salesperson_roster").option("urls", url).option("timeout", str(timeout)).load()
+    return stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir).trigger(processingTime=every).start()

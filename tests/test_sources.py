@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -168,3 +169,21 @@ def test_roster_service_polls_land_once(spark):
     assert outcomes == {1: ("ok", 1), 2: ("timeout", 0)}
     (rec,) = docs.poll_records(polls).collect()
     assert (rec.salesperson_id, rec.city, rec.data_source) == ("SP1", "Paris", "WEB_SERVICE")
+
+
+def test_polling_goes_on_after_a_restart_and_lands_each_response_once(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerflow-polling-")
+    _write(folder, "roster.json", "[]", 1_700_000_000)  # a made-up response served from a file
+    landed = 0
+    for _ in range(2):
+        query = roster_http.start_polling(spark, f"file://{folder}/roster.json", f"{folder}/landing", f"{folder}/progress", every="1 second")
+        deadline = time.monotonic() + 90
+        while len(logs.batch_names(spark, f"{folder}/landing")) < landed + 2 and time.monotonic() < deadline:
+            assert query.exception() is None
+            time.sleep(0.2)
+        query.stop()
+        before, landed = landed, len(logs.batch_names(spark, f"{folder}/landing"))
+        assert landed >= before + 2
+    polls = spark.read.parquet(f"{folder}/landing")
+    assert sorted(r.poll_id for r in polls.collect()) == list(range(landed))
+    assert {r.outcome for r in docs.poll_outcomes(polls).collect()} == {"ok"}
