@@ -6,14 +6,12 @@ built with aggregates over the whole sales log, so nothing is collected.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections import Counter
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.days import utc_day
@@ -21,122 +19,64 @@ from ledgerflow.functions.money import TOTAL_TYPE
 from ledgerflow.session import land
 
 CHANNELS = ["WEB", "STORE", "PHONE", "PARTNER"]
-NUMERIC_FEATURES = [
-    "sales",
-    "revenue",
-    "avg_amount",
-    "avg_quantity",
-    "max_quantity",
-    "distinct_products",
-    "discounted_share",
-] + [f"share_{c.lower()}" for c in CHANNELS]
-
-
-def customer_features(customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per customer id known to the dimension or the sales: region, segment and history.
-
-    Ids that only occur in sales have no segment and region 'unknown';
-    customers without sales get zero history features. Channels are compared after trimming and upper-casing, so 'web' and
-    'Store ' count with their canonical channel.
+# Groups of customers whose segments are predicted by a model of all the others.
+FOLDS = 5
+
+
+def _habits() -> dict[str, Column]:
+    """How a customer buys: how often, how much at once, through which channel, at what hour, weekday and month."""
+    # Channels count whatever their case and surrounding blanks.
+    channel, hour, month = F.upper(F.trim("channel")), F.hour("sale_date"), F.month("sale_date")
+    discounted = F.col("total_amount") != F.col("quantity") * F.col("unit_price")
+    shares = {f"in_{c.lower()}": channel == c for c in CHANNELS}
+    shares |= {f"from_{h}_h": F.floor(hour / 3) * 3 == h for h in range(0, 24, 3)}
+    shares |= {f"in_month_{m}": month == m for m in range(1, 13)}
+    shares |= {"at_weekends": F.dayofweek("sale_date").isin(1, 7), "discounted": discounted}
+    measures = {
+        "sales": F.log1p(F.count(F.lit(1))),
+        "revenue": F.log1p(F.greatest(F.sum("total_amount").cast("double"), F.lit(0.0))),
+        "amount": F.log1p(F.greatest(F.avg("total_amount").cast("double"), F.lit(0.0))),
+        "quantity": F.avg(F.log1p("quantity")),
+        "price": F.avg(F.log1p(F.greatest(F.coalesce("unit_price", F.lit(0)).cast("double"), F.lit(0.0)))),
+        "most": F.log1p(F.max("quantity")),
+        "variety": F.count_distinct("product_id") / F.count(F.lit(1)),
+    }
+    return measures | {name: F.avg(F.coalesce(share, F.lit(False)).cast("double")) for name, share in shares.items()}
+
+
+def customer_features(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per customer: ``segment`` and ``features``, all zero without purchases."""
+    habits = _habits()
+    history = purchases.groupBy("customer_id").agg(*[h.alias(name) for name, h in habits.items()])
+    rows = customers.select("customer_id", "segment").join(history, "customer_id", "left").fillna(0.0, list(habits))
+    return VectorAssembler(inputCols=list(habits), outputCol="features", handleInvalid="keep").transform(rows).select("customer_id", "segment", "features")
+
+
+def predict_segments(features: DataFrame, seed: int = 7, folds: int = FOLDS) -> DataFrame:
+    """Every customer's segment as the customers of the other folds suggest it.
+
+    Returns ``customer_id``, ``known_segment`` and ``predicted_segment``. A fold
+    whose others know fewer than two segments gets the commonest segment of all.
     """
-    channel = F.upper(F.trim(F.col("channel")))
-    discounted = F.col("total_amount") != F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
-    history = sales.groupBy("customer_id").agg(
-        F.count(F.lit(1)).cast("double").alias("sales"),
-        F.sum("total_amount").cast("double").alias("revenue"),
-        F.avg("total_amount").cast("double").alias("avg_amount"),
-        F.avg("quantity").cast("double").alias("avg_quantity"),
-        F.max("quantity").cast("double").alias("max_quantity"),
-        F.count_distinct("product_id").cast("double").alias("distinct_products"),
-        F.avg(F.coalesce(discounted, F.lit(False)).cast("double")).alias("discounted_share"),
-        *[F.avg((channel == c).cast("double")).alias(f"share_{c.lower()}") for c in CHANNELS],
-    )
-    return (
-        customers.select("customer_id", "region", "segment")
-        .join(history, "customer_id", "full")
-        .where(F.col("customer_id").isNotNull())
-        .withColumn("region", F.coalesce("region", F.lit("unknown")))
-        .fillna(0.0, subset=NUMERIC_FEATURES)
-    )
-
-
-def segment_pipeline(seed: int = 7) -> Pipeline:
-    label = StringIndexer(inputCol="segment", outputCol="label", handleInvalid="keep")
-    region = StringIndexer(inputCol="region", outputCol="region_idx", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["region_idx"], outputCols=["region_vec"], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + ["region_vec"], outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=6, seed=seed)
-    return Pipeline(stages=[label, region, onehot, assemble, forest])
-
-
-@dataclass(frozen=True)
-class SegmentModel:
-    """A fitted segment classifier, or the majority segment when the forest is no better.
-
-    ``validation_accuracy`` and ``baseline_accuracy`` are measured on a
-    held-out fifth of the labelled customers.
-    """
-
-    pipeline: PipelineModel | None
-    majority: str
-    prior: float
-    validation_accuracy: float
-    baseline_accuracy: float
-
-
-def _accuracy(pipeline: PipelineModel, rows: DataFrame) -> float:
-    scored = predict_with(pipeline, rows).join(rows.select("customer_id", "segment"), "customer_id")
-    hit = scored.agg(F.avg((F.col("predicted_segment") == F.col("segment")).cast("double"))).first()[0]
-    return float(hit or 0.0)
-
-
-def fit_segments(features: DataFrame, seed: int = 7) -> SegmentModel:
-    """Fit on four fifths of the labelled customers, validate on the rest, keep the better model.
-
-    The fold is a hash of the customer id, so the split is reproducible and
-    needs no shuffle. When the forest beats the majority segment on the
-    held-out fold by more than two standard errors it is refitted on all
-    labelled customers; otherwise the majority segment is predicted.
-    """
-    labeled = features.where(F.col("segment").isNotNull())
-    held_out = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(5)) == 0
-    train, valid = labeled.where(~held_out), labeled.where(held_out)
-    # One row per segment value: a handful of rows.
-    counts = train.groupBy("segment").count().orderBy(F.desc("count"), "segment").collect()
-    majority = counts[0]["segment"]
-    prior = counts[0]["count"] / sum(r["count"] for r in counts)
-    trial = segment_pipeline(seed).fit(train)
-    accuracy = _accuracy(trial, valid)
-    n_valid, hits = valid.agg(F.count(F.lit(1)), F.sum((F.col("segment") == majority).cast("double"))).first()
-    baseline = float(hits or 0.0) / max(n_valid, 1)
-    # The forest must beat the baseline by two standard errors of a proportion.
-    margin = 2.0 * math.sqrt(max(baseline * (1.0 - baseline), 1e-9) / max(n_valid, 1))
-    pipeline = segment_pipeline(seed).fit(labeled) if accuracy > baseline + margin else None
-    return SegmentModel(pipeline, majority, prior, accuracy, baseline)
-
-
-def predict_with(pipeline: PipelineModel, features: DataFrame) -> DataFrame:
-    labels = pipeline.stages[0].labels
-    to_name = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=labels)
-    scored = to_name.transform(pipeline.transform(features))
-    return scored.select(
-        "customer_id",
-        "region",
-        "predicted_segment",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
-
-
-def predict_segments(model: SegmentModel, features: DataFrame) -> DataFrame:
-    """Predicted segment and its probability for each row of ``features``."""
-    if model.pipeline is not None:
-        return predict_with(model.pipeline, features)
-    return features.select(
-        "customer_id",
-        "region",
-        F.lit(model.majority).alias("predicted_segment"),
-        F.lit(model.prior).alias("confidence"),
-    )
+    rows = features.withColumn("fold", F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(folds)))
+    known = rows.where(F.col("segment").isNotNull())
+    counts = known.groupBy("fold", "segment").count().collect()  # a handful of segments in each fold
+    total = Counter()
+    for _, segment, n in counts:
+        total[segment] += n
+    commonest = max(sorted(total), key=total.get, default=None)
+    parts = []
+    for fold in range(folds):
+        mine = rows.where(F.col("fold") == fold)
+        if len({segment for f, segment, _ in counts if f != fold}) < 2:
+            parts.append(mine.select("customer_id", F.col("segment").alias("known_segment"), F.lit(commonest).cast("string").alias("predicted_segment")))
+            continue
+        forest = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=9, seed=seed)
+        label = StringIndexer(inputCol="segment", outputCol="label").fit(known.where(F.col("fold") != fold))
+        model = forest.fit(label.transform(known.where(F.col("fold") != fold)))
+        named = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=label.labels).transform(model.transform(mine))
+        parts.append(named.select("customer_id", F.col("segment").alias("known_segment"), "predicted_segment"))
+    return reduce(DataFrame.union, parts)
 
 
 def daily_region_revenue(dimension_windows: DataFrame) -> DataFrame:

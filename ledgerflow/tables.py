@@ -12,6 +12,7 @@ SALE_OUTBOX = "sale_outbox"
 PRODUCT_OUTBOX = "product_outbox"
 CUSTOMER_FILES = "customer_files"
 SALESPERSON_POLLS = "salesperson_polls"
+SALE_ARCHIVE = "sale_archive"
 
 DIMENSION_LOGS = {"customer": CUSTOMER_LOG, "product": PRODUCT_LOG, "salesperson": SALESPERSON_LOG}
 

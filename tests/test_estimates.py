@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -88,21 +88,23 @@ def test_segment_model_learns_segments_that_follow_buying(spark):
     customers, sales = [], []
     for i in range(600):
         large = r.random() < 0.5
-        customers.append((f"C{i}", "Alps", "Enterprise" if large else "Consumer"))
+        customers.append((f"C{i}", None if i % 10 == 0 else "Enterprise" if large else "Consumer", large))
         for k in range(r.randrange(2, 6)):
             n = r.randrange(20, 60) if large else r.randrange(1, 5)
-            sales.append((f"C{i}", f"P{k}", n, Decimal(5), Decimal(5 * n), "PHONE" if large else "WEB"))
-    features = ml.customer_features(
-        spark.createDataFrame(customers, "customer_id string, region string, segment string"),
-        spark.createDataFrame(sales, "customer_id string, product_id string, quantity int, unit_price decimal(19,4), total_amount decimal(19,4), channel string"),
-    )
-    held_out = F.pmod(F.hash("customer_id"), F.lit(3)) == 0
-    model = ml.fit_segments(features.where(~held_out), seed=3)
-    rows = ml.predict_segments(model, features.where(held_out)).join(features.select("customer_id", "segment"), "customer_id").collect()
-    assert len(rows) > 100 and sum(x.predicted_segment == x.segment for x in rows) > 0.95 * len(rows)
-
-
-def test_every_missing_segment_is_predicted(spark, folder):
+            sales.append((f"C{i}", f"P{k}", n, Decimal(5), Decimal(5 * n), datetime(2026, 3, 2, 10), "PHONE" if large else "WEB"))
+    table = spark.createDataFrame(customers, "customer_id string, segment string, large boolean")
+    schema = "customer_id string, product_id string, quantity int, unit_price decimal(19,4), total_amount decimal(19,4), sale_date timestamp, channel string"
+    features = ml.customer_features(table, spark.createDataFrame(sales, schema))
+    rows = ml.predict_segments(features, seed=3, folds=2).join(table, "customer_id").collect()
+    assert len(rows) == 600 and all(x.known_segment == x.segment for x in rows)
+    assert sum(x.predicted_segment == ("Enterprise" if x.large else "Consumer") for x in rows) > 570
+    # With one segment known, or none, there is nothing to learn.
+    one = features.withColumn("segment", F.when(F.col("customer_id") == "C1", "Consumer"))
+    assert {x.predicted_segment for x in ml.predict_segments(one).collect()} == {"Consumer"}
+    assert {x.predicted_segment for x in ml.predict_segments(one.withColumn("segment", F.lit(None).cast("string"))).collect()} == {None}
+
+
+def test_every_customer_has_a_predicted_segment(spark, folder):
     predicted = aj.predict_customer_segment(spark, folder)
     assert predicted.count() > 0 and predicted.where("predicted_segment IS NULL").count() == 0
 
