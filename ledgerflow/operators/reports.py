@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.days import utc_day
@@ -236,3 +236,45 @@ def encode_window_totals(totals: DataFrame, log: str) -> DataFrame:
     key, fields = WINDOW_LOGS[log]
     value = encode_json_object([(name, F.col(column)) for name, column in fields.items()])
     return totals.select(F.lit(log).alias("log"), F.expr(key).alias("key"), "window_start", "window_end", value.alias("value"))
+
+
+NAMED_FIELDS = {
+    "region": "customer_region",
+    "segment": "customer_segment",
+    "category": "product_category",
+    "channel": "channel",
+    "city": "salesperson_city",
+    "country": "salesperson_country",
+}
+
+
+def spelling_variants(accepted: DataFrame) -> DataFrame:
+    """Values that differ only in case or surrounding blanks from another of their field, with the name's commonest spelling (``preferred``)."""
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(c).alias("value")) for f, c in NAMED_FIELDS.items()]))
+    spellings = accepted.select(values, "total_amount").where(F.col("value").isNotNull()).groupBy("field", "value")
+    spellings = spellings.agg(F.count(F.lit(1)).alias("sales_count"), F.sum("total_amount").cast(TOTAL_TYPE).alias("total_revenue"))
+    name = Window.partitionBy("field", F.lower(F.trim("value")))
+    preferred = F.first("value").over(name.orderBy(F.desc("sales_count"), "value"))
+    found = spellings.select("field", "value", preferred.alias("preferred"), "sales_count", "total_revenue", F.count(F.lit(1)).over(name).alias("_n"))
+    return found.where(F.col("_n") > 1).drop("_n")
+
+
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """How many customers of each month's newcomers bought in every later month, and for how much.
+
+    A customer belongs to the month of their first purchase. Months in which nobody of a cohort bought have a row too.
+    """
+    month = F.trunc(utc_day("sale_date"), "month").cast("date").alias("month")
+    monthly = land(purchases.groupBy("customer_id", month).agg(F.sum("total_amount").cast(TOTAL_TYPE).alias("revenue")), "customer-months")
+    cohorts = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = monthly.join(cohorts, "customer_id").groupBy("cohort_month", "month")
+    active = active.agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers")).withColumn("_last", monthly.agg(F.max("month")).scalar())
+    grid = sizes.select("cohort_month", "cohort_customers", F.explode(F.sequence("cohort_month", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_customers",
+        F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
+        F.coalesce("revenue", F.lit(0).cast(TOTAL_TYPE)).alias("revenue"),
+    )

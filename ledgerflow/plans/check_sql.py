@@ -758,3 +758,31 @@ SELECT dimension, key, country, time_bucket(INTERVAL 5 MINUTE, sold_at) AS windo
        {_aov("sum(total_amount)", "count(*)")} AS average_order_value
 FROM keyed WHERE key IS NOT NULL GROUP BY ALL
 """
+
+_SPELLINGS = " UNION ALL ".join(
+    f"SELECT '{f}' AS field, {c} AS value, total_amount FROM sold"
+    for f, c in {**_DIMS, "city": "salesperson_city", "country": "salesperson_country"}.items()
+)
+
+SPELLING_VARIANTS = f"""
+WITH sold AS MATERIALIZED ({_ACCEPTED}), spelled AS (
+  SELECT field, value, lower(trim(value, ' ')) AS name, count(*) AS sales_count, CAST(sum(total_amount) AS DECIMAL(29,4)) AS total_revenue
+  FROM ({_SPELLINGS}) WHERE value IS NOT NULL GROUP BY field, value)
+SELECT s.field, s.value, (SELECT p.value FROM spelled p WHERE p.field = s.field AND p.name = s.name ORDER BY p.sales_count DESC, p.value LIMIT 1) AS preferred,
+       s.sales_count, s.total_revenue
+FROM spelled s WHERE (SELECT count(*) FROM spelled o WHERE o.field = s.field AND o.name = s.name) > 1
+"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH bought AS MATERIALIZED (
+  SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, total_amount FROM ({_ACCEPTED})
+  UNION ALL SELECT customer_id, CAST(date_trunc('month', timezone('UTC', sale_date)) AS DATE), total_amount FROM sale_archive
+), newcomers AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM newcomers GROUP BY cohort_month),
+months AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM bought), (SELECT max(month) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT s.cohort_month, CAST(date_diff('month', s.cohort_month, m.month) AS INTEGER) AS months_since, s.cohort_customers,
+       count(DISTINCT b.customer_id) AS active_customers, CAST(coalesce(sum(b.total_amount), 0) AS DECIMAL(29,4)) AS revenue
+FROM sizes s JOIN months m ON m.month >= s.cohort_month
+LEFT JOIN (SELECT * FROM bought JOIN newcomers USING (customer_id)) b ON b.cohort_month = s.cohort_month AND b.month = m.month
+GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow import tables
 from ledgerflow.operators import enrich as en
 from ledgerflow.operators import leaderboard as lb
 from ledgerflow.operators import records as rec
@@ -291,3 +292,13 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_region_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.region_segment_cube(SalesData(spark, data_dir).accepted())
 
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of regions, segments, categories, channels, cities and countries that are spelled in several ways and so split the totals."""
+    return rp.spelling_variants(SalesData(spark, data_dir).accepted())
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well new customers stay, month by month, over last year's archive and the accepted sales."""
+    d, columns = SalesData(spark, data_dir), ["customer_id", "sale_date", "total_amount"]
+    return rp.cohort_retention(d.table(tables.SALE_ARCHIVE).select(*columns).union(d.accepted().select(*columns)))

@@ -22,6 +22,7 @@ TABLES = [
     "product_outbox",
     "customer_files",
     "salesperson_polls",
+    "sale_archive",
 ]
 
 
