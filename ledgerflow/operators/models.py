@@ -71,7 +71,7 @@ def predict_segments(features: DataFrame, seed: int = 7, folds: int = FOLDS) ->
         if len({segment for f, segment, _ in counts if f != fold}) < 2:
             parts.append(mine.select("customer_id", F.col("segment").alias("known_segment"), F.lit(commonest).cast("string").alias("predicted_segment")))
             continue
-        forest = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=9, seed=seed)
+        forest = RandomForestClassifier(labelCol="label", numTrees=80, maxDepth=7, maxBins=16, maxMemoryInMB=1024, seed=seed)
         label = StringIndexer(inputCol="segment", outputCol="label").fit(known.where(F.col("fold") != fold))
         model = forest.fit(label.transform(known.where(F.col("fold") != fold)))
         named = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=label.labels).transform(model.transform(mine))
