@@ -786,3 +786,80 @@ FROM sizes s JOIN months m ON m.month >= s.cohort_month
 LEFT JOIN (SELECT * FROM bought JOIN newcomers USING (customer_id)) b ON b.cohort_month = s.cohort_month AND b.month = m.month
 GROUP BY ALL
 """
+
+# Rejected sales look at every moment within a day at which their customer or product changes.
+ENRICH_WAITING_SALES = f"""
+WITH c AS MATERIALIZED ({CUSTOMER_VERSIONS}), p AS MATERIALIZED ({PRODUCT_VERSIONS}), sp AS MATERIALIZED ({SALESPERSON_VERSIONS}),
+sales AS MATERIALIZED ({ENRICHED_SALES}),
+moments AS (
+  SELECT "partition", "offset", customer_id, product_id, record_ts AS t FROM sales
+  UNION SELECT s."partition", s."offset", s.customer_id, s.product_id, v.record_ts FROM sales s
+  JOIN (SELECT 'c' AS kind, key, record_ts FROM c UNION ALL SELECT 'p', key, record_ts FROM p) v
+    ON v.key = CASE v.kind WHEN 'c' THEN s.customer_id ELSE s.product_id END
+   AND v.record_ts > s.record_ts AND v.record_ts <= s.record_ts + INTERVAL 24 HOUR
+  WHERE NOT s.accepted
+), known AS (
+  SELECT m."partition", m."offset", min(m.t) AS resolved_at FROM moments m
+  JOIN c ON c.key = m.customer_id AND c.name IS NOT NULL AND NOT c.is_deleted AND c.valid_from <= m.t AND (c.valid_to IS NULL OR m.t < c.valid_to)
+  JOIN p ON p.key = m.product_id AND p.name IS NOT NULL AND NOT p.is_deleted AND p.valid_from <= m.t AND (p.valid_to IS NULL OR m.t < p.valid_to)
+  GROUP BY 1, 2
+), shown AS (
+  SELECT s.*, k.resolved_at, coalesce(k.resolved_at, s.record_ts + INTERVAL 24 HOUR) AS t FROM sales s LEFT JOIN known k USING ("partition", "offset")
+)
+SELECT s."partition", s."offset", s.record_ts, s.sale_id, s.resolved_at IS NOT NULL AS accepted, s.resolved_at,
+       c.name AS customer_name, c.segment AS customer_segment, c.region AS customer_region, p.name AS product_name, p.category AS product_category,
+       sp.name AS salesperson_name, sp.city AS salesperson_city, sp.country AS salesperson_country
+FROM shown s
+LEFT JOIN c ON NOT c.is_deleted AND c.key = s.customer_id AND c.valid_from <= s.t AND (c.valid_to IS NULL OR s.t < c.valid_to)
+LEFT JOIN p ON NOT p.is_deleted AND p.key = s.product_id AND p.valid_from <= s.t AND (p.valid_to IS NULL OR s.t < p.valid_to)
+LEFT JOIN sp ON NOT sp.is_deleted AND sp.key = s.salesperson_id AND sp.valid_from <= s.t AND (sp.valid_to IS NULL OR s.t < sp.valid_to)
+"""
+
+_POLL_HISTORY = INGEST_SALESPERSON_POLLS.replace("salesperson_polls", "salesperson_poll_history")
+
+SALESPERSON_ASSIGNMENTS = f"""
+WITH listed AS MATERIALIZED ({_POLL_HISTORY}),
+polls AS (SELECT poll_id, polled_at, row_number() OVER (ORDER BY polled_at, poll_id) AS n FROM (SELECT DISTINCT poll_id, polled_at FROM listed)),
+places AS (
+  SELECT l.salesperson_id, l.city, l.country, p.* FROM listed l JOIN polls p USING (poll_id) WHERE salesperson_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY poll_id, salesperson_id ORDER BY position DESC) = 1
+), steps AS (
+  SELECT *, lag(n) OVER w AS before, lead(n) OVER w AS after,
+         coalesce(lag(n) OVER w = n - 1 AND lag(city) OVER w IS NOT DISTINCT FROM city AND lag(country) OVER w IS NOT DISTINCT FROM country, FALSE) AS goes_on
+  FROM places WINDOW w AS (PARTITION BY salesperson_id ORDER BY n)
+), runs AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY salesperson_id ORDER BY n) AS run FROM steps)
+SELECT salesperson_id, arg_min(poll_id, n) AS first_poll_id, any_value(city) AS city, any_value(country) AS country,
+       arg_min(polled_at, n) AS first_seen, arg_max(polled_at, n) AS last_seen, count(*) AS polls,
+       CASE WHEN min(n) = 1 THEN 'initial' WHEN min(before) IS NULL OR run = 1 THEN 'hired'
+            WHEN min(before) = min(n) - 1 THEN 'moved' ELSE 'returned' END AS began,
+       CASE WHEN max(n) = (SELECT max(n) FROM polls) THEN 'open' WHEN arg_max(coalesce(after, 0), n) = max(n) + 1 THEN 'moved' ELSE 'left' END AS ended
+FROM runs GROUP BY salesperson_id, run
+"""
+
+SALES_RATE_ALERTS = f"""
+WITH sold AS MATERIALIZED (
+  SELECT lower(trim(customer_region, ' ')) AS region, date_trunc('hour', record_ts) AS hour FROM ({_ACCEPTED}) WHERE customer_region IS NOT NULL
+), hours AS (SELECT unnest(generate_series((SELECT min(hour) FROM sold), (SELECT max(hour) FROM sold), INTERVAL 1 HOUR)) AS hour),
+counted AS (
+  SELECT r.region, h.hour, count(s.region) AS n FROM (SELECT DISTINCT region FROM sold) r CROSS JOIN hours h
+  LEFT JOIN sold s ON s.region = r.region AND s.hour = h.hour GROUP BY 1, 2
+), judged AS (
+  SELECT c.region, c.hour, c.n, count(*) AS seen, CAST(sum(b.n) AS HUGEINT) AS s, CAST(sum(b.n * b.n) AS HUGEINT) AS ss
+  FROM counted c JOIN counted b ON b.region = c.region AND b.hour < c.hour AND b.hour >= c.hour - INTERVAL 168 HOUR GROUP BY 1, 2, 3
+)
+SELECT region, hour, n AS sales_count, s / 168.0 AS expected_sales, sqrt(168 * ss - s * s) / 168.0 AS deviation,
+       CASE WHEN 168 * n > s THEN 'high' ELSE 'low' END AS kind
+FROM judged WHERE seen = 168 AND (168 * n - s) * (168 * n - s) > 9 * (168 * ss - s * s)
+"""
+
+RETIRE_WINDOW_TOTALS = f"""
+WITH windows AS MATERIALIZED (
+  SELECT dimension, window_start, window_end, total_sales, total_revenue, total_quantity FROM ({WINDOW_SALES_BY_DIMENSION})
+  UNION ALL SELECT 'city', window_start, window_end, sales_count, total_revenue, total_quantity FROM ({WINDOW_SALES_BY_CITY})
+  UNION ALL SELECT 'salesperson', window_start, window_end, sales_count, total_revenue, total_quantity FROM ({WINDOW_SALES_BY_SALESPERSON})
+)
+SELECT dimension, CAST(window_start AS DATE) AS day, window_end <= (SELECT max(window_end) FROM windows) - INTERVAL 24 HOUR AS archived,
+       count(*) AS windows, CAST(sum(total_sales) AS BIGINT) AS total_sales, CAST(sum(total_revenue) AS DECIMAL(29,4)) AS total_revenue,
+       CAST(sum(total_quantity) AS BIGINT) AS total_quantity
+FROM windows GROUP BY ALL
+"""

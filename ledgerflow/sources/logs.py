@@ -73,9 +73,9 @@ def publish_once(keyed: DataFrame, log_dir: str, batch_name: str) -> DataFrame:
     return keyed.sparkSession.read.parquet(f"{log_dir}/batch={batch_name}")
 
 
-def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet log, a folder or a single file, as a stream from its beginning."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+def log_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None, schema: str = LOG_SCHEMA) -> DataFrame:
+    """A Parquet log or table, a folder or a single file, as a stream from its beginning."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     fs, path = _fs(spark, log_dir)

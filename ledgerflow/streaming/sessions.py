@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.money import TOTAL_TYPE
 from ledgerflow.sources import logs
-from ledgerflow.streaming.enrichment import ENRICHED, RELEASE, enriched_schema
+from ledgerflow.streaming.enrichment import RELEASE, start_on_enriched
 
 GAP_SECONDS = 1800
 
@@ -64,6 +64,4 @@ def start_sessions(spark: SparkSession, enrichment_dir: str, slots_dir: str, che
         accepted = batch.where(F.col("accepted") & ~F.col("batch").startswith(RELEASE))
         logs.write_once(session_slots(accepted, gap_seconds), slots_dir, str(batch_id))
 
-    stream = spark.readStream.schema(enriched_schema() + ", batch string").option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = stream.parquet(f"{enrichment_dir}/{ENRICHED}").writeStream.foreachBatch(add)
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    return start_on_enriched(spark, enrichment_dir, checkpoint_dir, add, max_files_per_trigger)

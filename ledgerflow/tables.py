@@ -13,6 +13,7 @@ PRODUCT_OUTBOX = "product_outbox"
 CUSTOMER_FILES = "customer_files"
 SALESPERSON_POLLS = "salesperson_polls"
 SALE_ARCHIVE = "sale_archive"
+SALESPERSON_POLL_HISTORY = "salesperson_poll_history"
 
 DIMENSION_LOGS = {"customer": CUSTOMER_LOG, "product": PRODUCT_LOG, "salesperson": SALESPERSON_LOG}
 

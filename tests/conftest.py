@@ -23,6 +23,7 @@ TABLES = [
     "customer_files",
     "salesperson_polls",
     "sale_archive",
+    "salesperson_poll_history",
 ]
 
 
