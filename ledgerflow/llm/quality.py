@@ -39,6 +39,8 @@ MEASURES = {
     "n_lines": f"cast(size(filter(split(_t, '\\n'), l -> l rlike '[^{_SPACE}]')) AS long)",
     "n_capitals": "cast(regexp_count(_t, '[A-Z]') AS long)",
 }
+#: Figures that every document gets, whatever the rules say.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,18 @@ RULES = (
 )
 
 
-def _inline(rejects: str) -> str:
-    """A rule with its figures written out, so that they are worked out only if the rule is reached."""
+def _inline(rejects: str, known: tuple[str, ...] = ()) -> str:
+    """A rule with its figures written out, but those ``known``, so that they are worked out only if the rule is reached."""
     for name, sql in MEASURES.items():
-        rejects = rejects.replace(name, f"({sql})") if name in rejects else rejects
+        rejects = rejects.replace(name, f"({sql})") if name in rejects and name not in known else rejects
     return rejects
 
 
+def _cascade(rules: list[Rule], known: tuple[str, ...] = ()) -> str:
+    """True if no rule rejects a document; the first that does ends the work on it."""
+    return "CASE " + " ".join(f"WHEN {_inline(r.rejects, known)} THEN false" for r in rules) + " ELSE true END"
+
+
 def _prepared(docs: DataFrame, text: str) -> DataFrame:
     """Adds ``_t`` and ``_w``. The generator keeps the words from being split again for each use."""
     return docs.withColumn("_t", F.coalesce(F.col(text), F.lit(""))).selectExpr("*", f"explode(array({WORDS})) AS _w")
@@ -90,19 +97,18 @@ def measure_quality(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     Returns the ``keep`` columns, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` and ``kept``. A null
     text has no words and fails. An empty table gives no rows. Repeated rows
-    are judged each; other columns are ignored.
+    are judged each; other columns are ignored. What only rules need is worked
+    out for documents that no earlier rule rejects.
     """
-    ordered = order_rules(docs, rules, text)
-    figures = ", ".join(f"{sql} AS {name}" for name, sql in MEASURES.items())
-    rows = _prepared(docs.select(*keep, F.col(text).alias("_text")), "_text").selectExpr(*keep, f"inline(array(struct({figures})))")
+    cascade = _cascade([*BASE, *order_rules(docs, rules, text)], REPORTED)
+    figures = ", ".join(f"{MEASURES[name]} AS {name}" for name in REPORTED)
+    rows = _prepared(docs.select(*keep, F.col(text).alias("_text")), "_text").selectExpr(*keep, "_t", f"inline(array(struct({figures})))")
     failed = " OR ".join(f"({r.rejects})" for r in BASE)
-    any_rule = " OR ".join(f"({r.rejects})" for r in ordered)
-    return rows.selectExpr(*keep, *list(MEASURES)[:5], f"{failed} AS base_failed", f"NOT ({failed} OR {any_rule}) AS kept")
+    return rows.selectExpr(*keep, *REPORTED, f"{failed} AS base_failed", f"{cascade} AS kept")
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that no rule rejects, with their columns. A document leaves the cascade at the first rule against it."""
-    ordered = order_rules(docs, (*BASE, *rules), text)
-    cascade = "CASE " + " ".join(f"WHEN {_inline(r.rejects)} THEN false" for r in ordered) + " ELSE true END"
+    cascade = _cascade(order_rules(docs, (*BASE, *rules), text))
     judged = _prepared(docs, text).selectExpr(*[f"`{c}`" for c in docs.columns], f"explode(array({cascade})) AS _kept")
     return judged.where("_kept").select(*docs.columns)
