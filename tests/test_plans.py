@@ -7,6 +7,7 @@ import os
 import pytest
 
 from ledgerflow.plans import analytics, dimensions, ingest, sales
+from ledgerflow.plans.context import SalesData
 from tests.conftest import data_root
 
 JOBS = {
@@ -52,3 +53,8 @@ def test_catalogue_logs_are_broadcast_and_sales_never_are(spark):
 def test_aggregates_are_partial_before_the_shuffle(spark):
     plan = physical_plan(sales.top_customers(spark, os.path.join(data_root(), "sf0.001")))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+def test_records_are_typed_before_they_become_columns(spark):
+    generators = [line for line in physical_plan(SalesData(spark, os.path.join(data_root(), "sf0.001")).sales()).splitlines() if "Generate" in line]
+    assert generators and not any("cast" in line for line in generators)
