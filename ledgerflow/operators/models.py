@@ -39,7 +39,6 @@ def _habits() -> dict[str, Column]:
         "quantity": F.avg(F.log1p("quantity")),
         "price": F.avg(F.log1p(F.greatest(F.coalesce("unit_price", F.lit(0)).cast("double"), F.lit(0.0)))),
         "most": F.log1p(F.max("quantity")),
-        "variety": F.count_distinct("product_id") / F.count(F.lit(1)),
     }
     return measures | {name: F.avg(F.coalesce(share, F.lit(False)).cast("double")) for name, share in shares.items()}
 
@@ -47,9 +46,14 @@ def _habits() -> dict[str, Column]:
 def customer_features(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per customer: ``segment`` and ``features``, all zero without purchases."""
     habits = _habits()
-    history = purchases.groupBy("customer_id").agg(*[h.alias(name) for name, h in habits.items()])
-    rows = customers.select("customer_id", "segment").join(history, "customer_id", "left").fillna(0.0, list(habits))
-    return VectorAssembler(inputCols=list(habits), outputCol="features", handleInvalid="keep").transform(rows).select("customer_id", "segment", "features")
+    purchases = land(purchases, "purchases")
+    history = purchases.groupBy("customer_id").agg(*[h.alias(name) for name, h in habits.items()], F.count(F.lit(1)).alias("_n"))
+    # Products are counted apart. Beside the other habits, each of these would be kept per customer and product first.
+    products = purchases.select("customer_id", "product_id").distinct().groupBy("customer_id").agg(F.count("product_id").alias("_products"))
+    history = history.join(products, "customer_id").withColumn("variety", F.col("_products") / F.col("_n"))
+    names = [*list(habits)[:6], "variety", *list(habits)[6:]]
+    rows = customers.select("customer_id", "segment").join(history, "customer_id", "left").fillna(0.0, names)
+    return VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep").transform(rows).select("customer_id", "segment", "features")
 
 
 def predict_segments(features: DataFrame, seed: int = 7, folds: int = FOLDS) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from ledgerflow.operators.models import customer_features
 from ledgerflow.plans import analytics, dimensions, ingest, sales
 from ledgerflow.plans.context import SalesData
 from tests.conftest import data_root
@@ -58,3 +60,10 @@ def test_aggregates_are_partial_before_the_shuffle(spark):
 def test_records_are_typed_before_they_become_columns(spark):
     generators = [line for line in physical_plan(SalesData(spark, os.path.join(data_root(), "sf0.001")).sales()).splitlines() if "Generate" in line]
     assert generators and not any("cast" in line for line in generators)
+
+
+def test_habits_are_not_kept_per_product(spark):
+    data = SalesData(spark, os.path.join(data_root(), "sf0.001"))
+    plan = physical_plan(customer_features(data.current("customer"), data.sales()))
+    by_product = [line for line in plan.splitlines() if re.search(r"Aggregate\(keys=\[customer_id#\d+, product_id#\d+", line)]
+    assert by_product and all("functions=[]" in line for line in by_product)
